@@ -1,0 +1,86 @@
+"""How well candidate keys determine the other columns, and where a member's rows disagree."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.sources.columns import NATURAL_KEYS
+
+CANDIDATE_KEYS = (*NATURAL_KEYS.values(), "id")
+
+# The attributes that reports group by, per dimension.
+REPORTED_ATTRIBUTES = {
+    "customer": ("customer_country",),
+    "store": ("store_city", "store_country"),
+    "supplier": ("supplier_country",),
+    "product": ("product_category", "supplier_name"),
+}
+
+
+def dependency_scan(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key and each other column, how far the key is from determining the column.
+
+    ``conflicting_keys`` counts the key values that occur with several values of the column, and
+    ``deviating_rows`` the rows that don't hold their key's most frequent value. Null counts as a
+    value. Both are 0 exactly when the key determines the column.
+    """
+    columns = rows.columns
+    as_text = rows.selectExpr(*[f"CAST({name} AS string) AS {name}" for name in columns])
+    cells = (
+        as_text.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .selectExpr(f"posexplode(array({', '.join(keys)})) AS (key_no, key_value)", "*")
+        .selectExpr("key_no", "key_value", f"posexplode(array({', '.join(columns)}))")
+    )
+    per_key = (
+        cells.groupBy("key_no", "key_value", "pos", "col")
+        .count()
+        .groupBy("key_no", "key_value", "pos")
+        .agg(F.expr("sum(count) - max(count) AS deviating_rows"))
+    )
+    return (
+        per_key.groupBy("key_no", "pos")
+        .agg(
+            F.expr("count(*) AS key_count"),
+            F.expr("count_if(deviating_rows > 0) AS conflicting_keys"),
+            F.expr("sum(deviating_rows) AS deviating_rows"),
+        )
+        .select(
+            F.lit(list(keys))[F.col("key_no")].alias("key_column"),
+            F.lit(columns)[F.col("pos")].alias("column_name"),
+            "key_count",
+            "conflicting_keys",
+            "deviating_rows",
+        )
+        .where("key_column != column_name")
+    )
+
+
+def attribute_conflicts(
+    sales: DataFrame, attributes: Mapping[str, Sequence[str]] = REPORTED_ATTRIBUTES
+) -> DataFrame:
+    """The members whose sales disagree on an attribute, with the value that the warehouse takes.
+
+    That is ``smallest_value``. ``commonest_value`` is the one in most sales, and
+    ``overridden_rows`` counts the sales that name another value than the warehouse's.
+    """
+    claims = [
+        f"struct('{dimension}' AS dimension, {NATURAL_KEYS[dimension]} AS natural_key,"
+        f" '{name}' AS attribute, {name} AS value)"
+        for dimension, names in attributes.items()
+        for name in names
+    ]
+    member = ["dimension", "natural_key", "attribute"]
+    values = sales.selectExpr(f"inline(array({', '.join(claims)}))").groupBy(*member, "value").count()
+    return (
+        values.groupBy(*member)
+        .agg(
+            F.expr("count(*) AS value_count"),
+            F.expr("min(value) AS smallest_value"),
+            F.expr("min(struct(-count, value)).value AS commonest_value"),
+            F.expr("sum(count) - min_by(count, value) AS overridden_rows"),
+        )
+        .where("value_count > 1")
+    )
