@@ -1,9 +1,9 @@
 -- uses: sources/sales, plans/report_rows
-SELECT *,
-       (revenue - (SELECT coalesce(sum(sale_total_price), 0) FROM sales))::DECIMAL(18, 2)
-           AS revenue_gap,
-       revenue_gap = 0 AND coalesce(order_count = (SELECT count(*) FROM sales), true) AS ok
-FROM (
+WITH sold AS (SELECT coalesce(sum(sale_total_price), 0) AS amount, count(*) AS orders FROM sales)
+SELECT layers.*,
+       (revenue - sold.amount)::DECIMAL(18, 2) AS revenue_gap,
+       revenue_gap = 0 AND coalesce(order_count = sold.orders, true) AS ok
+FROM sold, (
     SELECT unnest(['stg_raw_union', 'fact_sales']) AS layer,
            count(*) AS row_count,
            coalesce(sum(sale_total_price), 0)::DECIMAL(18, 2) AS revenue,
@@ -19,4 +19,4 @@ FROM (
         ]) AS report_section
     ) LEFT JOIN report_rows USING (report_section)
     GROUP BY report_section
-)
+) layers

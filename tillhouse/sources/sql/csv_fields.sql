@@ -1,5 +1,5 @@
 -- The records of both CSV tables as lists of fields, quotes still on; null if quoting is broken.
 SELECT source, file_name, record_no,
-       if((record_text || ',') ~ '(("([^"]|"")*"|[^",\n]*),)+',
+       if(regexp_full_match(record_text || ',', '(("([^"]|"")*"|[^",\n]*),)+'),
           regexp_extract_all(record_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1), NULL) AS fields
 FROM (SELECT 'typed' AS source, * FROM csv_typed UNION ALL SELECT 'text', * FROM csv_text)

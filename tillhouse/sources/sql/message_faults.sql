@@ -6,13 +6,14 @@ SELECT * FROM (
                WHEN value IS NULL THEN if(is_optional, NULL, 'null')
                WHEN data_type = 'VARCHAR' THEN NULL
                WHEN data_type = 'DATE' THEN
-                   if(value ~ ' *\d\d?/\d\d?/\d{4} *'
+                   if(regexp_full_match(value, ' *\d\d?/\d\d?/\d{4} *')
                       AND year(try_strptime(trim(value), '%m/%d/%Y')) > 0, NULL, 'malformed')
-               WHEN value !~ ' *[+-]?\d+(\.\d+)? *' THEN 'malformed'
+               WHEN NOT regexp_full_match(value, ' *[+-]?\d+(\.\d+)? *') THEN 'malformed'
                WHEN CASE data_type
                    WHEN 'BIGINT' THEN try(trim(value)::DECIMAL(38, 0)::BIGINT) IS NULL
                    WHEN 'INTEGER' THEN try(trim(value)::DECIMAL(38, 0)::INTEGER) IS NULL
-                   WHEN 'DECIMAL(18,2)' THEN try(trim(value)::DECIMAL(38, 2)::DECIMAL(18, 2)) IS NULL
+                   WHEN 'DECIMAL(18,2)'
+                       THEN try(trim(value)::DECIMAL(38, 2)::DECIMAL(18, 2)) IS NULL
                    ELSE try(trim(value)::DECIMAL(38, 2)::DECIMAL(10, 2)) IS NULL
                END THEN 'overflow'
            END AS fault
