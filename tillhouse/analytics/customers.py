@@ -78,7 +78,7 @@ def _score_steps(customers: DataFrame) -> Column:
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
-    """For the customers who first bought in a month: how many buy in later ones, and for how much."""
+    """Of each month's new customers: how many buy in each later month, and for how much."""
     active = sales.groupBy("customer_email", month_number().alias("month")).agg(
         F.sum("sale_total_price").alias("revenue")
     )
@@ -133,7 +133,8 @@ def identity_groups(sales: DataFrame) -> DataFrame:
         .distinct()
     )
     emails = details.select("customer_email").distinct()
-    by_spelling = _link_to_smallest(details.withColumn("folded", fold("customer_email")), ["folded"])
+    spellings = details.withColumn("folded", fold("customer_email"))
+    by_spelling = _link_to_smallest(spellings, ["folded"])
     by_details = _link_to_smallest(details.where(is_filled("postal_code")), name_and_place)
 
     aliases = component_roots(by_spelling.union(by_details)).toDF("customer_email", "person_email")

@@ -6,7 +6,7 @@ value that the warehouse holds for the member, whatever the sale itself says.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number
@@ -18,7 +18,7 @@ from tillhouse.scratch import materialize
 def with_member_attributes(
     rows: DataFrame, sales: DataFrame, key: str, *attributes: str
 ) -> DataFrame:
-    """Add to ``rows`` the ``attributes`` that their ``key`` has in a dimension built from ``sales``."""
+    """Add to ``rows`` the ``attributes`` that their ``key`` has in a dimension of ``sales``."""
     members = materialize(per_member(sales, [key], attributes))
     return lookup(rows, members, [key], keys_from=sales)
 
@@ -26,21 +26,23 @@ def with_member_attributes(
 def with_category(sales: DataFrame, *columns: str) -> DataFrame:
     """The named columns of each sale, with its product's one ``product_category``."""
     rows = sales.select("product_name", *columns)
-    return with_member_attributes(rows, sales, "product_name", "product_category").drop("product_name")
+    return with_member_attributes(rows, sales, "product_name", "product_category")
 
 
-def category_months(sales: DataFrame) -> DataFrame:
-    """``revenue`` per ``product_category`` and ``month``, a number as ``month_number`` gives it.
+def product_periods(sales: DataFrame, period: Column) -> DataFrame:
+    """Partial sums of ``revenue`` and ``units`` by product and ``period``, with its one category.
 
-    Sales are summed per product and month first. That leaves so few rows for each product that a
-    window can find its category, with no second scan and no join.
+    Summing first leaves so few rows for each product that a window can find its category, with no
+    second scan and no join. A period has a row for each category that its sales name.
     """
-    months = sales.groupBy("product_name", "product_category", month_number().alias("month")).agg(
-        F.sum("sale_total_price").alias("revenue")
+    sums = sales.groupBy("product_name", "product_category", period).agg(
+        F.sum("sale_total_price").alias("revenue"), F.sum("sale_quantity").alias("units")
     )
     category = F.min("product_category").over(Window.partitionBy("product_name"))
-    return (
-        months.withColumn("product_category", category)
-        .groupBy("product_category", "month")
-        .agg(F.sum("revenue").alias("revenue"))
-    )
+    return sums.withColumn("product_category", category)
+
+
+def category_months(sales: DataFrame) -> DataFrame:
+    """``revenue`` per ``product_category`` and ``month``, a number as ``month_number`` gives it."""
+    months = product_periods(sales, month_number().alias("month"))
+    return months.groupBy("product_category", "month").agg(F.sum("revenue").alias("revenue"))

@@ -1,11 +1,16 @@
-"""Revenue across periods: month on month, year on year, seasons, and a cube of subtotals."""
+"""Revenue across periods: changes and their causes, seasons, and a cube of subtotals."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.modelled import category_months, with_category, with_member_attributes
+from tillhouse.analytics.modelled import (
+    category_months,
+    product_periods,
+    with_category,
+    with_member_attributes,
+)
 from tillhouse.functions.money import as_money, money_average
 from tillhouse.functions.ratios import fraction, percent_change
 from tillhouse.operators.totals import overall
@@ -34,6 +39,46 @@ def period_comparison(sales: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(sales: DataFrame) -> DataFrame:
+    """Why each category's revenue changed from one year to the next, in four parts that add up.
+
+    For a product sold in both years, ``volume_effect`` is its change in units at the earlier year's
+    revenue per unit, and ``price_effect`` the rest of its change. Without net units in the earlier
+    year, all of it is volume. ``new_products`` and ``dropped_products`` sold in one year only.
+    """
+    changes = _product_changes(product_periods(sales, F.year("sale_date").alias("year")))
+    parts = {
+        "prev_year_revenue": "earlier",
+        "volume_effect": "volume",
+        "price_effect": "later - earlier - volume",
+        "new_products": "IF(earlier IS NULL, later, 0)",
+        "dropped_products": "IF(later IS NULL, -earlier, 0)",
+        "revenue": "later",
+    }
+    sums = [F.expr(f"coalesce(sum({part}), 0) AS {name}") for name, part in parts.items()]
+    years = materialize(changes.groupBy("product_category", "cal_year").agg(*sums))
+    # The first year has none before it, and the year after the last hasn't happened.
+    ends = overall(years, F.expr("array(min(cal_year), max(cal_year))"))
+    compared = years.where(~F.array_contains(ends, F.col("cal_year")))
+    return compared.select("product_category", "cal_year", *map(as_money, parts))
+
+
+def _product_changes(product_years: DataFrame) -> DataFrame:
+    """Per product and year: the ``earlier`` and ``later`` revenue, and the ``volume`` effect."""
+    in_both_roles = product_years.selectExpr("*", "explode(array(year, year + 1)) AS cal_year")
+    pairs = in_both_roles.groupBy("product_name", "product_category", "cal_year").agg(
+        F.expr("sum(IF(year < cal_year, revenue, NULL)) AS earlier"),
+        F.expr("sum(IF(year = cal_year, revenue, NULL)) AS later"),
+        F.expr("sum(IF(year < cal_year, units, NULL)) AS earlier_units"),
+        F.expr("sum(IF(year = cal_year, units, NULL)) AS later_units"),
+    )
+    at_earlier_price = money_average("(earlier * (later_units - earlier_units))", "earlier_units")
+    whole_change = F.col("later") - F.col("earlier")
+    volume = F.when(F.col("earlier_units") > 0, at_earlier_price).otherwise(whole_change)
+    narrowed = pairs.withColumns({name: as_money(name) for name in ("earlier", "later")})
+    return narrowed.withColumn("volume", volume)
+
+
 def seasonality(sales: DataFrame) -> DataFrame:
     """Each category's mean revenue per month of the year, and that relative to its mean month.
 
@@ -41,13 +86,13 @@ def seasonality(sales: DataFrame) -> DataFrame:
     the category counts as zero.
     """
     months = materialize(category_months(sales))
-    span = overall(months, F.expr("struct(min(month) AS start, max(month) - min(month) + 1 AS size)"))
-    per_month_of_year = [f"sum(IF(month % 12 = {index}, revenue, 0))" for index in range(12)]
+    span = F.expr("struct(min(month) AS start, max(month) - min(month) + 1 AS size)")
+    year = ", ".join(f"sum(IF(month % 12 = {index}, revenue, 0))" for index in range(12))
     seasons = (
         months.groupBy("product_category")
-        .agg(F.sum("revenue").alias("total"), F.expr(f"array({', '.join(per_month_of_year)}) AS year"))
+        .agg(F.sum("revenue").alias("total"), F.expr(f"array({year}) AS year"))
         .select("product_category", "total", F.posexplode("year").alias("index", "revenue"))
-        .withColumn("span", span)
+        .withColumn("span", overall(months, span))
         .withColumn("month_count", F.expr("(span.size + 11 - pmod(index - span.start, 12)) div 12"))
         .where("month_count > 0")
     )

@@ -1,4 +1,4 @@
-"""The product range: price versions, revenue classes, ratings, and what sells together."""
+"""The product range: price versions, revenue classes, ratings, returns, and what sells together."""
 
 from __future__ import annotations
 
@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import as_money
 from tillhouse.functions.ratios import fraction
 from tillhouse.functions.statistics import correlation, slope
-from tillhouse.marts import quality
+from tillhouse.marts.quality import mean_rating
+from tillhouse.marts.totals import rated_products
 from tillhouse.operators.itemsets import frequent_itemsets
+from tillhouse.operators.lookup import lookup
+from tillhouse.operators.members import per_member
 from tillhouse.operators.ordering import running_totals
 from tillhouse.operators.totals import overall
 from tillhouse.scratch import materialize
@@ -78,7 +81,7 @@ def abc_classes(sales: DataFrame) -> DataFrame:
 
 def rating_effect_by_category(sales: DataFrame) -> DataFrame:
     """Within each category, how a product's units sold vary with its mean rating."""
-    products = quality.rollup_sales(sales).withColumn("rating", quality.mean_rating())
+    products = rated_products(sales).withColumn("rating", mean_rating())
     return products.groupBy("product_category").agg(
         F.count("*").alias("product_count"),
         correlation("rating", "total_quantity").alias("corr_rating_vs_units"),
@@ -86,6 +89,32 @@ def rating_effect_by_category(sales: DataFrame) -> DataFrame:
     )
 
 
+def return_rates(sales: DataFrame) -> DataFrame:
+    """Each product's returns, which the marts only net out, against those of its category.
+
+    A return is a sale with a negative quantity. Rates are units returned per unit sold, and null
+    where nothing was sold.
+    """
+    totals = {
+        "units_sold": "greatest(sale_quantity, 0)",
+        "units_returned": "-least(sale_quantity, 0L)",
+        "refunds": "IF(sale_quantity < 0, -sale_total_price, 0)",
+    }
+    products = materialize(per_member(sales, ["product_name"], ["product_category"], totals))
+    categories = products.groupBy("product_category").agg(
+        fraction(F.sum("units_returned"), F.sum("units_sold")).alias("category_return_rate")
+    )
+    return lookup(products, categories, ["product_category"]).select(
+        "product_name",
+        "product_category",
+        "units_sold",
+        "units_returned",
+        as_money("refunds"),
+        fraction("units_returned", "units_sold").alias("return_rate"),
+        "category_return_rate",
+    )
+
+
 def frequent_sets(
     sales: DataFrame, min_baskets: int = MIN_BASKETS, max_size: int = MAX_SET_SIZE
 ) -> DataFrame:

@@ -13,6 +13,11 @@ def time_period_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.period_comparison(read_sales(spark, data_dir))
 
 
+def time_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly change in revenue, split into volume, price and range."""
+    return periods.revenue_bridge(read_sales(spark, data_dir))
+
+
 def time_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal index of each category's revenue by month of the year."""
     return periods.seasonality(read_sales(spark, data_dir))
@@ -63,6 +68,11 @@ def category_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     return products.rating_effect_by_category(read_sales(spark, data_dir))
 
 
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units returned, refunds and return rate of each product, beside its category's rate."""
+    return products.return_rates(read_sales(spark, data_dir))
+
+
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of two to four products that at least five baskets contain."""
     return products.frequent_sets(read_sales(spark, data_dir))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.stacking import stack
-from tillhouse.sources.columns import SALE_COLUMNS
-from tillhouse.sources.faults import null_rules, text_rules, verdicts
+from tillhouse.sources.columns import MANDATORY_COLUMNS, SALE_COLUMNS
+from tillhouse.sources.faults import text_sale_faults, typed_sale_faults
 from tillhouse.sources.sales import Sources
 
 
@@ -18,17 +18,7 @@ def column_profile(sources: Sources) -> DataFrame:
 
     Values are taken as they are, so '7' and '07' differ. An empty source gets rows of zeros.
     """
-    cells = stack("source", {"typed": _cells(sources.typed), "text": _cells(sources.text)})
-    values = cells.groupBy("source", "column_name", "is_string", "value").agg(
-        F.sum("weight").alias("weight")
-    )
-    return values.groupBy("source", "column_name").agg(
-        F.expr("sum(weight) AS row_count"),
-        F.expr("sum(IF(value IS NULL, weight, 0)) AS null_count"),
-        F.expr("sum(IF(trim(value) = '', weight, 0)) AS blank_count"),
-        F.expr("count(value) AS distinct_count"),
-        F.expr("max(IF(is_string, length(value), NULL)) AS max_length"),
-    )
+    return stack("source", {"typed": _profile(sources.typed), "text": _profile(sources.text)})
 
 
 def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -40,28 +30,42 @@ def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     checked = {}
     for source, rows in tables.items():
         is_text = dict(rows.dtypes)["sale_date"] == "string"
-        rules = text_rules() if is_text else null_rules()
-        checked[source] = rows.selectExpr(f"inline({verdicts(rules)})")
+        faults = text_sale_faults() if is_text else typed_sale_faults()
+        checked[source] = rows.selectExpr(f"{faults} AS faults")
+    # Rows with the same faults are counted together before they are spread over the columns.
+    alike = stack("source", checked).groupBy("source", "faults").count()
+    counts = [
+        F.expr(f"sum(IF(fault = '{fault}', count, 0)) AS {fault}_count")
+        for fault in ("null", "malformed", "overflow")
+    ]
     return (
-        stack("source", checked)
+        alike.withColumn("column_name", F.explode(F.lit(list(MANDATORY_COLUMNS))))
+        .withColumn("fault", F.expr("try_element_at(map_from_entries(faults), column_name)"))
         .groupBy("source", "column_name")
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count_if(fault = 'null') AS null_count"),
-            F.expr("count_if(fault = 'malformed') AS malformed_count"),
-            F.expr("count_if(fault = 'overflow') AS overflow_count"),
-            F.expr("count(fault) = 0 AS ok"),
-        )
+        .agg(F.expr("sum(count) AS row_count"), *counts, F.expr("count(fault) = 0 AS ok"))
     )
 
 
-def _cells(rows: DataFrame) -> DataFrame:
-    """One row of weight 1 per value, and one of weight 0 per column so that none goes missing."""
+def _profile(rows: DataFrame) -> DataFrame:
+    cells = ", ".join(f"CAST({name} AS string)" for name in SALE_COLUMNS)
+    values = rows.selectExpr(f"posexplode(array({cells})) AS (column_no, value)")
+    # One row that counts nothing for each column, so that none goes missing from an empty table.
+    seeds = rows.sparkSession.range(len(SALE_COLUMNS), numPartitions=1)
+    counted = values.groupBy("column_no", "value").count()
+
     kinds = dict(rows.dtypes)
-    labels = {name: f"'{name}', {kinds[name] == 'string'}" for name in SALE_COLUMNS}
-    names = "(column_name, is_string, value)"
-    filled = ", ".join(f"{label}, CAST({name} AS string)" for name, label in labels.items())
-    empty = ", ".join(f"{label}, CAST(NULL AS string)" for label in labels.values())
-    cells = rows.selectExpr(f"stack({len(labels)}, {filled}) AS {names}", "1L AS weight")
-    seeds = rows.sparkSession.sql(f"SELECT stack({len(labels)}, {empty}) AS {names}, 0L")
-    return cells.union(seeds)
+    labels = ", ".join(f"('{name}' AS name, '{kinds[name]}' AS kind)" for name in SALE_COLUMNS)
+    label = f"array({labels})[column_no]"
+    return (
+        counted.union(seeds.selectExpr("int(id)", "NULL", "0"))
+        .groupBy("column_no")
+        .agg(
+            F.expr(f"{label}.name AS column_name"),
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(IF(value IS NULL, count, 0)) AS null_count"),
+            F.expr("sum(IF(trim(value) = '', count, 0)) AS blank_count"),
+            F.expr("count(value) AS distinct_count"),
+            F.expr(f"IF({label}.kind = 'string', max(length(value)), NULL) AS max_length"),
+        )
+        .drop("column_no")
+    )

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.audits import dependencies, overlap, profile, reconciliation, spellings
+from tillhouse.audits import conflicts, overlap, plausibility, profile, reconciliation, spellings
 from tillhouse.audits.star_proposal import propose_star
+from tillhouse.operators.dependencies import dependency_scan
 from tillhouse.plans.rebuild import rebuild
 from tillhouse.sources import csv_typed
+from tillhouse.sources.columns import NATURAL_KEYS
 from tillhouse.sources.csv_loads import file_verdicts
 from tillhouse.sources.csv_records import read_record_table
 from tillhouse.sources.feed import read_feed
@@ -38,6 +40,11 @@ def check_source_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def implausible_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sales of each source break a business rule, such as being sold after expiry."""
+    return plausibility.implausible_sales(read_sales(spark, data_dir))
+
+
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values and lengths in all 50 columns of both raw sources."""
     return profile.column_profile(read_sources(spark, data_dir))
@@ -46,7 +53,7 @@ def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_dependency_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each candidate key determines every other column."""
     staged = read_sources(spark, data_dir).staged().drop("source")
-    return dependencies.dependency_scan(staged, dependencies.CANDIDATE_KEYS)
+    return dependency_scan(staged, keys=[*NATURAL_KEYS.values(), "id"])
 
 
 def propose_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +63,7 @@ def propose_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members whose sales disagree on an attribute that the reports group by."""
-    return dependencies.attribute_conflicts(read_sales(spark, data_dir))
+    return conflicts.attribute_conflicts(read_sales(spark, data_dir))
 
 
 def repeated_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:

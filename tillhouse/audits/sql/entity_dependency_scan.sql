@@ -7,8 +7,9 @@ WITH cells AS MATERIALIZED (
            other.column_name, other.value, count(*) AS frequency
     FROM cells candidate JOIN cells other USING (sale)
     WHERE candidate.column_name != other.column_name
-          AND candidate.column_name IN
-              ('customer_email', 'seller_email', 'product_name', 'store_name', 'supplier_name', 'id')
+          AND candidate.column_name IN (
+              'customer_email', 'seller_email', 'product_name', 'store_name', 'supplier_name', 'id'
+          )
     GROUP BY ALL
 )
 SELECT key_column, column_name, count(*) AS key_count,

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, StructField, TimestampType
 
-from tillhouse.audits.dependencies import dependency_scan
 from tillhouse.functions.ratios import fraction
+from tillhouse.operators.dependencies import dependency_scan
 from tillhouse.scratch import materialize
 
 # Real attributes drift (people move, prices step), so a key needn't determine them perfectly.
@@ -80,12 +80,8 @@ def candidate_keys(rows: DataFrame) -> list[str]:
     ]
     if not candidates:
         return []
-    [distinct] = rows.selectExpr(
-        *[
-            f"IF(count({name}) = count(*), hll_sketch_estimate(hll_sketch_agg({name})), 0) AS {name}"
-            for name in candidates
-        ]
-    ).collect()
+    estimate = "IF(count({0}) = count(*), hll_sketch_estimate(hll_sketch_agg({0})), 0) AS {0}"
+    [distinct] = rows.selectExpr(*map(estimate.format, candidates)).collect()
 
     entities: dict[str, list[str]] = {}
     for name in candidates:

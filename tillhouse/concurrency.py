@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,3 +22,14 @@ def map_together(
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
+
+
+def once(job: Callable[[], Result]) -> Callable[[], Result]:
+    """Let jobs that run side by side share a step: the first to ask runs it, the others wait."""
+    lock, remembered = Lock(), cache(job)
+
+    def shared() -> Result:
+        with lock:
+            return remembered()
+
+    return shared

@@ -15,12 +15,45 @@ MONTH_DAY_YEAR_PATTERN = r"\A *[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} *\z"
 # A cast from text to decimal rounds half away from zero; a cast to an integer type doesn't.
 INTEGER_CARRIERS = {"int": "decimal(10,0)", "bigint": "decimal(19,0)"}
 
+# A number with at most this many digits before its point fits the type, even when rounded up.
+SAFE_DIGITS = {"int": 9, "bigint": 18, "decimal(10,2)": 7, "decimal(18,2)": 15}
+# The month/day pairs that exist in every year.
+SAFE_MONTH_DAYS = (
+    "(?:0?[1-9]|1[0-2])/(?:0?[1-9]|1[0-9]|2[0-8])",
+    "(?:0?[13-9]|1[0-2])/(?:29|30)",
+    "(?:0?[13578]|1[02])/31",
+)
+
 
 def is_number(text: str) -> str:
     """SQL that tells whether ``text`` is an optional sign, digits and an optional fraction."""
     return f"{text} RLIKE r'{NUMBER_PATTERN}'"
 
 
+def safe_pattern(sql_type: str, round_integers: bool = True) -> str:
+    """A pattern for everyday values that ``parse_or_null`` is sure to accept.
+
+    Joined up, these clear a whole row in one match and without a cast. Only the few rows that
+    don't match, be it for a fault or a leap day, need checking value by value.
+    """
+    if sql_type == "date":
+        return f" *+(?:{'|'.join(SAFE_MONTH_DAYS)})/[1-9][0-9]{{3}} *+"
+    may_have_point = round_integers or sql_type not in INTEGER_CARRIERS
+    fraction = r"(?:\.[0-9]++)?+" if may_have_point else ""
+    return f" *+[+-]?+[0-9]{{1,{SAFE_DIGITS[sql_type]}}}+{fraction} *+"
+
+
+def convert(text: str, sql_type: str) -> str:
+    """SQL that reads ``text``, whose shape has been checked; null if it doesn't fit the type."""
+    if sql_type == "date":
+        year = f"substring_index(trim({text}), '/', -1)"
+        month_day = f"replace(substring_index(trim({text}), '/', 2), '/', '-')"
+        text = f"concat({year}, '-', {month_day})"
+    elif sql_type in INTEGER_CARRIERS:
+        text = f"try_cast({text} AS {INTEGER_CARRIERS[sql_type]})"
+    return f"try_cast({text} AS {sql_type})"
+
+
 def parse_or_null(text: str, sql_type: str, round_integers: bool = True) -> str:
     """SQL that reads ``text`` as ``sql_type``, or null if it is malformed or doesn't fit.
 
@@ -28,15 +61,12 @@ def parse_or_null(text: str, sql_type: str, round_integers: bool = True) -> str:
     must be written without a point.
     """
     if sql_type == "date":
-        year = f"substring_index(trim({text}), '/', -1)"
-        month_day = f"replace(substring_index(trim({text}), '/', 2), '/', '-')"
-        shape, value = MONTH_DAY_YEAR_PATTERN, f"concat({year}, '-', {month_day})"
-    elif sql_type in INTEGER_CARRIERS:
-        shape = NUMBER_PATTERN if round_integers else INTEGER_PATTERN
-        value = f"try_cast({text} AS {INTEGER_CARRIERS[sql_type]})"
+        shape = MONTH_DAY_YEAR_PATTERN
+    elif sql_type in INTEGER_CARRIERS and not round_integers:
+        shape = INTEGER_PATTERN
     else:
-        shape, value = NUMBER_PATTERN, text
-    return f"IF({text} RLIKE r'{shape}', try_cast({value} AS {sql_type}), NULL)"
+        shape = NUMBER_PATTERN
+    return f"IF({text} RLIKE r'{shape}', {convert(text, sql_type)}, NULL)"
 
 
 def parse_or_fail(column: str, sql_type: str) -> str:

@@ -5,35 +5,60 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.concurrency import map_together
-from tillhouse.incremental.intake import not_yet_stored
+from tillhouse.incremental.intake import not_yet_in
 from tillhouse.incremental.members import add_new_members, largest_id
 from tillhouse.operators.ordering import number_rows
 from tillhouse.scratch import materialize
 from tillhouse.sources import feed
 from tillhouse.store import Store
-from tillhouse.warehouse.dimensions import CHILD_DIMENSIONS, DIMENSIONS, PARENT_DIMENSIONS
-from tillhouse.warehouse.fact import FACT, FACT_INPUTS, stored_dimension_ids, with_dimension_ids
+from tillhouse.warehouse.dimensions import (
+    CHILD_DIMENSIONS,
+    DIMENSIONS,
+    PARENT_DIMENSIONS,
+    Dimension,
+)
+from tillhouse.warehouse.fact import FACT, FACT_INPUTS, id_lookups, with_dimension_ids
 
 # Appended files carry one more column. Readers of the fact don't see it, and in rebuilt files it
 # reads as null. Keeping it in the same files leaves no second table to fall out of step.
 FACT_WITH_MESSAGES = replace(FACT, columns={"message_id": "bigint", **FACT.columns})
 
+_MEMBER_INPUTS = [name for member in DIMENSIONS for name in (*member.key, *member.attributes)]
+
 
 def append_sales(store: Store, delivery: DataFrame) -> DataFrame:
     """Append each valid message once, after adding the members that it is first to name.
 
-    Stored rows and ids stay as they are; new sale ids follow on in ``message_id`` order. Returns
-    the delivery's fact rows as stored.
+    Stored rows and ids stay as they are; new sale ids follow on in ``message_id`` order. Of the
+    files that the last rebuild wrote, only the footers are read. Returns the delivery's fact rows
+    as stored.
     """
-    described = [name for dimension in DIMENSIONS for name in (*dimension.key, *dimension.attributes)]
-    sales = materialize(feed.valid_sales(delivery, *dict.fromkeys([*FACT_INPUTS, *described])))
-    for level in (PARENT_DIMENSIONS, CHILD_DIMENSIONS):
-        map_together(store.spark, lambda dimension: add_new_members(store, dimension, sales), level)
+    sales = materialize(feed.valid_sales(delivery, *dict.fromkeys([*FACT_INPUTS, *_MEMBER_INPUTS])))
+    lookups = id_lookups(store.spark, _add_members(store, sales).get)
+
+    rebuilt_rows = store.read(FACT_WITH_MESSAGES).where("message_id IS NULL").count()
 
-    new_sales = not_yet_stored(store, FACT_WITH_MESSAGES, sales.select("message_id", *FACT_INPUTS))
-    last_id = largest_id(store.read(FACT), "sale_id")
+    def appended() -> DataFrame:
+        return store.read(FACT_WITH_MESSAGES).where(F.col("sale_id") > rebuilt_rows)
+
+    new_sales = not_yet_in(appended(), sales.select("message_id", *FACT_INPUTS), delivery)
+    last_id = max(rebuilt_rows, largest_id(appended(), "sale_id"))
     numbered = number_rows(new_sales, ["message_id"], "sale_id", after=last_id)
-    store.append(FACT_WITH_MESSAGES, with_dimension_ids(numbered, stored_dimension_ids(store)))
-    return store.read(FACT_WITH_MESSAGES).join(sales, "message_id", "left_semi")
+    store.append(FACT_WITH_MESSAGES, with_dimension_ids(numbered, lookups))
+    return appended().join(sales, "message_id", "left_semi")
+
+
+def _add_members(store: Store, sales: DataFrame) -> dict[Dimension, DataFrame]:
+    """Grow all dimensions, parents first; return the ids of the members that ``sales`` name."""
+    ids: dict[Dimension, DataFrame] = {}
+
+    def grow(dimension: Dimension) -> DataFrame:
+        members = dimension.linked(materialize(dimension.members(sales)), ids.get(dimension.parent))
+        return add_new_members(store, dimension, members)
+
+    for level in (PARENT_DIMENSIONS, CHILD_DIMENSIONS):
+        ids.update(zip(level, map_together(store.spark, grow, level)))
+    return ids

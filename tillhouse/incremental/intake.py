@@ -5,46 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.scratch import materialize
+from tillhouse.concurrency import map_together
+from tillhouse.session import tuned_for_wide_rows
 from tillhouse.sources import feed
-from tillhouse.sources.columns import STAGING_COLUMNS
 from tillhouse.store import Store, Table
 
 FEED_STAGING = Table("feed", "stg_feed", feed.STAGED_MESSAGE_COLUMNS)
 FEED_QUARANTINE = Table("feed", "quarantine", feed.QUARANTINE_COLUMNS)
 
+_MESSAGES_FOR = {FEED_STAGING: feed.staged_messages, FEED_QUARANTINE: feed.quarantined_messages}
+
 
 def take_in(store: Store, delivery: DataFrame) -> DataFrame:
     """Append valid messages, converted, to staging and the others, raw, to the quarantine.
 
     Bad values never fail the job. Returns the outcome of each message in the delivery.
     """
-    distinct = delivery.groupBy("message_id").agg(
-        F.count("*").alias("deliveries"), F.first(F.struct(*feed.FEED_COLUMNS)).alias("message")
-    )
-    messages = materialize(feed.with_faults(distinct.select("deliveries", "message.*")))
 
-    valid = feed.converted(messages.where("fault_count = 0"), STAGING_COLUMNS)
-    for table, rows in {FEED_STAGING: valid, FEED_QUARANTINE: messages.where("fault_count > 0")}.items():
-        store.append(table, not_yet_stored(store, table, rows))
+    def append(table: Table) -> None:
+        messages = _MESSAGES_FOR[table](delivery)
+        if store.exists(table):
+            messages = not_yet_in(store.read(table), messages, delivery)
+        store.append(table, messages)
+
+    with tuned_for_wide_rows(store.spark):
+        map_together(store.spark, append, _MESSAGES_FOR)
 
-    return messages.selectExpr(
+    outcomes = feed.with_faults(delivery).groupBy("message_id", *feed.FAULT_COLUMNS).count()
+    return outcomes.selectExpr(
         "message_id",
-        "deliveries",
+        "count AS deliveries",
         "IF(fault_count = 0, 'loaded', 'quarantined') AS status",
-        "fault_count",
-        "first_column",
-        "first_fault",
+        *feed.FAULT_COLUMNS,
     )
 
 
-def not_yet_stored(store: Store, table: Table, messages: DataFrame) -> DataFrame:
-    """The checkpointed ``messages`` whose ``message_id`` isn't in ``table``.
+def not_yet_in(stored: DataFrame, messages: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Those distinct ``messages`` of a ``delivery`` whose ``message_id`` isn't ``stored``.
 
     Only the delivery's own range of ids is looked at, so Parquet's statistics skip old files.
     """
-    if not store.exists(table):
-        return messages
-    [(low, high)] = messages.agg(F.min("message_id"), F.max("message_id")).collect()
-    stored = store.read(table).where(F.col("message_id").between(low, high)).select("message_id")
-    return messages.join(stored, "message_id", "left_anti")
+    [(low, high)] = delivery.agg(F.min("message_id"), F.max("message_id")).collect()
+    in_range = stored.where(F.col("message_id").between(low, high)).select("message_id")
+    return messages.join(in_range, "message_id", "left_anti")

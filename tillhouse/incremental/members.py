@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import Lookup, lookup
 from tillhouse.operators.members import latest_per_key
 from tillhouse.operators.ordering import number_rows, running_totals
 from tillhouse.operators.stacking import stack
@@ -16,18 +16,12 @@ from tillhouse.store import Store
 from tillhouse.warehouse.dimensions import CUSTOMERS, Dimension
 
 
-def add_new_members(store: Store, dimension: Dimension, sales: DataFrame) -> None:
-    """Append the members that only ``sales`` name, numbered on in key order.
-
-    The parent dimension must have been given its new members first.
-    """
-    known = dimension.stored_ids(store)
-    members = materialize(dimension.members(sales).join(known, list(dimension.key), "left_anti"))
-    if members.isEmpty():
-        return
-    parent_ids = dimension.parent.stored_ids(store) if dimension.parent else None
-    rows = dimension.rows(members, parent_ids, after=largest_id(known, dimension.id_column))
-    store.append(dimension.table, rows)
+def add_new_members(store: Store, dimension: Dimension, members: DataFrame) -> DataFrame:
+    """Append those of the delivered ``members`` that are new, and return the ids of them all."""
+    known, new = _identified(store, dimension, members)
+    if not new.isEmpty():
+        store.append(dimension.table, new)
+    return dimension.ids(known.unionByName(new))
 
 
 def upsert_customers(store: Store, delivery: DataFrame) -> DataFrame:
@@ -37,26 +31,16 @@ def upsert_customers(store: Store, delivery: DataFrame) -> DataFrame:
     a touched customer are rewritten. Returns those customers as stored, with the ``action`` taken:
     'updated' or 'inserted'. Apply deliveries in the order in which they were sent.
     """
-    table, key = CUSTOMERS.table, list(CUSTOMERS.key)
-    details = feed.valid_deliveries(delivery).select(*key, *feed.MESSAGE_ORDER, *CUSTOMERS.attributes)
-    newest = latest_per_key(details, key, feed.MESSAGE_ORDER).drop(*feed.MESSAGE_ORDER)
-
-    known = CUSTOMERS.stored_ids(store)
-    matched = materialize(newest.join(known, key, "left"))
-    unknown = matched.where("customer_id IS NULL").drop("customer_id")
-    touched = stack(
-        "action",
-        {
-            "updated": matched.where("customer_id IS NOT NULL"),
-            "inserted": number_rows(unknown, key, "customer_id", largest_id(known, "customer_id")),
-        },
-    )
-
-    neighbours = store.read_partitions_of(table, touched)
-    untouched = lookup(neighbours, touched.select("customer_id"), ["customer_id"], "left_anti")
+    table, order = CUSTOMERS.table, feed.MESSAGE_ORDER
+    details = feed.valid_deliveries(delivery).select(*CUSTOMERS.key, *order, *CUSTOMERS.attributes)
+    newest = materialize(latest_per_key(details, CUSTOMERS.key, order).drop(*order))
+    known, new = _identified(store, CUSTOMERS, newest)
+    touched = stack("action", {"updated": known, "inserted": new})
+
+    actions = Lookup(touched.select("customer_id", "action"), ["customer_id"])
+    untouched = actions.join(store.read_partitions_of(table, touched), "left_anti")
     store.replace_partitions(table, untouched.unionByName(touched.drop("action")))
-    actions = touched.select("customer_id", "action")
-    return lookup(store.read(table), actions, ["customer_id"])
+    return actions.join(store.read(table))
 
 
 def id_remap(sales: DataFrame, added_sales: DataFrame) -> DataFrame:
@@ -69,7 +53,10 @@ def id_remap(sales: DataFrame, added_sales: DataFrame) -> DataFrame:
     members = named.groupBy("dimension", "natural_key").agg(F.expr("any(origin = 'old') AS is_old"))
     counts = {"old": "IF(is_old, 1, 0)", "all": "1"}
     return running_totals(members, ["natural_key"], counts, within=["dimension"]).selectExpr(
-        "dimension", "natural_key", "IF(is_old, running_old, NULL) AS old_id", "running_all AS new_id"
+        "dimension",
+        "natural_key",
+        "IF(is_old, running_old, NULL) AS old_id",
+        "running_all AS new_id",
     )
 
 
@@ -77,3 +64,20 @@ def largest_id(rows: DataFrame, id_column: str) -> int:
     """The largest id in use, or 0 if there is none."""
     [(largest,)] = rows.agg(F.max(id_column)).collect()
     return largest or 0
+
+
+def _identified(
+    store: Store, dimension: Dimension, members: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The known ``members`` with their stored ids, and the new ones numbered on in key order.
+
+    The stored table is first narrowed to the delivered keys, so a small delivery never causes a
+    large dimension to be shuffled.
+    """
+    key, id_column = dimension.stored_key, dimension.id_column
+    stored = dimension.stored_ids(store)
+    delivered = lookup(stored, members.select(*key), key, "left_semi")
+    matched = materialize(members.join(delivered, key, "left"))
+    new = matched.where(F.isnull(id_column)).drop(id_column)
+    numbered = number_rows(new, key, id_column, after=largest_id(stored, id_column))
+    return matched.where(F.isnotnull(id_column)), numbered

@@ -6,16 +6,11 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tillhouse.marts.totals import WarehouseTotals
 from tillhouse.operators.stacking import stack
 from tillhouse.scratch import materialize
 from tillhouse.store import Store, Table
-from tillhouse.warehouse.dimensions import Dimension
-from tillhouse.warehouse.fact import FACT
-
-# The sums behind revenue, order count and average check, over flat sales.
-CHECK_TOTALS = {"revenue": "sale_total_price", "order_count": "1"}
 
 
 @dataclass(frozen=True, eq=False)
@@ -24,7 +19,7 @@ class Mart:
 
     table: Table
     rollup_sales: Callable[[DataFrame], DataFrame]
-    rollup_warehouse: Callable[[Store], DataFrame]
+    rollup_warehouse: Callable[[WarehouseTotals], DataFrame]
     sections: Mapping[str, Callable[[DataFrame], DataFrame]]
     revenue_column: str | None = "revenue"
 
@@ -32,9 +27,9 @@ class Mart:
         """Replace the report table without building a warehouse first."""
         return self._write(store, self.rollup_sales(sales))
 
-    def write_from_warehouse(self, store: Store) -> DataFrame:
-        """Replace the report table, reading only the stored warehouse."""
-        return self._write(store, self.rollup_warehouse(store))
+    def write_from_warehouse(self, totals: WarehouseTotals) -> DataFrame:
+        """Replace the report table beside the warehouse, reading nothing else."""
+        return self._write(totals.store, self.rollup_warehouse(totals))
 
     def _write(self, store: Store, rollup: DataFrame) -> DataFrame:
         shared = materialize(rollup)
@@ -45,20 +40,3 @@ class Mart:
 def report_table(name: str, **columns: str) -> Table:
     """A table in the reports area; ``report_section`` tells its sections apart."""
     return Table("reports", name, {"report_section": "string", **columns})
-
-
-def members_with_totals(store: Store, dimension: Dimension) -> DataFrame:
-    """A stored dimension with each member's revenue, order count and units.
-
-    The fact is summed before the join, which is then one to one and can't be skewed.
-    """
-    totals = (
-        store.read(FACT)
-        .groupBy(dimension.id_column)
-        .agg(
-            F.sum("total_price").alias("revenue"),
-            F.count("*").alias("order_count"),
-            F.sum("quantity").alias("total_quantity"),
-        )
-    )
-    return store.read(dimension.table).join(totals, dimension.id_column)

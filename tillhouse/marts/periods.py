@@ -9,7 +9,7 @@ from tillhouse.functions.dates import year_and_month
 from tillhouse.functions.money import MONEY, as_money, money_average
 from tillhouse.functions.ratios import percent_change
 from tillhouse.marts.mart import Mart, report_table
-from tillhouse.store import Store
+from tillhouse.marts.totals import WarehouseTotals
 from tillhouse.warehouse.fact import FACT
 
 MONTH = ("cal_year", "cal_month")
@@ -29,9 +29,10 @@ def rollup_sales(sales: DataFrame) -> DataFrame:
     )
 
 
-def rollup_warehouse(store: Store) -> DataFrame:
+def rollup_warehouse(totals: WarehouseTotals) -> DataFrame:
     """The same from the warehouse."""
-    return rollup_sales(store.read(FACT).withColumnRenamed("total_price", "sale_total_price"))
+    fact = totals.store.read(FACT)
+    return rollup_sales(fact.withColumnRenamed("total_price", "sale_total_price"))
 
 
 def monthly_trend(months: DataFrame) -> DataFrame:

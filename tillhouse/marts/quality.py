@@ -9,30 +9,17 @@ from tillhouse.functions.money import in_hundredths
 from tillhouse.functions.ratios import exact_quotient, fixed_point_quotient
 from tillhouse.functions.statistics import correlation
 from tillhouse.marts.mart import Mart, report_table
-from tillhouse.operators.members import per_member
+from tillhouse.marts.totals import WarehouseTotals, rated_products
 from tillhouse.operators.ranking import top_ranked
 from tillhouse.operators.totals import overall
-from tillhouse.store import Store
-from tillhouse.warehouse.staging import staged_sales
 
 MOST_REVIEWED = 10
-RATING_TOTALS = {
-    "rating_total": "product_rating",
-    "order_count": "1",
-    "total_reviews": "product_reviews",
-    "total_quantity": "sale_quantity",
-}
 _RATING_HUNDREDTHS = in_hundredths("rating_total")
 
 
-def rollup_sales(sales: DataFrame) -> DataFrame:
-    """Per product: its category and the sums of ratings, sales, reviews and units."""
-    return per_member(sales, ["product_name"], ["product_category"], RATING_TOTALS)
-
-
-def rollup_warehouse(store: Store) -> DataFrame:
-    """The same from the warehouse, where only staging has ratings and reviews."""
-    return rollup_sales(staged_sales(store))
+def rollup_warehouse(totals: WarehouseTotals) -> DataFrame:
+    """The ``rated_products`` of the warehouse, where only staging has ratings and reviews."""
+    return totals.products_rated()
 
 
 def mean_rating() -> Column:
@@ -72,7 +59,9 @@ def rating_volume_correlation(products: DataFrame) -> DataFrame:
 def quadrants(products: DataFrame) -> DataFrame:
     """Each product as high or low in rating and in volume: at or above the mean product, or not."""
     rated = products.withColumn("rating", fixed_point_quotient(_RATING_HUNDREDTHS, "order_count"))
-    sums = F.expr("struct(count(*) AS products, sum(rating) AS rating, sum(total_quantity) AS units)")
+    sums = F.expr(
+        "struct(count(*) AS products, sum(rating) AS rating, sum(total_quantity) AS units)"
+    )
     # Each rating was cut off below its last digit. One unit of slack keeps exact ties high.
     rates_high = "(rating + 1) * sums.products > sums.rating"
     sells_high = "CAST(total_quantity AS decimal(19,0)) * sums.products >= sums.units"
@@ -101,7 +90,7 @@ MART = Mart(
         corr_rating_vs_units="double",
         rating_popularity_bucket="string",
     ),
-    rollup_sales,
+    rated_products,
     rollup_warehouse,
     sections={
         "extreme_avg_rating": rating_extremes,

@@ -2,7 +2,8 @@
 
 These read the sources directly, so they need no stored warehouse. The ``mart_`` jobs replace their
 table under ``target``, or in a new folder under ``spark.checkpoint.dir``, and return it as read
-back.
+back. A section that relates its rows to an overall figure reads its rollup twice, so there the
+rollup is checkpointed and the sales are still scanned once.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.marts import customers, periods, products, quality, stores, suppliers
+from tillhouse.marts.totals import rated_products
+from tillhouse.scratch import materialize
 from tillhouse.sources.sales import read_sales
 from tillhouse.store import open_store
 
@@ -116,24 +119,27 @@ def supplier_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supplier_country_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and its percentage of the total by supplier country."""
-    return suppliers.country_mix(suppliers.rollup_sales(read_sales(spark, data_dir)))
+    rollup = suppliers.rollup_sales(read_sales(spark, data_dir))
+    return suppliers.country_mix(materialize(rollup.select("supplier_country", "revenue")))
 
 
 def quality_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product with the highest or the lowest mean rating."""
-    return quality.rating_extremes(quality.rollup_sales(read_sales(spark, data_dir)))
+    rollup = rated_products(read_sales(spark, data_dir))
+    return quality.rating_extremes(materialize(rollup.drop("total_reviews", "total_quantity")))
 
 
 def quality_top_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most reviews."""
-    return quality.most_reviewed(quality.rollup_sales(read_sales(spark, data_dir)))
+    return quality.most_reviewed(rated_products(read_sales(spark, data_dir)))
 
 
 def quality_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation between a product's mean rating and the units it sold."""
-    return quality.rating_volume_correlation(quality.rollup_sales(read_sales(spark, data_dir)))
+    return quality.rating_volume_correlation(rated_products(read_sales(spark, data_dir)))
 
 
 def quality_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's quadrant by rating and units sold."""
-    return quality.quadrants(quality.rollup_sales(read_sales(spark, data_dir)))
+    rollup = rated_products(read_sales(spark, data_dir))
+    return quality.quadrants(materialize(rollup.drop("product_category", "total_reviews")))

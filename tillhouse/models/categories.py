@@ -40,7 +40,7 @@ def predict_categories(sales: DataFrame) -> DataFrame:
     largest = [tuple(row) for row in sizes.orderBy(F.desc("size"), "category").take(2)]
     if not largest:
         return products.withColumn("predicted_category", F.col("known_category"))
-    by_size = F.array(*[F.struct(F.lit(name), F.lit(size).cast("bigint")) for name, size in largest])
+    by_size = F.array(*[F.struct(F.lit(name), F.lit(size).cast("long")) for name, size in largest])
     fallbacks = products.select("*", F.inline(by_size).alias("category", "size"))
     evidence = lookup(words, model, ["word"]).unionByName(fallbacks, allowMissingColumns=True)
     return _best_category(evidence, products.where(labelled).count())

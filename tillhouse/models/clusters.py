@@ -33,7 +33,7 @@ def cluster_customers(sales: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
         for centre in sorted(centres, key=lambda centre: centre[::-1], reverse=True)
     ]
     return located.selectExpr("*", f"array({', '.join(distances)}) AS distances").selectExpr(
-        *customers.columns, "CAST(array_position(distances, array_min(distances)) AS int) AS cluster"
+        *customers.columns, "int(array_position(distances, array_min(distances))) AS cluster"
     )
 
 

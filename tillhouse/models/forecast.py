@@ -29,7 +29,8 @@ def backtest_revenue(sales: DataFrame, test_months: int = TEST_MONTHS) -> DataFr
     category at once. A month without sales counts as zero.
     """
     months = materialize(category_months(sales))
-    [(first, last)] = months.selectExpr("coalesce(min(month), 0)", "coalesce(max(month), 0)").collect()
+    span = months.selectExpr("zeroifnull(min(month))", "zeroifnull(max(month))")
+    [(first, last)] = span.collect()
     tested = np.arange(last - test_months + 1, last + 1)
     weights = forecast_weights(np.arange(first, tested[0]), tested)
 

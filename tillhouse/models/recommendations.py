@@ -1,8 +1,10 @@
 """Recommend products from what other buyers of a customer's products bought around then.
 
-This is item-to-item collaborative filtering. Each purchase is related to the few that the same
-customer made just before and after it, so the work is linear in the purchases even for a customer,
-like the guest checkout, who has bought everything.
+This is item-to-item collaborative filtering over purchase sequences. Two products are related when
+a customer bought them in close succession, so the model is linear in the purchases even for a
+customer, like the guest checkout, who has bought everything. A product's score for a customer is
+its strongest relation to one of their purchases. The lists are the exact best by that score over
+the whole catalog: no relation is dropped to save work.
 """
 
 from __future__ import annotations
@@ -11,20 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.holdout import HOLDOUT_DAYS, cutoff_date
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import Lookup, lookup
 from tillhouse.operators.ordering import number_rows, running_totals
 from tillhouse.operators.ranking import top_ranked
 from tillhouse.operators.stacking import stack
 from tillhouse.scratch import materialize
 
 RECOMMENDATIONS = 10
-# The model: purchases this many places apart are related, and a product has this many neighbours.
-CONTEXT_PURCHASES = 5
-NEIGHBOURS = 20
+# Purchases up to this many places apart in a customer's history are in close succession.
+SUCCESSION = 3
 # Damps the say of a product that few have bought.
-DAMPING_BUYERS = 3
-# Scores are whole numbers, so the order of addition can't change a ranking.
-SCORE_SCALE = 10**9
+DAMPING_BUYERS = 20
 
 
 def recommend_products(
@@ -32,14 +31,13 @@ def recommend_products(
 ) -> DataFrame:
     """The ``size`` best products for each customer among all that they haven't bought.
 
-    Products rank by how strongly the customer's purchases point to them, and then by their number
-    of buyers, so a list is short only if nothing unbought is left. The last ``holdout_days`` days
-    of sales are kept back for testing; pass 0 to learn from everything.
+    Products rank by score and then by their number of buyers, so a list is short only if nothing
+    unbought is left. The last ``holdout_days`` days of sales are kept back for testing; pass 0 to
+    learn from everything.
     """
     training = sales.where(F.col("sale_date") <= cutoff_date(sales, holdout_days))
-    bought = materialize(
-        training.groupBy("customer_email", "product_name").agg(F.min("sale_date").alias("first_day"))
-    )
+    first_day = F.min("sale_date").alias("first_day")
+    bought = materialize(training.groupBy("customer_email", "product_name").agg(first_day))
     # A product is known by its place in the order of popularity.
     buyers = bought.groupBy("product_name").agg(F.count("*").alias("buyers"))
     ordered = buyers.withColumn("rarity", -F.col("buyers"))
@@ -48,50 +46,76 @@ def recommend_products(
     numbered = lookup(bought, catalog, ["product_name"]).drop("product_name")
     in_order = running_totals(numbered, ["first_day", "product"], {"no": "1"}, ["customer_email"])
     purchases = materialize(
-        in_order.selectExpr("customer_email", "running_no AS place", "product", "buyers")
+        in_order.selectExpr(
+            "customer_email", "running_no AS place", "overall_no AS history", "product", "buyers"
+        )
     )
 
-    scores = _scores(purchases, materialize(_neighbours(purchases)), size)
+    scores = _unbought_scores(purchases, size)
     best = top_ranked(scores, size, "score", "product", "rank_no", within=["customer_email"])
     named = lookup(best, catalog.drop("buyers"), ["product"], keys_from=purchases)
     return named.select("customer_email", "rank_no", "product_name")
 
 
-def _neighbours(purchases: DataFrame) -> DataFrame:
-    """Each product's closest products, scored by the share of its buyers who took them nearby."""
+def _unbought_scores(purchases: DataFrame, size: int) -> DataFrame:
+    """Score the unbought products that can reach a customer's list: related and popular ones.
+
+    With n purchases the ``size + n`` most popular products are sure to hold enough unbought ones,
+    so each purchase adds one.
+    """
+    popular = f"explode(sequence(IF(place = 1, 1, place + {size}), place + {size})) AS product"
+    candidates = {
+        "related": _related_candidates(purchases, size),
+        "popular": purchases.selectExpr("customer_email", popular, "0D AS score"),
+        "bought": purchases.select("customer_email", "product"),
+    }
+    return (
+        stack("reason", candidates)
+        .groupBy("customer_email", "product")
+        .agg(F.max("score").alias("score"), F.expr("any(reason = 'bought') AS is_bought"))
+        .where("NOT is_bought")
+    )
+
+
+def _related_candidates(purchases: DataFrame, size: int) -> DataFrame:
+    """At least the ``size`` closest unbought products of each purchase; no others can win.
+
+    A product's relations are read in pages. The first nearly always suffices. Where the customer
+    owns too much of it, reading goes on to where even their whole history couldn't fill the list.
+    """
+    page_size = 2 * size
+    paged = _relations(purchases).withColumn("page", F.expr(f"(closeness - 1) div {page_size}"))
+    pages = Lookup(materialize(paged), ["product", "page"])
+
+    reader = ["customer_email", "product", "history"]
+    is_needed = f"closeness < history + {size}"
+    last_page = f"(least(history + {size} - 1, relations) - 1) div {page_size}"
+    first = pages.join(purchases.selectExpr(*reader, "0L AS page")).where(is_needed)
+    owned = purchases.selectExpr("customer_email", "product AS other")
+    more_pages = (
+        first.where(f"{last_page} > 0")
+        .join(owned, ["customer_email", "other"], "left_semi")
+        .groupBy(*reader, "relations")
+        .count()
+        .where(F.col("count") > page_size - size)
+        .selectExpr(*reader, f"explode(sequence(1, {last_page})) AS page")
+    )
+    further = pages.join(materialize(more_pages)).where(is_needed)
+    return first.unionByName(further).selectExpr("customer_email", "other AS product", "score")
+
+
+def _relations(purchases: DataFrame) -> DataFrame:
+    """Each product's related products, ranked by the share of its buyers who took them nearby."""
     following = purchases.selectExpr(
         "customer_email",
-        f"explode(sequence(place + 1, place + {CONTEXT_PURCHASES})) AS place",
+        f"explode(sequence(place + 1, place + {SUCCESSION})) AS place",
         "product AS other",
         "buyers AS other_buyers",
     )
     both_ways = following.join(purchases, ["customer_email", "place"]).selectExpr(
         "stack(2, product, buyers, other, other, other_buyers, product) AS (product, buyers, other)"
     )
-    score = F.count("*") / (F.col("buyers") + DAMPING_BUYERS) * SCORE_SCALE
-    pairs = both_ways.groupBy("product", "buyers", "other").agg(score.cast("bigint").alias("score"))
-    closest = top_ranked(pairs, NEIGHBOURS, "score", "other", "closeness", within=["product"])
-    return closest.select("product", "other", "score")
-
-
-def _scores(purchases: DataFrame, neighbours: DataFrame, size: int) -> DataFrame:
-    """Score the unbought products that can reach a customer's list.
-
-    Those are the neighbours of their purchases and the most popular products. With n purchases the
-    ``size + n`` most popular are sure to hold enough unbought ones, so each purchase adds one.
-    """
-    related = lookup(purchases.select("customer_email", "product"), neighbours, ["product"])
-    popular = f"explode(sequence(IF(place = 1, 1, place + {size}), place + {size})) AS product"
-    candidates = stack(
-        "reason",
-        {
-            "related": related.selectExpr("customer_email", "other AS product", "score"),
-            "popular": purchases.selectExpr("customer_email", popular, "0 AS score"),
-            "bought": purchases.select("customer_email", "product"),
-        },
-    )
-    return (
-        candidates.groupBy("customer_email", "product")
-        .agg(F.sum("score").alias("score"), F.expr("any(reason = 'bought') AS is_bought"))
-        .where("NOT is_bought")
-    )
+    score = (F.count("*") / (F.col("buyers") + DAMPING_BUYERS)).alias("score")
+    pairs = both_ways.groupBy("product", "buyers", "other").agg(score).drop("buyers")
+    ranked = running_totals(pairs, [F.desc("score"), "other"], {"no": "1"}, within=["product"])
+    return ranked.withColumnsRenamed({"running_no": "closeness", "overall_no": "relations"})

@@ -32,7 +32,7 @@ def predict_repeat_purchase(sales: DataFrame, horizon_days: int = HOLDOUT_DAYS)
 
 
 def _customers_at(visits: DataFrame, day: Column, horizon_days: int) -> DataFrame:
-    """The customers known on ``day``: features from up to then, and the outcome within the horizon."""
+    """The customers known on ``day``: features up to then, and the outcome within the horizon."""
     recency = "min(IF(age >= 0, age, NULL))"
     features = [
         f"{recency} / {horizon_days}",

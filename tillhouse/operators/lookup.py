@@ -8,15 +8,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.scratch import materialize
+from tillhouse.operators.skew import HotKeys
 
-HOT_KEY_SAMPLE = 0.01
-# A key is split until no piece of it exceeds a quarter of an average shuffle partition.
-PIECES_PER_PARTITION = 4
 BYTES_PER_VALUE = 8
 BYTES_PER_ROW = 16
 
 
+class Lookup:
+    """A table with one or a few rows per key, measured once and then joined to any number of rows.
+
+    It is broadcast only if it is within the session's broadcast threshold. Otherwise both sides
+    are shuffled, with each hot key split over several tasks. The table is read more than once, so
+    it should be stored or checkpointed.
+    """
+
+    def __init__(self, table: DataFrame, on: Sequence[str]):
+        self.table = table
+        self.on = list(on)
+        self.is_small = fits_broadcast(table)
+
+    def join(
+        self, rows: DataFrame, how: str = "inner", keys_from: DataFrame | None = None
+    ) -> DataFrame:
+        """An inner, left, semi or anti join of ``rows`` with the table.
+
+        Hot keys are looked for in ``keys_from``, a cheaper frame with the same keys, if given.
+        """
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.on, how)
+        hot = HotKeys(rows if keys_from is None else keys_from, self.on)
+        joined = hot.split(rows).join(hot.replicate(self.table), [*self.on, "_salt"], how)
+        return joined.drop("_salt")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -24,40 +48,8 @@ def lookup(
     how: str = "inner",
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` with one or a few rows per key (inner, left, semi or anti).
-
-    The table is measured, and broadcast only if it is within the session's broadcast threshold.
-    Otherwise both sides are shuffled, with each hot key salted over several tasks. Hot keys are
-    found in a sample of ``keys_from``, a cheaper frame with the same keys as ``rows``, if given.
-    The sample affects only the balance of the tasks, never the result.
-
-    ``table`` is read more than once, so it should be stored or checkpointed.
-    """
-    on = list(on)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), on, how)
-
-    hot = F.broadcast(materialize(hot_keys(rows if keys_from is None else keys_from, on)))
-    # Salting by input partition gives a retried task the same salts, which a random salt wouldn't.
-    salted_rows = rows.join(hot, on, "left").selectExpr(
-        "* EXCEPT (_pieces)", "spark_partition_id() % coalesce(_pieces, 1) AS _salt"
-    )
-    salted_table = table.join(hot, on, "left").selectExpr(
-        "* EXCEPT (_pieces)", "explode(sequence(0, coalesce(_pieces, 1) - 1)) AS _salt"
-    )
-    return salted_rows.join(salted_table, [*on, "_salt"], how).drop("_salt")
-
-
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys too frequent for one task, and the number of ``_pieces`` to split each into.
-
-    There are fewer of them than ``PIECES_PER_PARTITION`` times the number of shuffle partitions.
-    """
-    pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*on).count()
-    share = F.try_divide(F.col("count"), counts.agg(F.sum("count")).scalar())
-    split = F.ceil(share * pieces).cast("int")
-    return counts.select(*on, split.alias("_pieces")).where("_pieces > 1")
+    """Join ``rows`` to a ``Lookup`` that is needed only once."""
+    return Lookup(table, on).join(rows, how, keys_from)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -65,7 +57,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     limit = _broadcast_threshold(table.sparkSession)
     if limit <= 0:
         return False
-    sizes = [str(BYTES_PER_ROW + BYTES_PER_VALUE * len(table.columns))]
+    sizes = [f"{BYTES_PER_ROW + BYTES_PER_VALUE * len(table.columns)}L"]
     for name, sql_type in table.dtypes:
         if sql_type in ("string", "binary"):
             sizes.append(f"coalesce(octet_length({name}), 0)")

@@ -7,9 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import rebuild
+from tillhouse.marts.catalog import write_reports_from_sales
+from tillhouse.plans import publish, rebuild
 from tillhouse.plans.summaries import section_summary, warehouse_summary
-from tillhouse.sources.sales import read_sources
+from tillhouse.sources.database import Database, embedded_database
+from tillhouse.sources.sales import read_sales, read_sources
 from tillhouse.store import open_store
 
 
@@ -26,3 +28,18 @@ def build_reports(spark: SparkSession, data_dir: str, target: str | None = None)
     rebuild.build_warehouse(store, read_sources(spark, data_dir))
     rebuild.build_reports(store)
     return section_summary(store.read).drop("max_rank")
+
+
+def publish_marts_to_database(
+    spark: SparkSession, data_dir: str, target: str | None = None, database: Database | None = None
+) -> DataFrame:
+    """Publish the reports twice; return rows, revenue and ranks of each section in the database.
+
+    The second write shows that the database replaces the tables instead of adding to them. Without
+    a ``database`` this runs against an embedded one, which only a local session can use.
+    """
+    store, database = open_store(spark, target), database or embedded_database(spark)
+    write_reports_from_sales(store, read_sales(spark, data_dir))
+    publish.publish_tables(store, database)
+    publish.publish_tables(store, database)
+    return publish.published_summary(spark, database)

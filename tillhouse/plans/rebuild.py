@@ -15,6 +15,8 @@ from functools import partial
 
 from tillhouse.concurrency import map_together
 from tillhouse.marts.catalog import MARTS
+from tillhouse.marts.totals import WarehouseTotals
+from tillhouse.session import tuned_for_wide_rows
 from tillhouse.sources.csv_loads import TEXT_LOAD, TYPED_LOAD, stored_sources
 from tillhouse.sources.sales import Sources
 from tillhouse.store import Store, Table
@@ -24,7 +26,7 @@ from tillhouse.warehouse.dimensions import (
     PARENT_DIMENSIONS,
     Dimension,
 )
-from tillhouse.warehouse.fact import FACT, stored_dimension_ids, write_fact
+from tillhouse.warehouse.fact import FACT, stored_id_lookups, write_fact
 from tillhouse.warehouse.staging import STAGING, staged_sales, write_staging
 
 log = logging.getLogger(__name__)
@@ -77,12 +79,13 @@ def _warehouse_stages(store: Store, sources: Callable[[], Sources]) -> list[Stag
         {STAGING: lambda: write_staging(store, sources())},
         {parent.table: partial(write_dimension, parent) for parent in PARENT_DIMENSIONS},
         {child.table: partial(write_dimension, child) for child in CHILD_DIMENSIONS},
-        {FACT: lambda: write_fact(store, staged_sales(store), stored_dimension_ids(store))},
+        {FACT: lambda: write_fact(store, staged_sales(store), stored_id_lookups(store))},
     ]
 
 
 def _report_stage(store: Store) -> Stage:
-    return {mart.table: partial(mart.write_from_warehouse, store) for mart in MARTS}
+    totals = WarehouseTotals(store)
+    return {mart.table: partial(mart.write_from_warehouse, totals) for mart in MARTS}
 
 
 def _run(store: Store, stages: Sequence[Stage], run_id: str | None) -> None:
@@ -105,5 +108,6 @@ def _run(store: Store, stages: Sequence[Stage], run_id: str | None) -> None:
             for table, write in stage.items()
             if inputs_changed or store.finished_by(table) != run_id
         ]
-        map_together(store.spark, finish, pending)
+        with tuned_for_wide_rows(store.spark):
+            map_together(store.spark, finish, pending)
         inputs_changed = bool(pending)

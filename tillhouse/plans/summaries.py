@@ -11,7 +11,7 @@ from tillhouse.concurrency import map_together
 from tillhouse.functions.dates import year_and_month
 from tillhouse.functions.money import MONEY, as_money
 from tillhouse.marts import periods
-from tillhouse.marts.catalog import MARTS
+from tillhouse.marts.catalog import MARTS, REPORT_TABLES
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.stacking import stack
 from tillhouse.plans.rebuild import WAREHOUSE_TABLES
@@ -21,7 +21,7 @@ from tillhouse.warehouse.dimensions import CHILD_DIMENSIONS
 from tillhouse.warehouse.fact import FACT, FACT_DIMENSIONS
 from tillhouse.warehouse.staging import STAGING
 
-REBUILT_TABLES = (*WAREHOUSE_TABLES, *(mart.table for mart in MARTS))
+REBUILT_TABLES = (*WAREHOUSE_TABLES, *REPORT_TABLES)
 LOADED_AND_REBUILT_TABLES = (SOURCE_TYPED, SOURCE_TEXT, *REBUILT_TABLES)
 
 _NO_AMOUNT = f"CAST(NULL AS {MONEY})"

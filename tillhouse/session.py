@@ -1,36 +1,57 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs.
+
+The settings affect only speed and housekeeping: every job gives the same result in any session.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.autoBroadcastJoinThreshold": "64MB",
-    # Split a skewed join even when an aggregation on the same key follows it.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+STARTUP_SETTINGS = {
     # Let Spark remove a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One rebuild alone generates more classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# HotSpot leaves a method of more than 8,000 bytes interpreted, and Spark's fused code for all 50
+# sale columns is larger than that. With this limit Spark generates smaller methods there.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+QUERY_SETTINGS = {
+    **WIDE_ROW_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.autoBroadcastJoinThreshold": "64MB",
+    # Split a skewed join even when an aggregation on the same key follows it.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Don't sort the sales for a join if every partition of the dimension fits in a hash table.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
-    conf = SparkConf().setAppName("tillhouse")
+    """Start a session. ``settings`` override all of the above, ``spark-submit`` the query ones."""
+    builder = SparkSession.Builder().appName("tillhouse")
     if master:
-        conf.setMaster(master)
-    conf.setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        builder = builder.master(master)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in unless_set(spark, QUERY_SETTINGS).items():
+        spark.conf.set(name, value)
+    return spark
+
+
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the ``defaults`` for which the session has no value of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
 @contextmanager
@@ -47,3 +68,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def tuned_for_wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which to write all 50 sale columns, whoever built the session."""
+    return session_settings(spark, unless_set(spark, WIDE_ROW_SETTINGS))

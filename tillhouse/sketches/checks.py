@@ -19,7 +19,7 @@ def check_quantiles(sales: DataFrame) -> DataFrame:
     The sketches hold whole cents, so each estimate is exactly a check that occurred.
     """
     rows = sales.selectExpr(
-        "store_name", "year(sale_date) AS cal_year", "CAST(sale_total_price * 100 AS bigint) AS cents"
+        "store_name", "year(sale_date) AS cal_year", "bigint(sale_total_price * 100) AS cents"
     )
     groups = (
         with_member_attributes(rows, sales, "store_name", "store_country")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import map_together
 from tillhouse.operators.stacking import stack
+from tillhouse.session import tuned_for_wide_rows
 from tillhouse.sources import csv_text, csv_typed
 from tillhouse.sources.columns import MANDATORY_COLUMNS, SALE_COLUMNS, TEXT_COLUMNS
 from tillhouse.sources.csv_records import read_records
@@ -51,8 +52,9 @@ class CsvLoad:
         """
         records = read_records(store.spark, folder)
         files = store.replace(self.file_list, self.inspect_files(records))
-        log_refusals(files)
-        return store.replace(self.table, self.accepted_rows(records, files))
+        log_outcome(self.table, files)
+        with tuned_for_wide_rows(store.spark):
+            return store.replace(self.table, self.accepted_rows(records, files))
 
 
 TYPED_LOAD = CsvLoad(
@@ -65,7 +67,8 @@ LOADS = (TYPED_LOAD, TEXT_LOAD)
 def load_sources(store: Store, typed_folder: str, text_folder: str) -> Sources:
     """Run both loads side by side and return the loaded tables."""
     folders = {"typed": typed_folder, "text": text_folder}
-    map_together(store.spark, lambda load: load.run(store, folders[load.source]), LOADS)
+    with tuned_for_wide_rows(store.spark):
+        map_together(store.spark, lambda load: load.run(store, folders[load.source]), LOADS)
     return stored_sources(store)
 
 
@@ -74,11 +77,16 @@ def stored_sources(store: Store) -> Sources:
     return Sources(typed=store.read(SOURCE_TYPED), text=store.read(SOURCE_TEXT))
 
 
-def log_refusals(files: DataFrame) -> None:
-    """Warn about the first few refused files of a file list."""
-    refused = files.where("refusal IS NOT NULL").select("file_name", "refusal")
-    for file_name, refusal in refused.orderBy("file_name").take(LOGGED_REFUSALS):
-        log.warning("refused %s (%s)", file_name, refusal)
+def log_outcome(table: Table, files: DataFrame) -> None:
+    """Log how many rows a file list gives ``table``, and warn about its first refused files."""
+    [(rows, accepted, refused)] = files.selectExpr(
+        "sum(IF(refusal IS NULL, record_count, 0))", "count_if(refusal IS NULL)", "count(refusal)"
+    ).collect()
+    log.info("%s: %d rows from %d files, %d refused", table.name, rows or 0, accepted, refused)
+    if refused:
+        refusals = files.where("refusal IS NOT NULL").select("file_name", "refusal")
+        for file_name, refusal in refusals.orderBy("file_name").take(LOGGED_REFUSALS):
+            log.warning("%s: refused %s (%s)", table.name, file_name, refusal)
 
 
 def file_verdicts(sent: Mapping[str, DataFrame]) -> DataFrame:
@@ -88,20 +96,22 @@ def file_verdicts(sent: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def load_counts(
-    store: Store, sent: Mapping[str, DataFrame], records_per_file: int = RECORDS_PER_FILE
+    store: Store,
+    manifests: Mapping[str, DataFrame] | None = None,
+    records_per_file: int = RECORDS_PER_FILE,
 ) -> DataFrame:
     """Compare, per file and in total per source, the records sent, loaded and expected.
 
-    ``sent`` maps 'typed' and 'text' to the records that were delivered. Loaded rows are counted in
-    the stored source tables. A mismatch shows as ``ok = false``; it doesn't fail the job. A
-    source's total has a null ``file_name``.
+    ``manifests`` may give, for 'typed' and 'text', the sender's ``record_count`` per ``file_name``;
+    otherwise the records that the loads found count as sent. Loaded rows are counted in the stored
+    source tables. A mismatch shows as ``ok = false``; it doesn't fail the job. A source's total
+    has a null ``file_name``.
     """
     tallies = {}
     for load in LOADS:
-        records = sent[load.source].selectExpr(
-            "file_name", "IF(record_no > 0, 1, 0) AS record_count", "0 AS loaded_count"
-        )
-        tallies[load.source] = records.union(store.read(load.table).selectExpr("file_name", "0", "1"))
+        manifest = manifests[load.source] if manifests else store.read(load.file_list)
+        sent = manifest.selectExpr("file_name", "record_count", "0 AS loaded_count")
+        tallies[load.source] = sent.union(store.read(load.table).selectExpr("file_name", "0", "1"))
     counts = [F.sum(name).alias(name) for name in ("record_count", "loaded_count")]
     files = stack("source", tallies).groupBy("source", "file_name").agg(*counts)
     return (

@@ -22,11 +22,27 @@ RECORD_COLUMNS = {"file_name": "string", "record_no": "bigint", "record_text": "
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",\n]*+)'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+FIELD_PATTERN = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",\n]*+)'
+_RECORD = rf"{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+"
 # Where quoting is broken the record ends with its line, so the following records are still found.
 _NEXT_RECORD = rf"\G(?!\z)({_RECORD}\r?|[^\n]*+)(?:\n|\z)"
 
+_QUOTED_FIELDS = rf"""CASE
+    WHEN NOT contains(record_text, '"') AND NOT contains(record_text, '\n')
+        THEN split(record_text, ',')
+    WHEN record_text RLIKE r'\A{_RECORD}\z'
+        THEN regexp_extract_all(concat(record_text, ','), r'\G({FIELD_PATTERN}),')
+END"""
+_UNQUOTED = """CASE
+    WHEN startswith(field, '"') THEN replace(substring(field, 2, length(field) - 2), '""', '"')
+    WHEN field != '' THEN field
+END"""
+
+# SQL for the number and the values of the fields in ``record_text``. Both are null if its quoting
+# is broken. An unquoted empty field is null, a quoted one the empty string.
+FIELD_COUNT = f"array_size({_QUOTED_FIELDS})"
+FIELDS = f"transform({_QUOTED_FIELDS}, field -> {_UNQUOTED})"
+
 _BYTE_ORDER_MARK = "CAST(X'EFBBBF' AS string)"
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
@@ -57,22 +73,8 @@ def read_records(
 
 
 def with_fields(records: DataFrame) -> DataFrame:
-    """Replace ``record_text`` by ``fields``, quotes still on; null if the quoting is broken."""
-    return records.selectExpr(
-        "* EXCEPT (record_text)",
-        rf"""CASE
-            WHEN NOT contains(record_text, '"') AND NOT contains(record_text, '\n')
-                THEN split(record_text, ',')
-            WHEN record_text RLIKE r'\A{_RECORD}\z'
-                THEN regexp_extract_all(concat(record_text, ','), r'\G({_FIELD}),')
-        END AS fields""",
-    )
-
-
-def unquote(field: str) -> str:
-    """SQL for the value of one of the ``fields``."""
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+    """Replace ``record_text`` by the array of its ``fields``."""
+    return records.selectExpr("* EXCEPT (record_text)", f"{FIELDS} AS fields")
 
 
 def _records_of_small_files(files: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.columns import TEXT_COLUMNS
-from tillhouse.sources.csv_records import unquote, with_fields
+from tillhouse.sources.csv_records import FIELD_COUNT, FIELDS, with_fields
 
 
 def inspect_files(records: DataFrame) -> DataFrame:
@@ -19,24 +19,20 @@ def inspect_files(records: DataFrame) -> DataFrame:
 
     ``field_positions`` gives each sale column's position in the file, from 0; -1 if it is absent.
     """
-    shapes = (
-        with_fields(records)
-        .groupBy(
-            "file_name",
-            F.expr("array_size(fields) AS field_count"),
-            F.expr("record_no = 0 AS is_header"),
-            F.expr("IF(record_no = 0, fields, NULL) AS header"),
-        )
-        .count()
-    )
+    shapes = records.groupBy(
+        "file_name",
+        F.expr(f"{FIELD_COUNT} AS field_count"),
+        F.expr("IF(record_no = 0, record_text, NULL) AS header"),
+    ).count()
     files = shapes.groupBy("file_name").agg(
-        F.expr("sum(IF(is_header, 0, count)) AS record_count"),
-        F.expr(f"transform(max(header), name -> {unquote('name')}) AS names"),
+        F.expr("sum(IF(header IS NULL, count, 0)) AS record_count"),
+        F.expr("max(header) AS record_text"),
         F.expr("any(field_count IS NULL) AS has_broken_quoting"),
         F.expr("min(field_count) < max(field_count) AS is_ragged"),
     )
+    named = files.withColumn("names", F.expr(f"transform({FIELDS}, name -> coalesce(name, ''))"))
     columns = ", ".join(f"'{name}'" for name in TEXT_COLUMNS)
-    return files.selectExpr(
+    return named.selectExpr(
         "file_name",
         "record_count",
         """CASE
@@ -54,9 +50,8 @@ def accepted_rows(records: DataFrame, files: DataFrame) -> DataFrame:
     """The all-string rows of the ``files`` without a refusal, each with its ``file_name``."""
     layouts = files.where("refusal IS NULL").select("file_name", "field_positions")
     accepted = lookup(records.where("record_no > 0"), layouts, ["file_name"])
-    fields = [
-        f"get(fields, field_positions[{index}]) AS {name}"
+    values = [
+        f"coalesce(get(fields, field_positions[{index}]), '') AS {name}"
         for index, name in enumerate(TEXT_COLUMNS)
     ]
-    values = [f"coalesce({unquote(name)}, '') AS {name}" for name in TEXT_COLUMNS]
-    return with_fields(accepted).selectExpr("file_name", *fields).selectExpr("file_name", *values)
+    return with_fields(accepted).selectExpr("file_name", *values)

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import parse_or_null
+from tillhouse.functions.parsing import convert, parse_or_null, safe_pattern
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.columns import PARSED_COLUMNS, SALE_COLUMNS
-from tillhouse.sources.csv_records import unquote, with_fields
-from tillhouse.sources.faults import fault_list, null_rules
+from tillhouse.sources.columns import MANDATORY_COLUMNS, PARSED_COLUMNS, SALE_COLUMNS
+from tillhouse.sources.csv_records import FIELD_PATTERN, with_fields
+from tillhouse.sources.faults import fault_list
+
+_FIELDS = {name: f"fields[{position}]" for position, name in enumerate(SALE_COLUMNS)}
 
 
 def record_faults(records: DataFrame) -> DataFrame:
@@ -23,21 +25,29 @@ def record_faults(records: DataFrame) -> DataFrame:
     'null' is a missing mandatory value, 'malformed' a number or date that is unreadable or too
     large.
     """
-    return _texts(records).selectExpr("file_name", "record_no", f"inline({_faults()})")
+    suspects = with_fields(records.where(_is_suspect()))
+    return suspects.selectExpr("file_name", "record_no", f"inline({_faults()})")
 
 
 def inspect_files(records: DataFrame) -> DataFrame:
     """Per file, its ``record_count`` and the ``refusal`` that its first fault causes, if any."""
-    checked = _texts(records).selectExpr("file_name", "record_no", f"{_faults()} AS faults")
-    files = checked.groupBy("file_name").agg(
-        F.expr("count_if(record_no > 0) AS record_count"),
-        F.expr("min(IF(size(faults) > 0, struct(record_no, faults[0] AS at), NULL)) AS first_bad"),
-    )
+    marked = records.selectExpr("*", f"{_is_suspect()} AS is_suspect")
+    split = with_fields(marked.withColumn("record_text", F.expr("IF(is_suspect, record_text, '')")))
     what = "concat_ws(' ', first_bad.at.fault, first_bad.at.column_name)"
-    return files.selectExpr(
-        "file_name",
-        "record_count",
-        f"concat('record ', first_bad.record_no, ': ', {what}) AS refusal",
+    return (
+        split.selectExpr("*", f"IF(is_suspect, get({_faults()}, 0), NULL) AS at")
+        .groupBy("file_name", "at")
+        .agg(F.expr("count_if(record_no > 0) AS records"), F.expr("min(record_no) AS record_no"))
+        .groupBy("file_name")
+        .agg(
+            F.expr("sum(records) AS record_count"),
+            F.expr("min(IF(at IS NULL, NULL, struct(record_no, at))) AS first_bad"),
+        )
+        .selectExpr(
+            "file_name",
+            "record_count",
+            f"concat('record ', first_bad.record_no, ': ', {what}) AS refusal",
+        )
     )
 
 
@@ -45,33 +55,30 @@ def accepted_rows(records: DataFrame, files: DataFrame) -> DataFrame:
     """The typed rows of the ``files`` without a refusal, each with its ``file_name``."""
     refused = files.where("refusal IS NOT NULL").select("file_name")
     accepted = lookup(records.where("record_no > 0"), refused, ["file_name"], "left_anti")
-    values = [f"{_parsed(name)} AS {name}" for name in SALE_COLUMNS]
-    return _texts(accepted).selectExpr("file_name", *values)
-
-
-def _texts(records: DataFrame) -> DataFrame:
-    """The unquoted text of each field under its column's name."""
-    fields = [f"get(fields, {position}) AS {name}" for position, name in enumerate(SALE_COLUMNS)]
-    values = [f"IF({name} = '', NULL, {unquote(name)}) AS {name}" for name in SALE_COLUMNS]
-    return (
-        with_fields(records)
-        .selectExpr("file_name", "record_no", "array_size(fields) AS field_count", *fields)
-        .selectExpr("file_name", "record_no", "field_count", *values)
-    )
-
-
-def _parsed(name: str) -> str:
-    if name not in PARSED_COLUMNS:
-        return name
-    return parse_or_null(name, PARSED_COLUMNS[name], round_integers=False)
+    values = [
+        f"{convert(field, PARSED_COLUMNS[name]) if name in PARSED_COLUMNS else field} AS {name}"
+        for name, field in _FIELDS.items()
+    ]
+    return with_fields(accepted).selectExpr("file_name", *values)
+
+
+def _is_suspect() -> str:
+    """SQL that is true for every faulty record, and clears most others without splitting them."""
+    patterns = []
+    for name, kind in SALE_COLUMNS.items():
+        if name in PARSED_COLUMNS:
+            value = safe_pattern(kind, round_integers=False)
+            patterns.append(f'(?>{value}|"{value}")')
+        else:
+            not_empty = "(?=[^,])" if name in MANDATORY_COLUMNS else ""
+            patterns.append(not_empty + FIELD_PATTERN)
+    return rf"record_no > 0 AND record_text NOT RLIKE r'\A{','.join(patterns)}\z'"
 
 
 def _faults() -> str:
-    rules = null_rules()
-    for name in PARSED_COLUMNS:
-        rules[name]["malformed"] = f"{_parsed(name)} IS NULL"
-    return f"""CASE
-        WHEN record_no = 0 THEN array()
-        WHEN field_count <=> {len(SALE_COLUMNS)} THEN {fault_list(rules)}
-        ELSE array(struct(CAST(NULL AS string) AS column_name, 'layout' AS fault))
-    END"""
+    rules = {name: {"null": f"{_FIELDS[name]} IS NULL"} for name in MANDATORY_COLUMNS}
+    for name, kind in PARSED_COLUMNS.items():
+        value = parse_or_null(_FIELDS[name], kind, round_integers=False)
+        rules[name]["malformed"] = f"{value} IS NULL"
+    layout = "array(struct(CAST(NULL AS string) AS column_name, 'layout' AS fault))"
+    return f"IF(array_size(fields) = {len(SALE_COLUMNS)}, {fault_list(rules)}, {layout})"

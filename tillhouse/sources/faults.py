@@ -4,49 +4,46 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from tillhouse.functions.parsing import is_number, parse_or_null
+from tillhouse.functions.parsing import is_number, parse_or_null, safe_pattern
 from tillhouse.sources.columns import MANDATORY_COLUMNS, PARSED_COLUMNS
 
 # For each column, its possible faults and the SQL condition of each. The first that holds counts.
 Rules = Mapping[str, Mapping[str, str]]
 
+_IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in MANDATORY_COLUMNS)
 
-def null_rules() -> dict[str, dict[str, str]]:
-    """The fault 'null' for every mandatory column."""
-    return {name: {"null": f"{name} IS NULL"} for name in MANDATORY_COLUMNS}
+
+def fault_list(rules: Rules) -> str:
+    """SQL for an array with the (``column_name``, ``fault``) of each faulty column, in order."""
+    verdicts = []
+    for column, conditions in rules.items():
+        cases = " ".join(f"WHEN {holds} THEN '{fault}'" for fault, holds in conditions.items())
+        verdicts.append(f"struct('{column}' AS column_name, CASE {cases} END AS fault)")
+    return f"filter(array({', '.join(verdicts)}), verdict -> verdict.fault IS NOT NULL)"
 
 
-def text_rules() -> Rules:
-    """The faults of an all-string sale.
+def typed_sale_faults() -> str:
+    """SQL for the ``fault_list`` of a typed sale, where a mandatory value can only be 'null'."""
+    return f"IF({_IS_COMPLETE}, array(), {fault_list(_null_rules())})"
+
+
+def text_sale_faults() -> str:
+    """SQL for the ``fault_list`` of an all-string sale.
 
     Besides 'null' there are 'overflow' for a well-formed number that doesn't fit its type, and
     'malformed' for any other unreadable number or date.
     """
-    rules = null_rules()
+    rules = _null_rules()
     for name, kind in PARSED_COLUMNS.items():
         unreadable = f"{parse_or_null(name, kind)} IS NULL"
         if kind == "date":
             rules[name]["malformed"] = unreadable
         else:
             rules[name].update(malformed=f"NOT {is_number(name)}", overflow=unreadable)
-    return rules
-
+    patterns = ";".join(safe_pattern(kind) for kind in PARSED_COLUMNS.values())
+    is_safe = rf"concat_ws(';', {', '.join(PARSED_COLUMNS)}) RLIKE r'\A{patterns}\z'"
+    return f"IF({_IS_COMPLETE} AND {is_safe}, array(), {fault_list(rules)})"
 
-def fault_of(conditions: Mapping[str, str]) -> str:
-    """SQL for the name of one column's fault; null if it has none."""
-    cases = [f"WHEN {condition} THEN '{fault}'" for fault, condition in conditions.items()]
-    return f"CASE {' '.join(cases)} END"
 
-
-def verdicts(rules: Rules) -> str:
-    """SQL for an array of (``column_name``, ``fault``) in column order; a sound column's is null."""
-    columns = [
-        f"struct('{column}' AS column_name, {fault_of(conditions)} AS fault)"
-        for column, conditions in rules.items()
-    ]
-    return f"array({', '.join(columns)})"
-
-
-def fault_list(rules: Rules) -> str:
-    """SQL for the ``verdicts`` of the faulty columns alone."""
-    return f"filter({verdicts(rules)}, verdict -> verdict.fault IS NOT NULL)"
+def _null_rules() -> dict[str, dict[str, str]]:
+    return {name: {"null": f"{name} IS NULL"} for name in MANDATORY_COLUMNS}

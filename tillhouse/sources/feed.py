@@ -11,69 +11,75 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import parse_or_null
-from tillhouse.sources.columns import (
-    MANDATORY_COLUMNS,
-    PARSED_COLUMNS,
-    SALE_COLUMNS,
-    STAGING_COLUMNS,
-    TEXT_COLUMNS,
-)
-from tillhouse.sources.faults import fault_list, text_rules
+from tillhouse.functions.parsing import convert
+from tillhouse.sources.columns import SALE_COLUMNS, STAGING_COLUMNS, TEXT_COLUMNS
+from tillhouse.sources.faults import text_sale_faults
 from tillhouse.sources.sales import conversions
 from tillhouse.store import ddl
 
 ENVELOPE_COLUMNS = {"message_id": "bigint", "sent_at": "timestamp"}
 FEED_COLUMNS = {**ENVELOPE_COLUMNS, **TEXT_COLUMNS}
 STAGED_MESSAGE_COLUMNS = {**ENVELOPE_COLUMNS, **STAGING_COLUMNS}
-QUARANTINE_COLUMNS = {
-    **FEED_COLUMNS,
-    "fault_count": "int",
-    "first_column": "string",
-    "first_fault": "string",
-}
+FAULT_COLUMNS = {"fault_count": "int", "first_column": "string", "first_fault": "string"}
+QUARANTINE_COLUMNS = {**FEED_COLUMNS, **FAULT_COLUMNS}
 # Of two messages, the one that is greater in these columns is the newer.
 MESSAGE_ORDER = ("sent_at", "message_id")
 
 
+def read_delivery(spark: SparkSession, path: str) -> DataFrame:
+    """The raw messages in a Parquet file or folder."""
+    return spark.read.schema(ddl(FEED_COLUMNS)).parquet(path)
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries in ``shop_feed.parquet`` of a folder."""
-    return spark.read.schema(ddl(FEED_COLUMNS)).parquet(f"{data_dir}/shop_feed.parquet")
+    """The raw messages in ``shop_feed.parquet`` of a folder."""
+    return read_delivery(spark, f"{data_dir}/shop_feed.parquet")
 
 
 def is_valid() -> Column:
     """Whether a raw message can be loaded; never null."""
-    values = [
-        parse_or_null(name, PARSED_COLUMNS[name]) if name in PARSED_COLUMNS else name
-        for name in MANDATORY_COLUMNS
-    ]
-    return F.expr(" AND ".join(f"{value} IS NOT NULL" for value in values))
+    return F.expr(f"size({text_sale_faults()}) = 0")
 
 
-def converted(messages: DataFrame, columns: Mapping[str, str] = SALE_COLUMNS) -> DataFrame:
-    """Valid raw messages as typed sales, each with its ``message_id`` and ``sent_at``."""
-    return messages.selectExpr(*ENVELOPE_COLUMNS, *conversions(columns))
+def with_faults(messages: DataFrame) -> DataFrame:
+    """Add ``fault_count`` and the first faulty column with its fault, null if there is none."""
+    return messages.selectExpr("*", f"{text_sale_faults()} AS faults").selectExpr(
+        "* EXCEPT (faults)",
+        "size(faults) AS fault_count",
+        "get(faults, 0).column_name AS first_column",
+        "get(faults, 0).fault AS first_fault",
+    )
+
+
+def once_each(messages: DataFrame) -> DataFrame:
+    """One row per ``message_id`` of a batch or a stream.
+
+    On a stream there is deliberately no watermark: a repeat may come weeks late and must still be
+    recognised. The state holds only the ids. In a batch, comparing the whole rows lets Spark hash
+    them, where picking one row per id would make it sort them.
+    """
+    return messages.dropDuplicates(["message_id"]) if messages.isStreaming else messages.distinct()
 
 
 def valid_deliveries(feed: DataFrame) -> DataFrame:
-    """The valid rows of a batch or streaming feed as typed sales, repeats kept."""
-    return converted(feed.where(is_valid()))
+    """The valid rows as typed sales with their ``message_id`` and ``sent_at``, repeats kept."""
+    return _converted(feed.where(is_valid()), SALE_COLUMNS)
 
 
 def valid_sales(feed: DataFrame, *columns: str) -> DataFrame:
-    """Each valid message once, with its id and the named columns.
+    """Each valid message once, with its id and the named columns of its typed sale."""
+    return once_each(valid_deliveries(feed).select("message_id", *columns))
 
-    On a stream there is deliberately no watermark: a repeat may come weeks late and must still be
-    recognised. The state holds only the ids.
-    """
-    return valid_deliveries(feed).select("message_id", *columns).dropDuplicates(["message_id"])
 
+def staged_messages(feed: DataFrame) -> DataFrame:
+    """Each valid message once, whole, in the types of the staging table."""
+    return _converted(once_each(feed.where(is_valid())), STAGING_COLUMNS)
 
-def with_faults(messages: DataFrame) -> DataFrame:
-    """Add ``fault_count`` and the first faulty column with its fault, null if there is none."""
-    return messages.selectExpr("*", f"{fault_list(text_rules())} AS faults").selectExpr(
-        "* EXCEPT (faults)",
-        "size(faults) AS fault_count",
-        "get(faults, 0).column_name AS first_column",
-        "get(faults, 0).fault AS first_fault",
-    )
+
+def quarantined_messages(feed: DataFrame) -> DataFrame:
+    """Each invalid message once, raw, with its faults."""
+    return with_faults(once_each(feed.where(~is_valid())))
+
+
+def _converted(valid: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    return valid.selectExpr(*ENVELOPE_COLUMNS, *conversions(columns, parse=convert))

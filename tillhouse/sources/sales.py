@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +46,9 @@ class Sources:
         return self.sales(STAGING_COLUMNS)
 
 
-def conversions(columns: Mapping[str, str]) -> list[str]:
+def conversions(
+    columns: Mapping[str, str], parse: Callable[[str, str], str] = parse_or_fail
+) -> list[str]:
     """SQL that brings all-string sale columns to the given types.
 
     Numbers and dates are parsed, and blank optional columns become null. Other strings stay as
@@ -55,7 +57,7 @@ def conversions(columns: Mapping[str, str]) -> list[str]:
     values = []
     for name, kind in columns.items():
         if name in PARSED_COLUMNS:
-            values.append(f"{parse_or_fail(name, kind)} AS {name}")
+            values.append(f"{parse(name, kind)} AS {name}")
         elif name in OPTIONAL_COLUMNS:
             values.append(f"{blank_to_null(name)} AS {name}")
         else:
@@ -73,7 +75,7 @@ def natural_keys(sales: DataFrame, dimensions: Iterable[str] = NATURAL_KEYS) ->
 
 
 def read_sources(spark: SparkSession, data_dir: str) -> Sources:
-    """``shop_typed.parquet`` and ``shop_text.parquet`` of a folder, under their declared schemas."""
+    """A folder's ``shop_typed.parquet`` and ``shop_text.parquet``, under their declared schemas."""
     return Sources(
         typed=spark.read.schema(ddl(SALE_COLUMNS)).parquet(f"{data_dir}/shop_typed.parquet"),
         text=spark.read.schema(ddl(TEXT_COLUMNS)).parquet(f"{data_dir}/shop_text.parquet"),

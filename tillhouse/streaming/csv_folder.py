@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.scratch import cached
 from tillhouse.sources import csv_text
-from tillhouse.sources.csv_loads import FILE_LIST_COLUMNS, SOURCE_TEXT, log_refusals
+from tillhouse.sources.csv_loads import FILE_LIST_COLUMNS, SOURCE_TEXT, log_outcome
 from tillhouse.sources.csv_records import read_records
 from tillhouse.store import Store
 from tillhouse.streaming.runner import DEFAULT_OPTIONS, StreamOptions, start
@@ -39,7 +39,7 @@ def start_text_load(
         records = read_records(store.spark, paths)
         with cached(csv_text.inspect_files(records)) as files:
             TEXT_FILES.write(store, files, batch_id)
-            log_refusals(files)
+            log_outcome(TEXT_ROWS.table, files)
             TEXT_ROWS.write(store, csv_text.accepted_rows(records, files), batch_id)
 
     return start(store, TEXT_ROWS.table, arrivals, write_batch, options)

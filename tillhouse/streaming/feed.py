@@ -18,7 +18,6 @@ from tillhouse.operators.ranking import top_ranked
 from tillhouse.operators.stacking import stack
 from tillhouse.scratch import cached
 from tillhouse.sources import feed
-from tillhouse.sources.columns import STAGING_COLUMNS
 from tillhouse.store import Store, ddl
 from tillhouse.streaming.runner import DEFAULT_OPTIONS, StreamOptions, start
 from tillhouse.streaming.sinks import AppendSink, UpsertSink, live_table
@@ -26,7 +25,7 @@ from tillhouse.warehouse.fact import (
     FACT,
     FACT_DIMENSIONS,
     FACT_INPUTS,
-    stored_dimension_ids,
+    stored_id_lookups,
     with_dimension_ids,
 )
 
@@ -34,11 +33,13 @@ _SALE_COLUMNS = {
     "message_id": "bigint",
     **{name: kind for name, kind in FACT.columns.items() if name != "sale_id"},
 }
+_KEY_COLUMNS = {dimension.key[0]: "string" for dimension in FACT_DIMENSIONS}
 
 STAGING = AppendSink(live_table("stg_feed", feed.STAGED_MESSAGE_COLUMNS))
 QUARANTINE = AppendSink(live_table("quarantine", feed.QUARANTINE_COLUMNS))
 MATCHED_SALES = AppendSink(live_table("fact_sales", _SALE_COLUMNS))
-PARKED_SALES = AppendSink(live_table("parked_sales", _SALE_COLUMNS))
+# A parked sale keeps its natural keys, so that it can be matched once its members are known.
+PARKED_SALES = AppendSink(live_table("parked_sales", {**_SALE_COLUMNS, **_KEY_COLUMNS}))
 PRODUCTS = UpsertSink(
     live_table(
         "products",
@@ -94,16 +95,21 @@ BEST_SELLERS = live_table(
 def start_staging(
     store: Store, folder: str, options: StreamOptions = DEFAULT_OPTIONS
 ) -> StreamingQuery:
-    """Append each message once: converted to ``STAGING`` if valid, else raw to ``QUARANTINE``."""
-    messages = _deliveries(store, folder, options).dropDuplicates(["message_id"])
+    """Append each valid message once, converted, to ``STAGING``.
+
+    Run ``start_quarantine`` beside it for the invalid ones. As two streams, each writes its rows
+    as they pass, where a single one would have to cache every batch for its second table.
+    """
+    messages = feed.staged_messages(_deliveries(store, folder, options))
+    return start(store, STAGING.table, messages, partial(STAGING.write, store), options)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            STAGING.write(store, feed.converted(batch.where("is_valid"), STAGING_COLUMNS), batch_id)
-            QUARANTINE.write(store, feed.with_faults(batch.where("NOT is_valid")), batch_id)
 
-    checked = messages.withColumn("is_valid", feed.is_valid())
-    return start(store, STAGING.table, checked, write_batch, options)
+def start_quarantine(
+    store: Store, folder: str, options: StreamOptions = DEFAULT_OPTIONS
+) -> StreamingQuery:
+    """Append each invalid message once, raw and with its first fault, to ``QUARANTINE``."""
+    messages = feed.quarantined_messages(_deliveries(store, folder, options))
+    return start(store, QUARANTINE.table, messages, partial(QUARANTINE.write, store), options)
 
 
 def start_fact_lookup(
@@ -111,14 +117,15 @@ def start_fact_lookup(
 ) -> StreamingQuery:
     """Give each sale its ids from the stored dimensions, which this stream never changes.
 
-    Sales go to ``MATCHED_SALES``, or to ``PARKED_SALES`` if they name an unknown member.
+    Sales go to ``MATCHED_SALES``, or to ``PARKED_SALES`` if they name an unknown member. The
+    dimensions are those stored when the stream starts, so stop it while they are rebuilt.
     """
     sales = feed.valid_sales(_deliveries(store, folder, options), *FACT_INPUTS)
     is_matched = " AND ".join(f"{dimension.id_column} IS NOT NULL" for dimension in FACT_DIMENSIONS)
+    lookups = stored_id_lookups(store)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        ids = stored_dimension_ids(store)
-        with cached(batch), cached(with_dimension_ids(batch, ids)) as rows:
+        with cached(batch), cached(with_dimension_ids(batch, lookups)) as rows:
             MATCHED_SALES.write(store, rows.where(is_matched), batch_id)
             PARKED_SALES.write(store, rows.where(f"NOT ({is_matched})"), batch_id)
 
@@ -127,8 +134,8 @@ def start_fact_lookup(
 
 def looked_up_sales(store: Store) -> DataFrame:
     """Everything that ``start_fact_lookup`` has written, with ``parked`` telling the two apart."""
-    matched = MATCHED_SALES.read(store).withColumn("parked", F.lit(False))
-    return matched.union(PARKED_SALES.read(store).withColumn("parked", F.lit(True)))
+    matched = MATCHED_SALES.read(store).selectExpr(*_SALE_COLUMNS, "false AS parked")
+    return matched.union(PARKED_SALES.read(store).selectExpr(*_SALE_COLUMNS, "true"))
 
 
 def start_products(

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.session import session_settings
+from tillhouse.session import WIDE_ROW_SETTINGS, session_settings, unless_set
 from tillhouse.store import Store, Table
 
 # State never expires here, so it is kept on disk instead of in the executors' heaps, and each batch
@@ -56,7 +56,7 @@ def start(
     that function must replace what an earlier attempt wrote.
     """
     spark = store.spark
-    settings = {name: spark.conf.get(name, None) or value for name, value in STATE_SETTINGS.items()}
+    settings = unless_set(spark, {**STATE_SETTINGS, **WIDE_ROW_SETTINGS})
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}

@@ -41,32 +41,50 @@ class Dimension:
             names.extend(self.parent.key)
         return [name for name in names if name not in self.key]
 
+    @property
+    def stored_key(self) -> list[str]:
+        """The table's own columns that identify a member; they sort as the natural key does."""
+        own_names = self._own_names()
+        if self.parent:
+            own_names.update(dict.fromkeys(self.parent.key, self.parent.id_column))
+        return [own_names.get(name, name) for name in self.key]
+
     def members(self, sales: DataFrame) -> DataFrame:
         """One row per natural key, with the smallest value of each attribute."""
         return per_member(sales, self.key, self.attributes)
 
-    def rows(self, members: DataFrame, parent_ids: DataFrame | None, after: int = 0) -> DataFrame:
-        """``members`` as table rows, numbered from ``after + 1`` and linked to the parent.
+    def linked(self, members: DataFrame, parent_ids: DataFrame | None) -> DataFrame:
+        """``members`` under the table's column names, with the id of their parent if it has one.
 
         The link is looked up once per member, not once per sale.
         """
-        rows = number_rows(members, self.key, self.id_column, after)
         if self.parent:
-            rows = lookup(rows, parent_ids, self.parent.key)
-        return rows.withColumnsRenamed({sale: own for own, sale in self.sale_columns.items()})
+            members = lookup(members, parent_ids, self.parent.key)
+        return members.withColumnsRenamed(self._own_names())
+
+    def ids(self, rows: DataFrame) -> DataFrame:
+        """The key and the id of each of the table's ``rows``."""
+        return rows.select(*self.stored_key, self.id_column)
+
+    def stored_ids(self, store: Store) -> DataFrame:
+        """The ``ids`` of the stored table."""
+        return self.ids(store.read(self.table))
 
     def ids_from_sales(self, sales: DataFrame) -> DataFrame:
         """Natural keys with the ids that a rebuild from ``sales`` gives them."""
         return number_rows(sales.select(*self.key).distinct(), self.key, self.id_column)
 
-    def stored_ids(self, store: Store) -> DataFrame:
-        """Natural keys with the ids that they have in the stored table."""
-        return store.read(self.table).select(*self.key, self.id_column)
+    def numbered(self, sales: DataFrame) -> DataFrame:
+        """The ``members`` with their ids."""
+        return number_rows(self.members(sales), self.key, self.id_column)
 
     def write(self, store: Store, sales: DataFrame) -> DataFrame:
         """Replace the stored table. The parent's table must be stored already."""
         parent_ids = self.parent.stored_ids(store) if self.parent else None
-        return store.replace(self.table, self.rows(self.members(sales), parent_ids))
+        return store.replace(self.table, self.linked(self.numbered(sales), parent_ids))
+
+    def _own_names(self) -> dict[str, str]:
+        return {sale_name: own_name for own_name, sale_name in self.sale_columns.items()}
 
 
 def _table(name: str, **columns: str) -> Table:

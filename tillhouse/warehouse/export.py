@@ -1,16 +1,19 @@
-"""The fact joined back to its dimensions: one analysis-ready row per sale."""
+"""One analysis-ready row per sale, described by its members, in folders by year and month."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import map_together
 from tillhouse.functions.money import MONEY
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import Lookup
 from tillhouse.scratch import materialize
 from tillhouse.store import Store, Table
-from tillhouse.warehouse.dimensions import PRODUCTS, SUPPLIERS, Dimension
-from tillhouse.warehouse.fact import FACT, FACT_DIMENSIONS
+from tillhouse.warehouse.dimensions import CUSTOMERS, PRODUCTS, STORES, SUPPLIERS, Dimension
+from tillhouse.warehouse.fact import FACT, FACT_DIMENSIONS, FACT_INPUTS, MEASURE_NAMES
 
 WIDE_SALES = Table(
     "exports",
@@ -35,25 +38,45 @@ WIDE_SALES = Table(
 )
 
 
-def export_wide_sales(store: Store) -> DataFrame:
-    """Replace the export with the stored warehouse's sales, in folders by year and month."""
-    fact = store.read(FACT).drop("sale_id")
-    rows = fact
-    for dimension in FACT_DIMENSIONS:
-        described = _described_members(store, dimension)
-        rows = lookup(rows, described, [dimension.id_column], keys_from=fact)
-        rows = rows.drop(dimension.id_column)
+def export_from_warehouse(store: Store) -> DataFrame:
+    """Replace the export with the stored fact, joined back to the stored dimensions."""
+
+    def described(dimension: Dimension) -> Lookup:
+        members = store.read(dimension.table)
+        ids = [dimension.id_column, *(["supplier_id"] if dimension is PRODUCTS else [])]
+        return Lookup(members.select(*ids, *_exported(members)), [dimension.id_column])
+
+    return _export(store, store.read(FACT).drop("sale_id"), FACT_DIMENSIONS, described)
+
+
+def export_from_sales(store: Store, sales: DataFrame) -> DataFrame:
+    """The same rows straight from flat sales. The export shows no ids, so none are given out."""
+
+    def described(dimension: Dimension) -> Lookup:
+        members = dimension.members(sales)
+        return Lookup(materialize(members.select(_exported(members))), dimension.key)
+
+    rows = sales.select(*FACT_INPUTS).withColumnsRenamed(MEASURE_NAMES)
+    return _export(store, rows, (CUSTOMERS, STORES, PRODUCTS), described)
+
+
+def _exported(members: DataFrame) -> list[str]:
+    return [name for name in members.columns if name in WIDE_SALES.columns]
+
+
+def _export(
+    store: Store,
+    sales: DataFrame,
+    dimensions: Sequence[Dimension],
+    described: Callable[[Dimension], Lookup],
+) -> DataFrame:
+    suppliers, *lookups = map_together(store.spark, described, (SUPPLIERS, *dimensions))
+    rows = sales
+    for dimension, members in zip(dimensions, lookups):
+        if dimension is PRODUCTS:
+            # Suppliers are joined once per product, not once per sale.
+            members = Lookup(materialize(suppliers.join(members.table)), members.on)
+        rows = members.join(rows, keys_from=sales)
     # Rebalancing gathers each month into few files, and splits a month that is too large for one.
     by_month = rows.withColumn("month", F.trunc("sale_date", "month")).hint("rebalance", "month")
     return store.replace(WIDE_SALES, by_month)
-
-
-def _described_members(store: Store, dimension: Dimension) -> DataFrame:
-    """A dimension's id and exported columns; products bring their supplier's along."""
-    members = store.read(dimension.table)
-    exported = [name for name in members.columns if name in WIDE_SALES.columns]
-    if dimension is not PRODUCTS:
-        return members.select(dimension.id_column, *exported)
-    products = members.select("product_id", "supplier_id", *exported)
-    suppliers = _described_members(store, SUPPLIERS)
-    return materialize(lookup(products, suppliers, ["supplier_id"]).drop("supplier_id"))

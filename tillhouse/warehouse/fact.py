@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.concurrency import map_together
 from tillhouse.functions.money import MONEY
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.ordering import number_rows
 from tillhouse.store import Store, Table
 from tillhouse.warehouse.dimensions import CUSTOMERS, PRODUCTS, SELLERS, STORES, Dimension
@@ -35,6 +36,7 @@ FACT_INPUTS = (
     "sale_quantity",
     "sale_total_price",
 )
+MEASURE_NAMES = {"sale_quantity": "quantity", "sale_total_price": "total_price"}
 # All columns of the fact take part, so rows that tie are identical and the ids are reproducible.
 SALE_ORDER = (
     "sale_date",
@@ -46,26 +48,32 @@ SALE_ORDER = (
     "quantity",
 )
 
-DimensionIds = Mapping[Dimension, DataFrame]
 
+def id_lookups(spark: SparkSession, ids_of: Callable[[Dimension], DataFrame]) -> list[Lookup]:
+    """From natural key to id, for each of the four dimensions that the fact refers to."""
+    return map_together(
+        spark, lambda dimension: Lookup(ids_of(dimension), dimension.key), FACT_DIMENSIONS
+    )
 
-def stored_dimension_ids(store: Store) -> DimensionIds:
-    """The natural keys and ids of the four stored dimensions that the fact refers to."""
-    return {dimension: dimension.stored_ids(store) for dimension in FACT_DIMENSIONS}
 
+def stored_id_lookups(store: Store) -> list[Lookup]:
+    """The ``id_lookups`` of the stored dimensions."""
+    return id_lookups(store.spark, lambda dimension: dimension.stored_ids(store))
 
-def with_dimension_ids(sales: DataFrame, ids: DimensionIds) -> DataFrame:
-    """Swap the natural keys of ``sales`` for ids, which are null for an unknown member.
 
-    Each key is dropped once it is resolved, so rows get narrower with every shuffle.
+def with_dimension_ids(sales: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """``sales`` with the fact's columns but ``sale_id``; an unknown member's id is null.
+
+    Unless the caller keeps them, Spark drops each natural key once it is resolved, so rows get
+    narrower with every shuffle.
     """
     rows = sales
-    for dimension, members in ids.items():
-        rows = lookup(rows, members, dimension.key, "left", keys_from=sales).drop(*dimension.key)
-    return rows.withColumnsRenamed({"sale_quantity": "quantity", "sale_total_price": "total_price"})
+    for ids in lookups:
+        rows = ids.join(rows, "left", keys_from=sales)
+    return rows.withColumnsRenamed(MEASURE_NAMES)
 
 
-def write_fact(store: Store, sales: DataFrame, ids: DimensionIds) -> DataFrame:
+def write_fact(store: Store, sales: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Replace the stored fact. Its files are in date order, so date filters skip most of them."""
-    rows = with_dimension_ids(sales.select(*FACT_INPUTS), ids)
+    rows = with_dimension_ids(sales.select(*FACT_INPUTS), lookups).select(*SALE_ORDER)
     return store.replace(FACT, number_rows(rows, SALE_ORDER, "sale_id"))

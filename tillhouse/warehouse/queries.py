@@ -12,10 +12,9 @@ from tillhouse.concurrency import map_together
 from tillhouse.sources.sales import read_sales, read_sources
 from tillhouse.store import open_store
 from tillhouse.warehouse import dimensions
-from tillhouse.warehouse.export import export_wide_sales
-from tillhouse.warehouse.fact import FACT_DIMENSIONS, write_fact
+from tillhouse.warehouse.export import export_from_sales
+from tillhouse.warehouse.fact import id_lookups, write_fact
 from tillhouse.warehouse.staging import write_staging
-from tillhouse.warehouse.star import write_star
 
 
 def stg_raw_union(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -56,21 +55,21 @@ def dim_pets(spark: SparkSession, data_dir: str, target: str | None = None) -> D
 def fact_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every sale with its four dimension ids and a gap-free sale id in date order."""
     sales = read_sales(spark, data_dir)
-    ids = map_together(spark, lambda dimension: dimension.ids_from_sales(sales), FACT_DIMENSIONS)
-    return write_fact(open_store(spark, target), sales, dict(zip(FACT_DIMENSIONS, ids)))
+    lookups = id_lookups(spark, lambda dimension: dimension.ids_from_sales(sales))
+    return write_fact(open_store(spark, target), sales, lookups)
 
 
 def sales_wide_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store dimensions and fact, then export them joined, in folders by month."""
-    store = open_store(spark, target)
-    write_star(store, read_sales(spark, data_dir), FACT_DIMENSIONS)
-    return export_wide_sales(store)
+    """Every sale with the attributes of its dimension members, in folders by month."""
+    return export_from_sales(open_store(spark, target), read_sales(spark, data_dir))
 
 
 def _single_dimension(
     dimension: dimensions.Dimension, spark: SparkSession, data_dir: str, target: str | None
 ) -> DataFrame:
     sales = read_sales(spark, data_dir)
-    parent_ids = dimension.parent.ids_from_sales(sales) if dimension.parent else None
-    rows = dimension.rows(dimension.members(sales), parent_ids)
-    return open_store(spark, target).replace(dimension.table, rows)
+    if not dimension.parent:
+        return dimension.write(open_store(spark, target), sales)
+    steps = (dimension.numbered, dimension.parent.ids_from_sales)
+    members, parent_ids = map_together(spark, lambda step: step(sales), steps)
+    return open_store(spark, target).replace(dimension.table, dimension.linked(members, parent_ids))

@@ -6,6 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from tillhouse.session import tuned_for_wide_rows
 from tillhouse.sources.columns import MANDATORY_COLUMNS, SALE_COLUMNS, STAGING_COLUMNS
 from tillhouse.sources.sales import Sources
 from tillhouse.store import Store, Table
@@ -15,7 +16,8 @@ STAGING = Table("dwh", "stg_raw_union", STAGING_COLUMNS, required=MANDATORY_COLU
 
 def write_staging(store: Store, sources: Sources) -> DataFrame:
     """Replace the staging table. A malformed value or a missing mandatory one fails the job."""
-    return store.replace(STAGING, sources.staged())
+    with tuned_for_wide_rows(store.spark):
+        return store.replace(STAGING, sources.staged())
 
 
 def staged_sales(store: Store) -> DataFrame:

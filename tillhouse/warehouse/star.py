@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillhouse.concurrency import map_together
 from tillhouse.store import Store
 from tillhouse.warehouse.dimensions import DIMENSIONS, Dimension
-from tillhouse.warehouse.fact import stored_dimension_ids, write_fact
+from tillhouse.warehouse.fact import stored_id_lookups, write_fact
 
 
 def write_dimensions(
@@ -22,9 +22,7 @@ def write_dimensions(
         map_together(store.spark, lambda dimension: dimension.write(store, sales), level)
 
 
-def write_star(
-    store: Store, sales: DataFrame, dimensions: Collection[Dimension] = DIMENSIONS
-) -> None:
-    """Replace the dimensions and then the fact."""
-    write_dimensions(store, sales, dimensions)
-    write_fact(store, sales, stored_dimension_ids(store))
+def write_star(store: Store, sales: DataFrame) -> None:
+    """Replace all dimensions and then the fact."""
+    write_dimensions(store, sales)
+    write_fact(store, sales, stored_id_lookups(store))
