@@ -41,6 +41,14 @@ class UnfinishedWarehouse(RuntimeError):
     """The stored warehouse tables aren't the complete output of a single run."""
 
 
+def warehouse_run(store: Store) -> str:
+    """The id of the run that built the stored warehouse; an error unless one run finished it."""
+    runs = {table.name: store.finished_by(table) for table in WAREHOUSE_TABLES}
+    if None in runs.values() or len(set(runs.values())) > 1:
+        raise UnfinishedWarehouse(f"finish the warehouse first; its tables are from runs {runs}")
+    return runs[FACT.name]
+
+
 def build_warehouse(store: Store, sources: Sources, run_id: str | None = None) -> None:
     """Write staging, the six dimensions and the fact. The sources are read only once."""
     _run(store, _warehouse_stages(store, lambda: sources), run_id)
@@ -48,9 +56,7 @@ def build_warehouse(store: Store, sources: Sources, run_id: str | None = None) -
 
 def build_reports(store: Store, run_id: str | None = None) -> None:
     """Write the six report tables from the stored warehouse alone."""
-    runs = {table.name: store.finished_by(table) for table in WAREHOUSE_TABLES}
-    if None in runs.values() or len(set(runs.values())) > 1:
-        raise UnfinishedWarehouse(f"finish the warehouse first; its tables are from runs {runs}")
+    warehouse_run(store)
     _run(store, [_report_stage(store)], run_id)
 
 

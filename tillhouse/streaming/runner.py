@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+POLL_SECONDS = 5
 
 
 @dataclass(frozen=True)
@@ -68,3 +69,14 @@ def start(
     )
     with session_settings(spark, settings):
         return writer.start()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
+    finally:
+        for query in queries:
+            query.stop()
