@@ -9,6 +9,8 @@ from datetime import datetime, timezone
 import duckdb
 from pyspark.sql import DataFrame
 
+from tillhouse.plain_sql import statement
+
 TABLES = ("shop_typed", "shop_text", "csv_typed", "csv_text", "shop_feed")
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
 
@@ -21,6 +23,12 @@ def connect(data_dir: str):
     return connection
 
 
+def sql_rows(data_dir: str, name: str, columns: str = "*") -> list[tuple]:
+    """Columns of one of the library's plain SQL statements."""
+    connection = connect(data_dir)
+    return connection.sql(f"SELECT {columns} FROM ({statement(name)})").fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Names, types and rows must be the same; the order of the rows doesn't matter."""
     connection = connect(data_dir)

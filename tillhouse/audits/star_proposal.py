@@ -16,7 +16,8 @@ MIN_STRENGTH = 0.6
 FINER_KEY_MARGIN = 0.03
 # Endings of the column names that can identify a member.
 IDENTIFYING_SUFFIXES = ("_name", "_email", "_code", "_key", "_id")
-# Of near-equally distinct candidates, the one whose ending is listed first is preferred.
+# Of near-equally distinct candidates, the one with the fewest words in its name is preferred
+# (an email to a last name), and then the one whose ending is listed first.
 DISTINCTNESS_MARGIN = 0.9
 
 _NO_KEY = "_no_key"
@@ -84,7 +85,7 @@ def candidate_keys(rows: DataFrame) -> list[str]:
     [distinct] = rows.selectExpr(*map(estimate.format, candidates)).collect()
 
     entities: dict[str, list[str]] = {}
-    for name in candidates:
+    for name in sorted(candidates, key=lambda name: name.count("_")):
         if distinct[name] > 1:
             entities.setdefault(name.split("_")[0], []).append(name)
     keys = []

@@ -136,10 +136,11 @@ def quality_top_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation between a product's mean rating and the units it sold."""
-    return quality.rating_volume_correlation(rated_products(read_sales(spark, data_dir)))
+    rollup = rated_products(read_sales(spark, data_dir), with_category=False)
+    return quality.rating_volume_correlation(rollup)
 
 
 def quality_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's quadrant by rating and units sold."""
-    rollup = rated_products(read_sales(spark, data_dir))
-    return quality.quadrants(materialize(rollup.drop("product_category", "total_reviews")))
+    rollup = rated_products(read_sales(spark, data_dir), with_category=False)
+    return quality.quadrants(materialize(rollup.drop("total_reviews")))

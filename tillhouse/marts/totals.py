@@ -23,9 +23,10 @@ RATING_TOTALS = {
 }
 
 
-def rated_products(sales: DataFrame) -> DataFrame:
-    """Per product: its category and the sums of ratings, sales, reviews and units."""
-    return per_member(sales, ["product_name"], ["product_category"], RATING_TOTALS)
+def rated_products(sales: DataFrame, with_category: bool = True) -> DataFrame:
+    """Per product: its category if wanted, and the sums of ratings, sales, reviews and units."""
+    attributes = ["product_category"] if with_category else []
+    return per_member(sales, ["product_name"], attributes, RATING_TOTALS)
 
 
 class WarehouseTotals:

@@ -21,13 +21,12 @@ def per_member(
     ``totals`` maps result names to the SQL expressions to sum.
     """
     smallest = [F.expr(f"min({name}) AS {name}") for name in attributes]
-    if not totals:
-        return rows.groupBy(*key).agg(*smallest)
+    summed = [F.expr(f"sum({value}) AS {name}") for name, value in (totals or {}).items()]
+    if not (smallest and summed):
+        return rows.groupBy(*key).agg(*smallest, *summed)
     # The minimum of a string makes Spark sort its input. Summing per distinct combination first
     # is a hash aggregation, and leaves only those combinations to be sorted.
-    variants = rows.groupBy(*key, *attributes).agg(
-        *[F.expr(f"sum({value}) AS {name}") for name, value in totals.items()]
-    )
+    variants = rows.groupBy(*key, *attributes).agg(*summed)
     sums = [F.expr(f"sum({name}) AS {name}") for name in totals]
     return variants.groupBy(*key).agg(*smallest, *sums)
 

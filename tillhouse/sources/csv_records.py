@@ -57,7 +57,8 @@ def read_records(
 ) -> DataFrame:
     """The records of the UTF-8 files in a flat folder, numbered from 0 (the header) per file.
 
-    Records end with LF or CRLF, which is not part of ``record_text``.
+    Records end with LF or CRLF, which is not part of ``record_text``. In a large file, lines that
+    broken quoting has run together become one record with a null text.
     """
     files = spark.read.text(paths, wholetext=True)
     records = _records_of_small_files(files.where(f"_metadata.file_size <= {whole_file_bytes}"))

@@ -72,7 +72,9 @@ def _is_suspect() -> str:
         else:
             not_empty = "(?=[^,])" if name in MANDATORY_COLUMNS else ""
             patterns.append(not_empty + FIELD_PATTERN)
-    return rf"record_no > 0 AND record_text NOT RLIKE r'\A{','.join(patterns)}\z'"
+    is_safe = rf"record_text RLIKE r'\A{','.join(patterns)}\z'"
+    # Even a header is suspect if it has no text: its broken quoting has swallowed other lines.
+    return f"record_text IS NULL OR (record_no > 0 AND NOT {is_safe})"
 
 
 def _faults() -> str:
