@@ -12,7 +12,6 @@ from tillhouse.catalog import QUERIES
 from tillhouse.cli import main
 from tillhouse.sources.database import embedded_database
 from tillhouse.sources.sales import read_sources
-from tillhouse.streaming import feed
 
 
 @pytest.fixture
@@ -45,7 +44,7 @@ def test_from_files_to_a_published_report(run, store, tmp_path, odd_dir):
     assert "|New|" in run("export", store.root)
 
     run("stream", store.root, "staging", inbox)
-    assert feed.STAGING.read(store).count() == 1
+    assert "|New|" in run("sql", store.root, "SELECT product_name FROM live_stg_feed")
 
     assert run("sql", store.root, "SHOW TABLES FROM reports").count("|rpt_") == 6
     totals = "SELECT sum(revenue), (SELECT count(*) FROM dwh.fact_sales) FROM reports.monthly_trend"

@@ -197,10 +197,8 @@ def test_near_texts_equal_comparing_all_pairs(frame):
 def test_dependencies_are_exact_across_batches_and_hot_keys(spark, frame, as_if_large, batch_rows):
     chance = random.Random(5)
     owners = [chance.choice(["hot", "hot", None, str(chance.randrange(300))]) for _ in range(4000)]
-    rows = [
-        (owner, chance.randrange(300), f"city of {owner}", chance.choice([None, "", "a", "a"]))
-        for owner in owners
-    ]
+    notes = [None, "", "a", "a", "|", "%s", "%n", "%", "%%"]
+    rows = [(owner, chance.randrange(300), f"{owner}ton", chance.choice(notes)) for owner in owners]
     table = frame(rows, "owner string, till int, city string, note string")
 
     expected = []

@@ -86,8 +86,8 @@ def test_late_sales_correct_past_months(store, replay):
 
 
 def test_returns_push_a_product_down_the_list(store, replay):
-    replay(feed.start_top_products, feed.BEST_SELLERS)
-    assert rows_of(store.read(feed.BEST_SELLERS)) == [(1, "Cage", 3, 10), (2, "Ball", 1, 2)]
+    replay(feed.start_top_products, feed.BEST_SELLERS.table)
+    assert rows_of(feed.BEST_SELLERS.read(store)) == [(1, "Cage", 3, 10), (2, "Ball", 1, 2)]
 
 
 def test_customer_checks_count_each_message_once(store, replay):
@@ -112,12 +112,12 @@ def test_each_csv_file_is_loaded_once_under_its_own_header(store, tmp_path):
     with pytest.raises(StreamingQueryException):
         await_all([csv_folder.start_text_load(StoppingStore(store, "source_text"), inbox)])
 
-    later = {"again.csv": content, "short.csv": ["till,id", "9,3"], "ragged.csv": ["id", "4,5"]}
+    later = {"again [2].csv": content, "short.csv": ["till,id", "9,3"], "ragged.csv": ["id", "4,5"]}
     write_files(tmp_path / "inbox", later)
     await_all([csv_folder.start_text_load(store, inbox)])
     assert rows_of(csv_folder.TEXT_ROWS.read(store).select("file_name", "id")) == [
-        ("again.csv", "1"),
-        ("again.csv", "2"),
+        ("again [2].csv", "1"),
+        ("again [2].csv", "2"),
         ("short.csv", "3"),
         ("till [1] {a} 5%.csv", "1"),
         ("till [1] {a} 5%.csv", "2"),

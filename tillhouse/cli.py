@@ -130,8 +130,12 @@ def _stream(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    """Run Spark SQL over the stored tables, such as dwh.fact_sales."""
-    publish.register_views(Store(spark, arguments.store), SQL_TABLES)
+    """Run Spark SQL over the stored tables, such as dwh.fact_sales or a stream's live_products."""
+    store = Store(spark, arguments.store)
+    publish.register_views(store, SQL_TABLES)
+    for sink in (*feed.SINKS, csv_folder.TEXT_ROWS, csv_folder.TEXT_FILES):
+        if store.exists(sink.table):
+            sink.read(store).createOrReplaceTempView(f"{sink.table.area}_{sink.table.name}")
     return spark.sql(arguments.statement)
 
 

@@ -10,17 +10,21 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.scratch import materialize
 
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
+# The words of a longer text share the weight of this many, so that a few very long descriptions
+# don't drown out all others (Rennie et al., 2003).
+FULL_WEIGHT_WORDS = 20
 # A word's evidence is weighed against this many imagined products spread over all categories.
 SMOOTHING_PRODUCTS = 20
-# Scores are summed as whole numbers, so the order of addition can't tip a close call.
-SCORE_UNIT = 1e-9
+# Weights and scores are summed as whole millionths, so the order of addition can't tip a close call
+# and taking a product out of a sum leaves no trace of it.
+_ONE = 10**6
 
 
 def predict_categories(sales: DataFrame) -> DataFrame:
     """Each product's ``known_category``, if any sale names one, and its ``predicted_category``.
 
     Every product is predicted as if its own category were unknown, so a disagreement flags a
-    doubtful label. That takes no second fit: the model is a table of counts, and the product's own
+    doubtful label. That takes no second fit: the model is a table of sums, and the product's own
     contribution is subtracted from them.
     """
     variants = materialize(
@@ -28,16 +32,16 @@ def predict_categories(sales: DataFrame) -> DataFrame:
     )
     category = F.min(F.when(is_filled("product_category"), F.col("product_category")))
     products = materialize(variants.groupBy("product_name").agg(category.alias("known_category")))
-    words = materialize(lookup(_words(variants), products, ["product_name"], keys_from=variants))
+    words = materialize(_words(lookup(variants, products, ["product_name"])))
 
-    labelled = "known_category IS NOT NULL"
-    sizes = products.where(labelled).groupBy("known_category").count().toDF("category", "size")
-    word_counts = words.where(labelled).groupBy("word", F.col("known_category").alias("category"))
-    model = materialize(lookup(word_counts.count(), sizes, ["category"]))
+    labelled, label = "known_category IS NOT NULL", F.col("known_category").alias("category")
+    sizes = products.where(labelled).groupBy(label).agg(F.count("*").alias("size"))
+    usage = words.where(labelled).groupBy("word", label).agg(F.sum("weight").alias("usage"))
+    model = materialize(lookup(usage, sizes, ["category"]))
 
     # Without a word in common a category has only its size to offer. The largest then wins, or the
     # second largest if leaving the product out changes their order.
-    largest = [tuple(row) for row in sizes.orderBy(F.desc("size"), "category").take(2)]
+    largest = sizes.orderBy(F.desc("size"), "category").take(2)
     if not largest:
         return products.withColumn("predicted_category", F.col("known_category"))
     by_size = F.array(*[F.struct(F.lit(name), F.lit(size).cast("long")) for name, size in largest])
@@ -47,24 +51,31 @@ def predict_categories(sales: DataFrame) -> DataFrame:
 
 
 def _words(variants: DataFrame) -> DataFrame:
-    """The distinct words of each product. A word of the name differs from the same in a text."""
-    texts = variants.selectExpr(
-        "product_name", "posexplode(array(product_name, product_description)) AS (field, text)"
+    """The weighted words of each product. A word of the name differs from the same in a text."""
+    product = ["product_name", "known_category"]
+    found = f"array_distinct(regexp_extract_all(lower(text), r'{WORD_PATTERN}', 0)) AS found"
+    weight = f"{FULL_WEIGHT_WORDS * _ONE} div greatest(size(found), {FULL_WEIGHT_WORDS}) AS weight"
+    return (
+        variants.selectExpr(*product, "posexplode(array(product_name, product_description))")
+        .toDF(*product, "field", "text")
+        .selectExpr(*product, "field", found)
+        .selectExpr("*", weight)
+        .selectExpr(*product, "field", "weight", "explode(found) AS word")
+        .groupBy(*product, F.expr("concat(field, ':', word) AS word"))
+        .agg(F.max("weight").alias("weight"))
     )
-    found = F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), 0)
-    words = texts.select("product_name", "field", F.explode(F.array_distinct(found)).alias("word"))
-    return words.selectExpr("product_name", "concat(field, ':', word) AS word").distinct()
 
 
 def _best_category(evidence: DataFrame, labelled_products: int) -> DataFrame:
     """Score each product's candidate categories with the product left out, and take the best."""
     own = F.col("category").eqNullSafe(F.col("known_category")).cast("int")
     others = labelled_products - F.col("known_category").isNotNull().cast("int")
-    weighed = evidence.withColumn("prior", F.try_divide(F.col("size") - own, others)).withColumn(
-        "lift", F.log1p(F.try_divide(F.col("count") - own, SMOOTHING_PRODUCTS * F.col("prior")))
-    )
-    scores = weighed.groupBy("product_name", "known_category", "category", "prior").agg(
-        F.expr(f"sum(CAST(coalesce(lift, 0) / {SCORE_UNIT} AS bigint)) * {SCORE_UNIT} AS lift")
+    usage_by_others = (F.col("usage") - own * F.col("weight")) / _ONE
+    lift = F.log1p(F.try_divide(usage_by_others, SMOOTHING_PRODUCTS * F.col("prior")))
+    scores = (
+        evidence.withColumn("prior", F.try_divide(F.col("size") - own, others))
+        .groupBy("product_name", "known_category", "category", "prior")
+        .agg((F.sum(F.zeroifnull(lift * F.col("weight")).cast("long")) / _ONE).alias("lift"))
     )
     best = "min(IF(prior > 0, struct(-ln(prior) - lift, category), NULL)).category"
     return scores.groupBy("product_name", "known_category").agg(

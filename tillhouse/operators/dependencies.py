@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from tillhouse.operators.skew import HotKeys
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _KEY = ["key_no", "key_value"]
+_SEPARATOR = "|"
+# A text without the separator that is different for every value of a cell, null included.
+_ESCAPED = f"coalesce(replace(replace(cell, '%', '%%'), '{_SEPARATOR}', '%s'), '%n')"
 # A tally is either a value count of an open key, or the summed figures of settled keys.
 _TALLY = pa.schema(
     {
@@ -73,14 +77,16 @@ def dependency_scan(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _sorted_by_each_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each row's ``cells`` as text, once under each of its keys, sorted so that keys form runs."""
-    texts = {name: f"CAST({name} AS string)" for name in rows.columns}
-    per_key = "posexplode(array({})) AS (key_no, key_value)"
-    hot = HotKeys(rows.selectExpr(per_key.format(", ".join(texts[key] for key in keys))), _KEY)
-
-    key_cells = ", ".join(f"cells[{rows.columns.index(key)}]" for key in keys)
-    packed = rows.selectExpr(f"array({', '.join(texts.values())}) AS cells")
-    keyed = packed.selectExpr(per_key.format(key_cells), "cells")
+    """Each row's ``cells`` as one text, once under each of its keys, sorted into runs of a key."""
+    texts = ", ".join(f"CAST({name} AS string)" for name in rows.columns)
+    cells = f"concat_ws('{_SEPARATOR}', transform(array({texts}), cell -> {_ESCAPED})) AS cells"
+    copies = [
+        f"struct({key_no} AS key_no, CAST({key} AS string) AS key_value, cells)"
+        for key_no, key in enumerate(keys)
+    ]
+    per_key = f"inline(array({', '.join(copies)}))"
+    hot = HotKeys(rows.selectExpr(*keys, "'' AS cells").selectExpr(per_key), _KEY)
+    keyed = rows.selectExpr(*keys, cells).selectExpr(per_key)
     return hot.split(keyed).repartition(*_KEY, "_salt").sortWithinPartitions(*_KEY)
 
 
@@ -94,7 +100,7 @@ def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_open[[0, -1]] = True
 
         # A slot is one column of one run; sorting slot and value together counts them all at once.
-        cells = batch["cells"].flatten().dictionary_encode("encode")
+        cells = pc.split_pattern(batch["cells"], _SEPARATOR).flatten().dictionary_encode("encode")
         width, distinct = len(cells) // len(batch), len(cells.dictionary)
         slots = np.arange(len(starts) * width).reshape(-1, width).repeat(run_sizes, axis=0).ravel()
         found, counts = np.unique(slots * distinct + cells.indices.to_numpy(), return_counts=True)

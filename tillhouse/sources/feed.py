@@ -55,10 +55,16 @@ def once_each(messages: DataFrame) -> DataFrame:
     """One row per ``message_id`` of a batch or a stream.
 
     On a stream there is deliberately no watermark: a repeat may come weeks late and must still be
-    recognised. The state holds only the ids. In a batch, comparing the whole rows lets Spark hash
-    them, where picking one row per id would make it sort them.
+    recognised. The state holds only ids.
     """
-    return messages.dropDuplicates(["message_id"]) if messages.isStreaming else messages.distinct()
+    if not messages.isStreaming:
+        # Spark hashes whole rows, whereas it would sort them to pick one per id.
+        return messages.distinct()
+    # A stream drops no repeats before its shuffle. Doing so per input partition first keeps a
+    # flood of copies of one message from all going to one task.
+    origins = messages.withColumn("_origin", F.spark_partition_id())
+    thinned = origins.dropDuplicates(["message_id", "_origin"]).drop("_origin")
+    return thinned.dropDuplicates(["message_id"])
 
 
 def valid_deliveries(feed: DataFrame) -> DataFrame:

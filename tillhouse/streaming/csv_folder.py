@@ -33,7 +33,8 @@ def start_text_load(
     arrivals = reader.options(**options.file_source()).load(folder).select("path")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        paths = [_without_wildcards(row.path) for row in batch.collect()]
+        # Spark lists a batch's files once more for each name in it that looks like a pattern.
+        paths = [_without_wildcards(row.path) for row in batch.distinct().collect()]
         if not paths:
             return
         records = read_records(store.spark, paths)

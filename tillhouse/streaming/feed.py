@@ -1,4 +1,8 @@
-"""Streams over a folder into which the till feed is delivered as Parquet files."""
+"""Streams over a folder into which the till feed is delivered as Parquet files.
+
+Keep brackets, braces and wildcards out of the files' names. Spark reads a batch with such a name
+more than once, which changes no sale but inflates the monitor's count of deliveries.
+"""
 
 from __future__ import annotations
 
@@ -20,7 +24,7 @@ from tillhouse.scratch import cached
 from tillhouse.sources import feed
 from tillhouse.store import Store, ddl
 from tillhouse.streaming.runner import DEFAULT_OPTIONS, StreamOptions, start
-from tillhouse.streaming.sinks import AppendSink, UpsertSink, live_table
+from tillhouse.streaming.sinks import AppendSink, SnapshotSink, UpsertSink, live_table
 from tillhouse.warehouse.fact import (
     FACT,
     FACT_DIMENSIONS,
@@ -81,14 +85,27 @@ FEED_MONITOR = UpsertSink(
     ),
     key=("hour_start",),
 )
-BEST_SELLERS = live_table(
-    "top_products",
-    {
-        "rank_in_section": "int",
-        "product_name": "string",
-        "total_quantity": "bigint",
-        "revenue": MONEY,
-    },
+BEST_SELLERS = SnapshotSink(
+    live_table(
+        "top_products",
+        {
+            "rank_in_section": "int",
+            "product_name": "string",
+            "total_quantity": "bigint",
+            "revenue": MONEY,
+        },
+    )
+)
+SINKS = (
+    STAGING,
+    QUARANTINE,
+    MATCHED_SALES,
+    PARKED_SALES,
+    PRODUCTS,
+    MONTHLY_TREND,
+    BEST_SELLERS,
+    CUSTOMER_CHECKS,
+    FEED_MONITOR,
 )
 
 
@@ -171,9 +188,9 @@ def start_top_products(
 
     def write_batch(products: DataFrame, batch_id: int) -> None:
         best = top_ranked(products, TOP_PRODUCTS, by="total_quantity", ties="product_name")
-        store.replace(BEST_SELLERS, best)
+        BEST_SELLERS.write(store, best, batch_id)
 
-    return start(store, BEST_SELLERS, totals, write_batch, options, output_mode="complete")
+    return start(store, BEST_SELLERS.table, totals, write_batch, options, output_mode="complete")
 
 
 def start_customer_checks(
@@ -200,9 +217,10 @@ def start_monitor(
     """
     deliveries = _deliveries(store, folder, options).withColumn("hour_start", utc_hour("sent_at"))
     is_late = F.expr(parse_or_null("sale_date", "date")) < utc_date("sent_at")
-    messages = deliveries.select(
+    judged = deliveries.select(
         "message_id", "hour_start", feed.is_valid().alias("is_valid"), is_late.alias("is_late")
-    ).dropDuplicates(["message_id"])
+    )
+    messages = feed.once_each(judged)
     events = stack("kind", {"delivery": deliveries.select("hour_start"), "message": messages})
     hours = events.groupBy("hour_start").agg(
         F.expr("count_if(kind = 'delivery') AS deliveries"),

@@ -36,6 +36,20 @@ class AppendSink:
         return _all_batches(store, self.table).drop(BATCH)
 
 
+@dataclass(frozen=True)
+class SnapshotSink:
+    """A small table that every batch replaces. A reader always finds a complete version."""
+
+    table: Table
+
+    def write(self, store: Store, rows: DataFrame, batch_id: int) -> None:
+        AppendSink(self.table).write(store, rows, batch_id)
+
+    def read(self, store: Store) -> DataFrame:
+        newest = max(_batch_ids(store, self.table), default=0)
+        return _all_batches(store, self.table).where(F.col(BATCH) == newest).drop(BATCH)
+
+
 @dataclass(frozen=True)
 class UpsertSink:
     """A table with one row per ``key``, in which every batch inserts or updates some.
@@ -63,13 +77,17 @@ class UpsertSink:
 
     def _versions(self, store: Store, before: int | None = None) -> DataFrame:
         """The rows of the last snapshot and of the batches after it."""
-        stored = [int(name.split("=")[1]) for name in store.entries(self.table, f"{BATCH}=*")]
+        stored = _batch_ids(store, self.table)
         batches = [batch for batch in stored if before is None or batch < before]
         first = max((batch for batch in batches if batch % self.snapshot_every == 0), default=0)
         last = max(batches, default=-1)
         return _all_batches(store, self.table).where(F.col(BATCH).between(first, last))
 
 
+def _batch_ids(store: Store, table: Table) -> list[int]:
+    return [int(name.split("=")[1]) for name in store.entries(table, f"{BATCH}=*")]
+
+
 def _by_batch(table: Table) -> Table:
     return replace(table, columns={**table.columns, BATCH: "bigint"}, partitions={BATCH: BATCH})
 
