@@ -10,17 +10,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests import odd_tables, samples
+from tests.side_by_side import AS_IF_LARGE
 from tillhouse.session import build_session, session_settings
 from tillhouse.sources.feed import read_feed
 from tillhouse.sources.sales import read_sales
 from tillhouse.store import Store
 
-# Small tables take the paths of large ones: nothing is broadcast, and shuffles stay spread out.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -58,6 +53,11 @@ def make_data(tmp_path_factory):
     return lambda **tables: samples.write_tables(tmp_path_factory.mktemp("data"), **tables)
 
 
+@pytest.fixture(scope="session")
+def generated_dir(data_at):
+    return data_at("0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(make_data):
     return make_data(**odd_tables.build())

@@ -161,7 +161,11 @@ def test_itemsets_equal_counting_every_subset(frame, monkeypatch, min_baskets, s
     counts = Counter(
         subset for items in baskets for size in (2, 3, 4) for subset in combinations(items, size)
     )
-    expected = [(list(items), count) for items, count in counts.items() if count >= min_baskets]
+    expected = [
+        (list(items), count, count / len(baskets))
+        for items, count in counts.items()
+        if count >= min_baskets
+    ]
     assert_same_rows(found.collect(), expected)
 
 

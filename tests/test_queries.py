@@ -1,13 +1,16 @@
-"""Every named query with a fixed result against the same job in plain SQL."""
+"""Every named query with a fixed result against the same job in plain SQL.
+
+The odd tables run on the paths of large tables, without ANSI mode and in an unusual time zone.
+"""
 
 from __future__ import annotations
 
 import pytest
 
 from tests.comparison import assert_matches_sql
+from tests.side_by_side import TABLE_KINDS, checks_in_progress
 from tillhouse.catalog import QUERIES
 from tillhouse.plain_sql import statement
-from tillhouse.session import session_settings
 
 # The statements that are named for their result instead of their job.
 STATEMENT_NAMES = {
@@ -15,42 +18,29 @@ STATEMENT_NAMES = {
     "build_reports": "section_summary",
     "publish_marts_to_database": "published_sections",
 }
-UNUSUAL_SESSION = {
-    "spark.sql.ansi.enabled": "false",
-    "spark.sql.session.timeZone": "Asia/Kathmandu",
-}
-
-
-def package_of(name: str) -> str:
-    return QUERIES[name].__module__.split(".")[1]
-
-
+PACKAGES = {name: query.__module__.split(".")[1] for name, query in QUERIES.items()}
 EXACT_QUERIES = [
     name
-    for name in QUERIES
-    if package_of(name) not in ("models", "sketches") and name != "propose_star_schema"
+    for name, package in PACKAGES.items()
+    if package not in ("models", "sketches") and name != "propose_star_schema"
 ]
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    sql = statement(f"{package_of(name)}/{STATEMENT_NAMES.get(name, name)}")
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql, data_dir)
+@pytest.fixture(scope="module", params=TABLE_KINDS)
+def checks(request, spark):
+    def check(name: str, data_dir: str) -> None:
+        sql = statement(f"{PACKAGES[name]}/{STATEMENT_NAMES.get(name, name)}")
+        assert_matches_sql(QUERIES[name](spark, data_dir), sql, data_dir)
 
+    with checks_in_progress(request, spark, check) as running:
+        yield running
 
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_generated_tables(spark, data_at, name):
-    check(spark, name, data_at("0.001"))
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT_QUERIES])
+def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
 
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_odd_rows_on_the_paths_of_large_tables(spark, as_if_large, odd_dir, name):
-    with session_settings(spark, UNUSUAL_SESSION):
-        check(spark, name, odd_dir)
 
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    if name in EXACT_QUERIES:
-        check(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", EXACT_QUERIES)
+def test_query_equals_its_plain_sql(checks, name):
+    checks[name].result()

@@ -47,10 +47,13 @@ def test_generated_sales_suggest_the_warehouses_own_keys_and_links(spark, data_a
     roles = {(row.table_name, row.column_name): row.role for row in proposal}
     assert {column for _, column in roles} == set(SALE_COLUMNS)
     assert {place for place, role in roles.items() if role == "natural_key"} == {
-        (f"dim_{dimension}", key) for dimension, key in NATURAL_KEYS.items()
+        *((f"dim_{dimension}", key) for dimension, key in NATURAL_KEYS.items()),
+        ("dim_customer_pet", "customer_email"),
+        ("dim_customer_pet", "customer_pet_name"),
     }
     assert roles["dim_seller", "store_name"] == roles["dim_product", "supplier_name"] == "link"
     assert roles["dim_store", "store_city"] == roles["dim_product", "product_brand"] == "attribute"
+    assert roles["dim_customer_pet", "customer_pet_breed"] == "attribute"
     assert roles["fact_sales", "sale_total_price"] == "measure"
     assert roles["fact_sales", "sale_quantity"] == "measure"
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -46,6 +47,18 @@ def test_partitions_are_read_and_replaced_on_their_own(store, frame):
     assert [name.split("/")[0] for name in before & data_files(store, STOCK)] == ["initial=c"]
 
 
+def test_an_append_ignores_the_finished_tasks_of_a_job_that_was_killed(store, frame):
+    store.replace(STOCK, frame([(1, "ball")], SCHEMA))
+    # Where a task leaves its file for a job commit that, here, never came.
+    leftover = Path(store.path(STOCK), "_temporary/0/task_202401010000_0001_m_000000/initial=b")
+    leftover.mkdir(parents=True)
+    [stored_file] = data_files(store, STOCK)
+    (leftover / "part-0.parquet").write_bytes(Path(store.path(STOCK), stored_file).read_bytes())
+
+    store.append(STOCK, frame([(2, "cage")], SCHEMA))
+    assert rows_of(store.read(STOCK)) == [("ball", 1), ("cage", 2)]
+
+
 def test_replacing_a_table_drops_its_finished_mark(store):
     assert store.finished_by(STOCK) is None
     store.replace(STOCK, STOCK.empty(store.spark))

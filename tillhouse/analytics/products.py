@@ -14,7 +14,6 @@ from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.members import per_member
 from tillhouse.operators.ordering import running_totals
-from tillhouse.operators.totals import overall
 from tillhouse.scratch import materialize
 
 CLASS_A_PERCENT = 80
@@ -127,10 +126,9 @@ def frequent_sets(
     contents = materialize(
         lines.select(F.struct(*BASKET).alias("basket"), F.col("product_name").alias("item"))
     )
-    all_baskets = overall(contents, F.count_distinct("basket"))
     return frequent_itemsets(contents, min_baskets, max_size).select(
         *[F.get("items", index).alias(f"product_{index + 1}") for index in range(max_size)],
         F.size("items").alias("set_size"),
         "basket_count",
-        fraction("basket_count", all_baskets).alias("support"),
+        "support",
     )

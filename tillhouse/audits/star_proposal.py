@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, StructField, TimestampType
@@ -14,10 +16,9 @@ from tillhouse.scratch import materialize
 MIN_STRENGTH = 0.6
 # A finer key always fits a little better; it must win by this much to displace a coarser one.
 FINER_KEY_MARGIN = 0.03
-# Endings of the column names that can identify a member.
-IDENTIFYING_SUFFIXES = ("_name", "_email", "_code", "_key", "_id")
-# Of near-equally distinct candidates, the one with the fewest words in its name is preferred
-# (an email to a last name), and then the one whose ending is listed first.
+# Last words of the column names that can identify a member, the most telling first.
+IDENTIFYING_WORDS = ("name", "email", "code", "key", "id")
+# A more telling column is preferred if it has at least this share of the most distinct values.
 DISTINCTNESS_MARGIN = 0.9
 
 _NO_KEY = "_no_key"
@@ -26,16 +27,23 @@ _NO_KEY = "_no_key"
 def propose_star(rows: DataFrame, fact_name: str = "fact_sales") -> DataFrame:
     """Assign each column of ``rows`` a table and a role, with the evidence for it.
 
-    Columns that share a name prefix suggest an entity, whose most distinct identifying column is
-    its candidate key. ``strength`` is the share of a column's variation that a key accounts for:
-    1 if the key determines it, 0 if the key tells no more than the column's commonest value does.
-    A column belongs to the coarsest key that is strong enough, and otherwise stays in the fact.
+    Column names suggest the entities and their keys; the rows decide what belongs to them.
+    ``strength`` is the share of a column's variation that a key accounts for: 1 if the key
+    determines it, 0 if the key tells no more than the column's commonest value does. A column that
+    no key explains well enough stays in the fact.
 
     Roles are 'natural_key', 'attribute' and 'link' in dimensions, and 'link', 'date', 'measure'
-    and 'degenerate' (carried ids and text) in the fact. A link names its target in ``refers_to``.
+    and 'degenerate' (carried ids and text) in the fact. ``refers_to`` names the target of a link,
+    and of a key part that is borrowed from a parent, as a pet borrows its owner's.
     """
     keys = candidate_keys(rows)
-    scan = materialize(dependency_scan(rows.withColumn(_NO_KEY, F.lit("")), [*keys, _NO_KEY]))
+    parent_keys = {key: keys[_stem(name)] for name, key in keys.items() if _stem(name) in keys}
+    tables = {key: f"dim_{entity}" for entity, key in keys.items()}
+
+    # A member of a dependent entity is known only together with its parent.
+    qualified = {key: F.to_json(F.array(parent, key)) for key, parent in parent_keys.items()}
+    scanned = rows.withColumns({**qualified, _NO_KEY: F.lit("")})
+    scan = materialize(dependency_scan(scanned, [*tables, _NO_KEY]))
     scan = scan.where(F.col("column_name") != _NO_KEY)
     columns = scan.where(F.col("key_column") == _NO_KEY).select(
         "column_name", F.col("deviating_rows").alias("variation")
@@ -44,71 +52,90 @@ def propose_star(rows: DataFrame, fact_name: str = "fact_sales") -> DataFrame:
     members = keyed.selectExpr("key_column AS column_name", "key_count AS member_count").distinct()
     owners = _owners(keyed.join(columns, "column_name").join(members, "column_name", "left"))
 
-    is_key = F.col("column_name").isin(keys)
-    fact_roles = F.create_map(
-        *[F.lit(text) for field in rows.schema for text in (field.name, _fact_role(field))]
-    )
+    is_key = F.col("column_name").isin(list(tables))
+    fact_role = _mapped("column_name", {field.name: _fact_role(field) for field in rows.schema})
     in_fact = columns.join(owners, "column_name", "left").where(is_key | F.isnull("key_column"))
     fact_columns = in_fact.select(
         F.lit(fact_name).alias("table_name"),
         "column_name",
-        F.when(is_key, "link").otherwise(fact_roles[F.col("column_name")]).alias("role"),
+        F.when(is_key, "link").otherwise(fact_role).alias("role"),
     )
     key_columns = members.select(
-        _dimension_of("column_name").alias("table_name"), "*", F.lit("natural_key").alias("role")
+        _mapped("column_name", tables).alias("table_name"), "*", F.lit("natural_key").alias("role")
     )
+    is_borrowed = F.col("column_name") == _mapped("key_column", parent_keys)
+    owned_role = F.when(is_borrowed, "natural_key").when(is_key, "link").otherwise("attribute")
     owned_columns = owners.select(
-        _dimension_of("key_column").alias("table_name"),
+        _mapped("key_column", tables).alias("table_name"),
         "column_name",
-        F.when(is_key, "link").otherwise("attribute").alias("role"),
+        owned_role.alias("role"),
         "strength",
     )
     return (
         fact_columns.unionByName(key_columns, allowMissingColumns=True)
         .unionByName(owned_columns, allowMissingColumns=True)
-        .withColumn("refers_to", F.when(F.col("role") == "link", _dimension_of("column_name")))
+        .withColumn("refers_to", F.nullif(_mapped("column_name", tables), F.col("table_name")))
         .select("table_name", "column_name", "role", "refers_to", "member_count", "strength")
     )
 
 
-def candidate_keys(rows: DataFrame) -> list[str]:
-    """Per name prefix, the identifying, never null string column with most distinct values."""
+def candidate_keys(rows: DataFrame) -> dict[str, str]:
+    """Per entity, its identifying, never null string column with about the most distinct values.
+
+    An entity is the start of a name that several columns share, as 'store' is of ``store_name``.
+    """
     candidates = [
         field.name
-        for suffix in IDENTIFYING_SUFFIXES
+        for word in IDENTIFYING_WORDS
         for field in rows.schema
-        if isinstance(field.dataType, StringType) and field.name.endswith(suffix)
+        if isinstance(field.dataType, StringType)
+        and field.name.endswith(f"_{word}")
+        and sum(name.startswith(f"{_stem(field.name)}_") for name in rows.columns) > 1
     ]
     if not candidates:
-        return []
+        return {}
     estimate = "IF(count({0}) = count(*), hll_sketch_estimate(hll_sketch_agg({0})), 0) AS {0}"
     [distinct] = rows.selectExpr(*map(estimate.format, candidates)).collect()
 
     entities: dict[str, list[str]] = {}
-    for name in sorted(candidates, key=lambda name: name.count("_")):
+    for name in candidates:
         if distinct[name] > 1:
-            entities.setdefault(name.split("_")[0], []).append(name)
-    keys = []
-    for names in entities.values():
+            entities.setdefault(_stem(name), []).append(name)
+    keys = {}
+    for entity, names in entities.items():
         enough = DISTINCTNESS_MARGIN * max(distinct[name] for name in names)
-        keys.append(next(name for name in names if distinct[name] >= enough))
+        keys[entity] = next(name for name in names if distinct[name] >= enough)
     return keys
 
 
 def _owners(evidence: DataFrame) -> DataFrame:
-    """The key that each column belongs to, if any. A key can only belong to a finer key."""
+    """The key that each column belongs to, if any. A key can only belong to a finer key.
+
+    Of the keys that are strong enough, one whose entity the column is named after comes first, and
+    then the coarsest of those that fit about best.
+    """
     strong = evidence.withColumn("strength", 1 - fraction("deviating_rows", "variation")).where(
         f"strength >= {MIN_STRENGTH} AND key_count > coalesce(member_count, 0)"
     )
-    best = F.expr("max(strength) OVER (PARTITION BY column_name)")
-    contenders = strong.withColumn("best", best).where(f"strength >= best - {FINER_KEY_MARGIN}")
-    coarsest = F.min(F.struct("key_count", "key_column", "strength")).alias("owner")
-    owners = contenders.groupBy("column_name").agg(coarsest)
-    return owners.select("column_name", "owner.key_column", "owner.strength")
+    entity = "regexp_extract(key_column, '.*_', 0)"
+    preference = f"""struct(
+        IF(startswith(column_name, {entity}), -length({entity}), 0) AS by_name,
+        strength < max(strength) OVER (PARTITION BY column_name) - {FINER_KEY_MARGIN} AS lags,
+        key_count, key_column, strength
+    ) AS owner"""
+    owners = strong.selectExpr("column_name", preference).groupBy("column_name")
+    return owners.agg(F.min("owner").alias("owner")).select(
+        "column_name", "owner.key_column", "owner.strength"
+    )
+
+
+def _stem(name: str) -> str:
+    return name.rpartition("_")[0]
 
 
-def _dimension_of(key_column: str) -> Column:
-    return F.concat(F.lit("dim_"), F.substring_index(key_column, "_", 1))
+def _mapped(column: str, values: Mapping[str, str]) -> Column:
+    pairs = F.create_map(*[F.lit(text) for pair in values.items() for text in pair])
+    return F.try_element_at(pairs.cast("map<string,string>"), F.col(column))
 
 
 def _fact_role(field: StructField) -> str:

@@ -11,8 +11,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.ratios import fraction
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import top_ranked
+from tillhouse.operators.totals import overall
 from tillhouse.scratch import materialize
 
 # A basket with more items than this is cut into slices that different tasks extend.
@@ -24,7 +26,8 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int) -> D
     """Every set of 2 to ``max_size`` items that at least ``min_baskets`` baskets contain.
 
     ``contents`` has one row per ``basket`` and ``item``, and should be stored or checkpointed.
-    The result has the ascending ``items`` of each set and its exact ``basket_count``.
+    The result has the ascending ``items`` of each set, its exact ``basket_count``, and that as a
+    fraction of all baskets in ``support``.
 
     A frequent set lies in at least one basket besides the ``min_baskets - 1`` largest. So those
     never propose sets, which keeps a giant basket from costing the square of its size. They still
@@ -32,7 +35,9 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int) -> D
     """
     if max_size < 2 or min_baskets < 1:
         raise ValueError("sets have at least two items and lie in at least one basket")
-    occurrences = _frequent_items(contents, min_baskets)
+    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
+    baskets = materialize(sizes.withColumn("basket_no", F.monotonically_increasing_id()))
+    occurrences = _frequent_items(contents, baskets, min_baskets)
     levels = []
     for size in range(2, max_size + 1):
         extended = _extend(materialize(occurrences))
@@ -41,28 +46,29 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int) -> D
         frequent = materialize(counted.where(F.col("basket_count") >= min_baskets))
         levels.append(frequent.selectExpr("array_append(prefix, item) AS items", "basket_count"))
         occurrences = lookup(extended, frequent, ["prefix", "item"], "left_semi")
-    return reduce(DataFrame.union, levels)
+    support = fraction("basket_count", overall(baskets, F.count("*")))
+    return reduce(DataFrame.union, levels).withColumn("support", support)
 
 
-def _frequent_items(contents: DataFrame, min_baskets: int) -> DataFrame:
-    """The frequent items of all but the largest baskets, as sets with an empty ``prefix``."""
-    sizes = contents.groupBy("basket").count()
-    wide = materialize(sizes.where(F.col("count") > SLICE_ITEMS))
-    largest = top_ranked(wide, min(min_baskets - 1, _BITS_PER_MASK), "count", "basket", "place")
-    bits = F.broadcast(largest.selectExpr("basket", "shiftleft(1L, place - 1) AS bit"))
-    marked = contents.join(bits, "basket", "left")
+def _frequent_items(contents: DataFrame, baskets: DataFrame, min_baskets: int) -> DataFrame:
+    """The frequent items of all but the largest baskets, as sets with an empty ``prefix``.
 
+    From here on a basket is known by its number, and those with a single item are gone.
+    """
+    wide = baskets.where(F.col("size") > SLICE_ITEMS)
+    largest = top_ranked(wide, min(min_baskets - 1, _BITS_PER_MASK), "size", "basket_no", "place")
+    bits = F.broadcast(largest.selectExpr("basket_no", "shiftleft(1L, place - 1) AS bit"))
+    marked = materialize(
+        lookup(contents, baskets.where("size > 1"), ["basket"])
+        .join(bits, "basket_no", "left")
+        .selectExpr("basket_no", f"int(ceil(size / {SLICE_ITEMS})) AS slices", "item", "bit")
+    )
     items = marked.groupBy("item").agg(
         F.count("*").alias("baskets"), F.expr("bit_or(coalesce(bit, 0L)) AS in_largest")
     )
     frequent = materialize(items.where(F.col("baskets") >= min_baskets).drop("baskets"))
-    kept = lookup(marked.where("bit IS NULL"), frequent, ["item"], keys_from=contents)
-    return lookup(kept, wide, ["basket"], "left", keys_from=contents).selectExpr(
-        "basket",
-        f"CAST(ceil(coalesce(count, 1) / {SLICE_ITEMS}) AS int) AS slices",
-        "slice(array(item), 1, 0) AS prefix",
-        "item",
-        "in_largest",
+    return lookup(marked.where("bit IS NULL"), frequent, ["item"]).selectExpr(
+        "basket_no AS basket", "slices", "slice(array(item), 1, 0) AS prefix", "item", "in_largest"
     )
 
 

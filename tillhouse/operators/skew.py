@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.scratch import materialize
+from tillhouse.session import shuffle_partitions
 
 HOT_KEY_SAMPLE = 0.01
 # A key is split until no piece of it exceeds a quarter of an average shuffle partition.
@@ -24,7 +25,7 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
         self.on = list(on)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows.sparkSession)
         counts = rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*on).count()
         share = F.try_divide(F.col("count"), counts.agg(F.sum("count")).scalar())
         pieces = F.ceil(share * PIECES_PER_PARTITION * partitions).cast("int")

@@ -49,6 +49,12 @@ def build_session(
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before Spark merges the small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of the ``defaults`` for which the session has no value of its own."""
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

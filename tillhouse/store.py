@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+import secrets
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.functions.casts import checked_cast, not_null
 from tillhouse.scratch import scratch_path
@@ -24,7 +25,8 @@ class Table:
     """A table's place and declared schema.
 
     ``columns`` maps names to SQL types, in order. ``required`` columns reject nulls.
-    ``partitions`` maps each folder level to the SQL expression that fills it.
+    ``partitions`` maps each folder level to the SQL expression that fills it, which must give
+    values that need no escaping in a path.
     """
 
     area: str
@@ -60,28 +62,27 @@ class Store:
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.area}/{table.name}"
 
-    def exists(self, table: Table) -> bool:
-        files, path = self._locate(self.path(table))
+    def exists(self, table: Table, folder: str = "") -> bool:
+        files, path = locate(self.spark, f"{self.path(table)}/{folder}")
         return files.exists(path)
 
-    def scan(self, table: Table) -> DataFrame:
-        """The table's rows with their folder columns, for filters that skip whole folders."""
-        return self.spark.read.schema(ddl(table.columns)).parquet(self.path(table))
-
     def read(self, table: Table) -> DataFrame:
-        return self.scan(table).selectExpr(*table.columns)
+        return self.read_folders(table, [""])
+
+    def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's partition folders. No other folder is even listed."""
+        if not folders:
+            return table.empty(self.spark)
+        reader = self.spark.read.schema(ddl(table.columns)).option("basePath", self.path(table))
+        stored = reader.parquet(*[f"{self.path(table)}/{folder}" for folder in folders])
+        return stored.selectExpr(*table.columns)
 
     def read_partitions_of(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows of just those folders that ``rows`` would be written to."""
-        stored = self.scan(table)
-        if not set(table.partitions) <= set(stored.columns):
-            return table.empty(self.spark)
-        folder = "concat_ws('/', {})"
-        wanted = rows.selectExpr(folder.format(", ".join(table.partitions.values()))).distinct()
-        is_wanted = F.expr(folder.format(", ".join(table.partitions))).isin(
-            [name for (name,) in wanted.collect()]
-        )
-        return stored.where(is_wanted).selectExpr(*table.columns)
+        levels = [f"concat('{name}=', {value})" for name, value in table.partitions.items()]
+        wanted = rows.selectExpr(f"concat_ws('/', {', '.join(levels)})").distinct()
+        existing = [folder for (folder,) in wanted.collect() if self.exists(table, folder)]
+        return self.read_folders(table, existing)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return the table as read back."""
@@ -97,11 +98,15 @@ class Store:
         writer.mode("overwrite").parquet(self.path(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._writer(table, rows).mode("append").parquet(self.path(table))
+        """Add ``rows`` to the table as new files."""
+        # Hadoop commits all task files of an attempt. Under the usual number 0, that would include
+        # the ones that a killed job left behind, and double their rows.
+        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+        self._writer(table, rows).options(**attempt).mode("append").parquet(self.path(table))
 
     def mark_finished(self, table: Table, run_id: str) -> None:
         """Record that a run wrote the table completely. Replacing the table drops the mark."""
-        files, path = self._locate(f"{self.path(table)}/{FINISHED_MARK}{run_id}")
+        files, path = locate(self.spark, f"{self.path(table)}/{FINISHED_MARK}{run_id}")
         files.create(path).close()
 
     def finished_by(self, table: Table) -> str | None:
@@ -111,7 +116,7 @@ class Store:
 
     def entries(self, table: Table, pattern: str) -> list[str]:
         """Names of the files and folders in the table's folder that match a glob pattern."""
-        files, path = self._locate(f"{self.path(table)}/{pattern}")
+        files, path = locate(self.spark, f"{self.path(table)}/{pattern}")
         return [status.getPath().getName() for status in files.globStatus(path) or []]
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
@@ -122,9 +127,11 @@ class Store:
         ]
         return table.conform(rows).selectExpr("*", *folders).write.partitionBy(*table.partitions)
 
-    def _locate(self, location: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location. PySpark has no file API of its own."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def open_store(spark: SparkSession, root: str | None = None) -> Store:

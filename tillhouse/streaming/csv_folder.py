@@ -7,7 +7,6 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.scratch import cached
 from tillhouse.sources import csv_text
 from tillhouse.sources.csv_loads import FILE_LIST_COLUMNS, SOURCE_TEXT, log_outcome
 from tillhouse.sources.csv_records import read_records
@@ -38,10 +37,10 @@ def start_text_load(
         if not paths:
             return
         records = read_records(store.spark, paths)
-        with cached(csv_text.inspect_files(records)) as files:
-            TEXT_FILES.write(store, files, batch_id)
-            log_outcome(TEXT_ROWS.table, files)
-            TEXT_ROWS.write(store, csv_text.accepted_rows(records, files), batch_id)
+        TEXT_FILES.write(store, csv_text.inspect_files(records), batch_id)
+        files = TEXT_FILES.read_batch(store, batch_id)
+        log_outcome(TEXT_ROWS.table, files)
+        TEXT_ROWS.write(store, csv_text.accepted_rows(records, files), batch_id)
 
     return start(store, TEXT_ROWS.table, arrivals, write_batch, options)
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.session import WIDE_ROW_SETTINGS, session_settings, unless_set
@@ -21,6 +22,9 @@ STATE_SETTINGS = {
 }
 POLL_SECONDS = 5
 
+# A stream copies the session's settings as it starts, so only one may start at a time.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -57,18 +61,11 @@ def start(
     that function must replace what an earlier attempt wrote.
     """
     spark = store.spark
-    settings = unless_set(spark, {**STATE_SETTINGS, **WIDE_ROW_SETTINGS})
-    if options.state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    writer = (
-        rows.writeStream.outputMode(output_mode)
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", f"{store.root}/checkpoints/{table.area}/{table.name}")
-        .trigger(**trigger)
-    )
-    with session_settings(spark, settings):
-        return writer.start()
+    checkpoint = f"{store.root}/checkpoints/{table.area}/{table.name}"
+    writer = rows.writeStream.outputMode(output_mode).trigger(**trigger)
+    with _STARTING, session_settings(spark, _stream_settings(spark, options)):
+        return writer.foreachBatch(write_batch).start(checkpointLocation=checkpoint)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -80,3 +77,10 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _stream_settings(spark: SparkSession, options: StreamOptions) -> dict[str, str]:
+    settings = unless_set(spark, {**STATE_SETTINGS, **WIDE_ROW_SETTINGS})
+    if options.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+    return settings

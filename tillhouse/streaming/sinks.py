@@ -6,7 +6,7 @@ once. Writing costs as much as the batch, however large the table has grown.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -24,74 +24,73 @@ def live_table(name: str, columns: Mapping[str, str]) -> Table:
 
 
 @dataclass(frozen=True)
-class AppendSink:
-    """A table to which every batch adds rows."""
+class BatchFolders:
+    """What all sinks share. They differ in which folders make up the table's current rows."""
 
     table: Table
 
     def write(self, store: Store, rows: DataFrame, batch_id: int) -> None:
-        store.replace_partitions(_by_batch(self.table), rows.withColumn(BATCH, F.lit(batch_id)))
+        """Replace the folder of one batch."""
+        store.replace_partitions(self._by_batch(), rows.withColumn(BATCH, F.lit(batch_id)))
 
-    def read(self, store: Store) -> DataFrame:
-        return _all_batches(store, self.table).drop(BATCH)
+    def batch_ids(self, store: Store) -> list[int]:
+        """The batches that have written rows, oldest first."""
+        return sorted(int(name.split("=")[1]) for name in store.entries(self.table, f"{BATCH}=*"))
 
+    def read_batches(self, store: Store, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows of some of the ``batch_ids``, each with its batch."""
+        return store.read_folders(self._by_batch(), [f"{BATCH}={batch}" for batch in batch_ids])
 
-@dataclass(frozen=True)
-class SnapshotSink:
-    """A small table that every batch replaces. A reader always finds a complete version."""
+    def _by_batch(self) -> Table:
+        columns = {**self.table.columns, BATCH: "bigint"}
+        return replace(self.table, columns=columns, partitions={BATCH: BATCH})
 
-    table: Table
 
-    def write(self, store: Store, rows: DataFrame, batch_id: int) -> None:
-        AppendSink(self.table).write(store, rows, batch_id)
+class AppendSink(BatchFolders):
+    """A table to which every batch adds rows."""
 
     def read(self, store: Store) -> DataFrame:
-        newest = max(_batch_ids(store, self.table), default=0)
-        return _all_batches(store, self.table).where(F.col(BATCH) == newest).drop(BATCH)
+        return self.read_batches(store, self.batch_ids(store)).drop(BATCH)
+
+    def read_batch(self, store: Store, batch_id: int) -> DataFrame:
+        """The rows, if any, that one batch added."""
+        has_rows = store.exists(self.table, f"{BATCH}={batch_id}")
+        return self.read_batches(store, [batch_id] if has_rows else []).drop(BATCH)
+
+
+class SnapshotSink(BatchFolders):
+    """A small table that every batch replaces. A reader always finds a complete version."""
+
+    def read(self, store: Store) -> DataFrame:
+        return self.read_batches(store, self.batch_ids(store)[-1:]).drop(BATCH)
 
 
 @dataclass(frozen=True)
-class UpsertSink:
+class UpsertSink(BatchFolders):
     """A table with one row per ``key``, in which every batch inserts or updates some.
 
     A batch writes only its changed rows, and reading takes each key's newest. Every
     ``snapshot_every`` batches the whole table is written instead, so a reader never needs more
-    than that many folders, and older ones may be expired.
+    than that many folders, and older ones may be expired. Keep that number fixed for a table.
     """
 
-    table: Table
     key: tuple[str, ...]
     snapshot_every: int = 100
 
-    def write(self, store: Store, changed: DataFrame, batch_id: int) -> None:
-        rows = self.table.conform(changed).withColumn(BATCH, F.lit(batch_id))
+    def write(self, store: Store, rows: DataFrame, batch_id: int) -> None:
         if batch_id and batch_id % self.snapshot_every == 0:
-            rows = self._newest(self._versions(store, before=batch_id).union(rows))
-        AppendSink(self.table).write(store, rows, batch_id)
+            earlier = [batch for batch in self.batch_ids(store) if batch < batch_id]
+            changed = self.table.conform(rows).withColumn(BATCH, F.lit(batch_id))
+            rows = self._newest(self._versions(store, earlier).union(changed))
+        super().write(store, rows, batch_id)
 
     def read(self, store: Store) -> DataFrame:
-        return self._newest(self._versions(store)).drop(BATCH)
+        return self._newest(self._versions(store, self.batch_ids(store)))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, self.key, [BATCH])
-
-    def _versions(self, store: Store, before: int | None = None) -> DataFrame:
-        """The rows of the last snapshot and of the batches after it."""
-        stored = _batch_ids(store, self.table)
-        batches = [batch for batch in stored if before is None or batch < before]
-        first = max((batch for batch in batches if batch % self.snapshot_every == 0), default=0)
-        last = max(batches, default=-1)
-        return _all_batches(store, self.table).where(F.col(BATCH).between(first, last))
-
-
-def _batch_ids(store: Store, table: Table) -> list[int]:
-    return [int(name.split("=")[1]) for name in store.entries(table, f"{BATCH}=*")]
-
-
-def _by_batch(table: Table) -> Table:
-    return replace(table, columns={**table.columns, BATCH: "bigint"}, partitions={BATCH: BATCH})
-
+        return latest_per_key(versions, self.key, [BATCH]).drop(BATCH)
 
-def _all_batches(store: Store, table: Table) -> DataFrame:
-    stored = _by_batch(table)
-    return store.read(stored) if store.exists(stored) else stored.empty(store.spark)
+    def _versions(self, store: Store, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows of the last snapshot among ``batch_ids`` and of the batches after it."""
+        first = max((batch for batch in batch_ids if batch % self.snapshot_every == 0), default=0)
+        return self.read_batches(store, [batch for batch in batch_ids if batch >= first])
