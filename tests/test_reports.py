@@ -59,6 +59,17 @@ def test_equal_mean_ratings_tie_even_where_their_doubles_would_not(sales_of):
     assert rows_of(quality.rating_volume_correlation(rollup)) == [(None,)]
 
 
+def test_means_that_only_look_equal_as_doubles_are_told_apart(frame):
+    totals = [("a", 3 * 10**15 + 1, 10**15), ("b", 3 * 10**15 + 4, 10**15 + 1), ("c", 1, 1)]
+    rollup = frame(
+        [(name, "", Decimal(total), orders) for name, total, orders in totals],
+        "product_name string, product_category string,"
+        " rating_total decimal(20,2), order_count bigint",
+    )
+    extremes = quality.rating_extremes(rollup).select("product_name", "extreme_kind")
+    assert rows_of(extremes) == [("a", "highest_avg_rating"), ("c", "lowest_avg_rating")]
+
+
 def test_a_product_exactly_at_the_mean_is_high(sales_of):
     ratings = {"a": ["1", "1", "1"], "b": ["1", "1", "2"], "c": ["1", "2", "2"]}
     quadrants = quality.quadrants(rated_products(sales_of(*rated(ratings))))

@@ -15,6 +15,8 @@ from tillhouse.operators.totals import overall
 
 MOST_REVIEWED = 10
 _RATING_HUNDREDTHS = in_hundredths("rating_total")
+# More than rounding to a double can move any mean rating.
+_NEAR = 1e-6
 
 
 def rollup_warehouse(totals: WarehouseTotals) -> DataFrame:
@@ -29,19 +31,18 @@ def mean_rating() -> Column:
 
 def rating_extremes(products: DataFrame) -> DataFrame:
     """Every product at the highest or the lowest mean rating; the highest wins if they meet."""
-    exact_mean = exact_quotient(_RATING_HUNDREDTHS, "order_count")
-    ends = overall(
-        products, F.struct(F.max(exact_mean).alias("highest"), F.min(exact_mean).alias("lowest"))
-    )
-    kind = F.when(exact_mean == ends["highest"], "highest_avg_rating").when(
-        exact_mean == ends["lowest"], "lowest_avg_rating"
+    rated = products.withColumn("avg_rating", mean_rating())
+    bounds = overall(rated, F.array(F.min("avg_rating"), F.max("avg_rating")))
+    # Doubles single out the few products near either end; exact fractions decide among those.
+    contenders = rated.where(~F.col("avg_rating").between(bounds[0] + _NEAR, bounds[1] - _NEAR))
+    contenders = contenders.withColumn("mean", exact_quotient(_RATING_HUNDREDTHS, "order_count"))
+    ends = overall(contenders, F.array(F.min("mean"), F.max("mean")))
+    kind = "CASE mean WHEN ends[1] THEN 'highest' WHEN ends[0] THEN 'lowest' END || '_avg_rating'"
+    return (
+        contenders.withColumn("ends", ends)
+        .selectExpr("product_name", "product_category", f"{kind} AS extreme_kind", "avg_rating")
+        .where("extreme_kind IS NOT NULL")
     )
-    return products.select(
-        "product_name",
-        "product_category",
-        kind.alias("extreme_kind"),
-        mean_rating().alias("avg_rating"),
-    ).where("extreme_kind IS NOT NULL")
 
 
 def most_reviewed(products: DataFrame, size: int = MOST_REVIEWED) -> DataFrame:

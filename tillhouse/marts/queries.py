@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.marts import customers, periods, products, quality, stores, suppliers
 from tillhouse.marts.totals import rated_products
+from tillhouse.operators.members import per_member
 from tillhouse.scratch import materialize
 from tillhouse.sources.sales import read_sales
 from tillhouse.store import open_store
@@ -69,7 +70,8 @@ def customer_top_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and share of customers in each country."""
-    return customers.by_country(customers.rollup_sales(read_sales(spark, data_dir)))
+    sales = read_sales(spark, data_dir)
+    return customers.by_country(per_member(sales, ["customer_email"], ["customer_country"]))
 
 
 def customer_avg_check(spark: SparkSession, data_dir: str) -> DataFrame:

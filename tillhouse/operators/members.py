@@ -21,14 +21,16 @@ def per_member(
     ``totals`` maps result names to the SQL expressions to sum.
     """
     smallest = [F.expr(f"min({name}) AS {name}") for name in attributes]
-    summed = [F.expr(f"sum({value}) AS {name}") for name, value in (totals or {}).items()]
-    if not (smallest and summed):
-        return rows.groupBy(*key).agg(*smallest, *summed)
-    # The minimum of a string makes Spark sort its input. Summing per distinct combination first
-    # is a hash aggregation, and leaves only those combinations to be sorted.
-    variants = rows.groupBy(*key, *attributes).agg(*summed)
+    totals = totals or {}
+    summed = [F.expr(f"sum({value}) AS {name}") for name, value in totals.items()]
+    if not attributes:
+        return rows.groupBy(*key).agg(*summed)
+    # The minimum of a string makes Spark sort its input. Reducing the rows to their distinct
+    # combinations first is a hash aggregation, and leaves only those to be sorted. The filter drops
+    # nothing, but without it the optimizer would remove that step as redundant.
+    variants = rows.groupBy(*key, *attributes).agg(F.expr("count(*) AS _rows"), *summed)
     sums = [F.expr(f"sum({name}) AS {name}") for name in totals]
-    return variants.groupBy(*key).agg(*smallest, *sums)
+    return variants.where("_rows > 0").groupBy(*key).agg(*smallest, *sums)
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:

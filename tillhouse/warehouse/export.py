@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import map_together
 from tillhouse.functions.money import MONEY
 from tillhouse.operators.lookup import Lookup
+from tillhouse.operators.members import per_member
 from tillhouse.scratch import materialize
 from tillhouse.store import Store, Table
 from tillhouse.warehouse.dimensions import CUSTOMERS, PRODUCTS, STORES, SUPPLIERS, Dimension
@@ -44,7 +45,7 @@ def export_from_warehouse(store: Store) -> DataFrame:
     def described(dimension: Dimension) -> Lookup:
         members = store.read(dimension.table)
         ids = [dimension.id_column, *(["supplier_id"] if dimension is PRODUCTS else [])]
-        return Lookup(members.select(*ids, *_exported(members)), [dimension.id_column])
+        return Lookup(members.select(*ids, *_exported(members.columns)), [dimension.id_column])
 
     return _export(store, store.read(FACT).drop("sale_id"), FACT_DIMENSIONS, described)
 
@@ -53,15 +54,15 @@ def export_from_sales(store: Store, sales: DataFrame) -> DataFrame:
     """The same rows straight from flat sales. The export shows no ids, so none are given out."""
 
     def described(dimension: Dimension) -> Lookup:
-        members = dimension.members(sales)
-        return Lookup(materialize(members.select(_exported(members))), dimension.key)
+        members = per_member(sales, dimension.key, _exported(dimension.attributes))
+        return Lookup(materialize(members), dimension.key)
 
     rows = sales.select(*FACT_INPUTS).withColumnsRenamed(MEASURE_NAMES)
     return _export(store, rows, (CUSTOMERS, STORES, PRODUCTS), described)
 
 
-def _exported(members: DataFrame) -> list[str]:
-    return [name for name in members.columns if name in WIDE_SALES.columns]
+def _exported(columns: Sequence[str]) -> list[str]:
+    return [name for name in columns if name in WIDE_SALES.columns]
 
 
 def _export(
