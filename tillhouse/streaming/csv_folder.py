@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources import csv_text
-from tillhouse.sources.csv_loads import FILE_LIST_COLUMNS, SOURCE_TEXT, log_outcome
+from tillhouse.sources.csv_loads import TEXT_LOAD, log_outcome
 from tillhouse.sources.csv_records import read_records
 from tillhouse.store import Store
 from tillhouse.streaming.runner import DEFAULT_OPTIONS, StreamOptions, start
 from tillhouse.streaming.sinks import AppendSink, live_table
 
-TEXT_ROWS = AppendSink(live_table(SOURCE_TEXT.name, SOURCE_TEXT.columns))
-TEXT_FILES = AppendSink(live_table("text_files", FILE_LIST_COLUMNS))
+TEXT_ROWS = AppendSink(live_table(TEXT_LOAD.table.name, TEXT_LOAD.table.columns))
+TEXT_FILES = AppendSink(live_table(TEXT_LOAD.file_list.name, TEXT_LOAD.file_list.columns))
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
