@@ -59,6 +59,15 @@ def test_an_append_ignores_the_finished_tasks_of_a_job_that_was_killed(store, fr
     assert rows_of(store.read(STOCK)) == [("ball", 1), ("cage", 2)]
 
 
+def test_a_folder_that_the_store_did_not_create_is_left_alone(store):
+    foreign = Path(store.path(STOCK), "notes.txt")
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("keep")
+    with pytest.raises(FileExistsError):
+        store.replace(STOCK, STOCK.empty(store.spark))
+    assert foreign.read_text() == "keep"
+
+
 def test_replacing_a_table_drops_its_finished_mark(store):
     assert store.finished_by(STOCK) is None
     store.replace(STOCK, STOCK.empty(store.spark))

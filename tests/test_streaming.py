@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -90,7 +91,10 @@ def test_returns_push_a_product_down_the_list(store, replay):
     assert rows_of(feed.BEST_SELLERS.read(store)) == [(1, "Cage", 3, 10), (2, "Ball", 1, 2)]
 
 
-def test_customer_checks_count_each_message_once(store, replay):
+@pytest.mark.parametrize("snapshot_every", [100, 1])
+def test_customer_checks_count_each_message_once(store, replay, monkeypatch, snapshot_every):
+    sink = replace(feed.CUSTOMER_CHECKS, snapshot_every=snapshot_every)
+    monkeypatch.setattr(feed, "CUSTOMER_CHECKS", sink)
     replay(feed.start_customer_checks, feed.CUSTOMER_CHECKS.table)
     assert rows_of(feed.CUSTOMER_CHECKS.read(store)) == [
         ("customer_email", 2, 2, 1, date(2024, 3, 1)),

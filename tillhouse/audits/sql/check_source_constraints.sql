@@ -5,7 +5,7 @@ WITH cells AS (
         UNION ALL SELECT 'text', * FROM shop_text
         UNION ALL SELECT 'feed', * EXCLUDE (message_id, sent_at) FROM shop_feed
     ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (source))))
-), judged AS (
+), checked AS (
     SELECT source, column_name, value,
            CASE
                WHEN source = 'typed' OR data_type = 'VARCHAR' OR value IS NULL THEN false
@@ -29,5 +29,5 @@ SELECT source, column_name,
        count(*) FILTER (is_malformed) AS malformed_count,
        count(value) FILTER (is_unreadable AND NOT is_malformed) AS overflow_count,
        null_count + malformed_count + overflow_count = 0 AS ok
-FROM judged
+FROM checked
 GROUP BY source, column_name

@@ -1 +1 @@
-"""Models learned from the sales. Each is judged on data that it wasn't allowed to see."""
+"""Models learned from the sales. Each is tested on data that it wasn't allowed to see."""

@@ -47,8 +47,8 @@ class CsvLoad:
     def run(self, store: Store, folder: str) -> DataFrame:
         """Replace the source table with the rows of the good files, and return it as read back.
 
-        The files are read twice, to judge and then to load them, so no row is shuffled or written
-        before its file is known to be good. The file list tells why each bad file was refused.
+        The files are read twice, to check and then to load them, so no row is stored before its
+        file is known to be good. The file list tells why each bad file was refused.
         """
         records = read_records(store.spark, folder)
         files = store.replace(self.file_list, self.inspect_files(records))

@@ -13,6 +13,7 @@ from tillhouse.functions.casts import checked_cast, not_null
 from tillhouse.scratch import scratch_path
 
 FINISHED_MARK = "_FINISHED_"
+OWNER_MARK = "_TILLHOUSE_"
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -53,7 +54,10 @@ class Table:
 
 
 class Store:
-    """Reads and writes declared tables under one root on any file system that Spark supports."""
+    """Reads and writes declared tables under one root on any file system that Spark supports.
+
+    It writes only to table folders that it created, so a mistyped root can't cost anyone's data.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -119,7 +123,17 @@ class Store:
         files, path = locate(self.spark, f"{self.path(table)}/{pattern}")
         return [status.getPath().getName() for status in files.globStatus(path) or []]
 
+    def _claim(self, table: Table) -> None:
+        """Mark a new table as the store's own, beside its folder so that the mark outlives it."""
+        files, mark = locate(self.spark, f"{self.root}/{table.area}/{OWNER_MARK}{table.name}")
+        if files.exists(mark):
+            return
+        if self.exists(table):
+            raise FileExistsError(f"{self.path(table)} exists but isn't one of this store's tables")
+        files.create(mark).close()
+
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+        self._claim(table)
         folders = [
             f"{expression} AS {name}"
             for name, expression in table.partitions.items()

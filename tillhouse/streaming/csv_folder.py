@@ -36,7 +36,7 @@ def start_text_load(
         paths = [_without_wildcards(row.path) for row in batch.distinct().collect()]
         if not paths:
             return
-        records = read_records(store.spark, paths)
+        records = read_records(batch.sparkSession, paths)
         TEXT_FILES.write(store, csv_text.inspect_files(records), batch_id)
         files = TEXT_FILES.read_batch(store, batch_id)
         log_outcome(TEXT_ROWS.table, files)

@@ -217,10 +217,10 @@ def start_monitor(
     """
     deliveries = _deliveries(store, folder, options).withColumn("hour_start", utc_hour("sent_at"))
     is_late = F.expr(parse_or_null("sale_date", "date")) < utc_date("sent_at")
-    judged = deliveries.select(
+    checked = deliveries.select(
         "message_id", "hour_start", feed.is_valid().alias("is_valid"), is_late.alias("is_late")
     )
-    messages = feed.once_each(judged)
+    messages = feed.once_each(checked)
     events = stack("kind", {"delivery": deliveries.select("hour_start"), "message": messages})
     hours = events.groupBy("hour_start").agg(
         F.expr("count_if(kind = 'delivery') AS deliveries"),
