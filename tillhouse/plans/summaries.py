@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import map_together
 from tillhouse.functions.dates import year_and_month
 from tillhouse.functions.money import MONEY, as_money
 from tillhouse.marts import periods
@@ -17,7 +18,7 @@ from tillhouse.operators.stacking import stack
 from tillhouse.plans.rebuild import WAREHOUSE_TABLES
 from tillhouse.sources.csv_loads import SOURCE_TEXT, SOURCE_TYPED
 from tillhouse.store import Store, Table
-from tillhouse.warehouse.dimensions import CHILD_DIMENSIONS
+from tillhouse.warehouse.dimensions import CHILD_DIMENSIONS, Dimension
 from tillhouse.warehouse.fact import FACT, FACT_DIMENSIONS
 from tillhouse.warehouse.staging import STAGING
 
@@ -49,31 +50,20 @@ def table_summary(store: Store, tables: Sequence[Table] = REBUILT_TABLES) -> Dat
 def warehouse_summary(store: Store) -> DataFrame:
     """Per warehouse table: rows, largest id, rows with a dangling link, and revenue.
 
-    In a sound warehouse ``max_id`` equals ``row_count`` and there are no orphans.
+    In a sound warehouse ``max_id`` equals ``row_count`` and there are no orphans. That is checked
+    on the distinct ids first, so the fact's rows are joined only if some id really dangles.
     """
-
-    def figures(table: Table) -> DataFrame:
+    has_orphans = not _dangling_ids(store).isEmpty()
+    totals = {}
+    for table in WAREHOUSE_TABLES:
+        links = _LINKS.get(table, ()) if has_orphans else ()
         own_id = "CAST(NULL AS bigint)" if table is STAGING else next(iter(table.columns))
-        links = _LINKS.get(table, ())
-        rows = stored = store.read(table).selectExpr(
-            f"{own_id} AS own_id",
-            f"{_AMOUNTS.get(table, _NO_AMOUNT)} AS amount",
-            "false AS is_orphan",
-            *[dimension.id_column for dimension in links],
-        )
-        for dimension in links:
-            ids = store.read(dimension.table).selectExpr(dimension.id_column, "true AS found")
-            rows = lookup(rows, ids, [dimension.id_column], "left", keys_from=stored)
-            rows = rows.withColumn("is_orphan", F.expr("is_orphan OR found IS NULL")).drop("found")
-        return rows.selectExpr(
+        totals[table.name] = _with_orphans_marked(store, table, links).selectExpr(
             "count(*) AS row_count",
-            "max(own_id) AS max_id",
+            f"max({own_id}) AS max_id",
             "count_if(is_orphan) AS orphan_rows",
-            "sum(amount) AS revenue",
+            f"sum({_AMOUNTS.get(table, _NO_AMOUNT)}) AS revenue",
         )
-
-    names = [table.name for table in WAREHOUSE_TABLES]
-    totals = dict(zip(names, map_together(store.spark, figures, WAREHOUSE_TABLES)))
     return stack("table_name", totals).withColumn("revenue", as_money("revenue"))
 
 
@@ -114,3 +104,26 @@ def sale_ids_by_month(store: Store) -> DataFrame:
     )
     trend = store.read(periods.MART.table).where("report_section = 'monthly_trend'")
     return months.join(trend.select(*periods.MONTH, "revenue"), list(periods.MONTH), "full")
+
+
+def _dangling_ids(store: Store) -> DataFrame:
+    """Each ``link`` and ``id`` that some row refers to but no member of that dimension has."""
+    named = [
+        store.read(table).unpivot([], [dimension.id_column for dimension in links], "link", "id")
+        for table, links in _LINKS.items()
+    ]
+    known = {
+        dimension.id_column: store.read(dimension.table).select(dimension.id_column).toDF("id")
+        for dimension in dict.fromkeys(chain(*_LINKS.values()))
+    }
+    distinct = reduce(DataFrame.union, named).distinct()
+    return distinct.join(stack("link", known), ["link", "id"], "left_anti")
+
+
+def _with_orphans_marked(store: Store, table: Table, links: Sequence[Dimension]) -> DataFrame:
+    rows = stored = store.read(table).withColumn("is_orphan", F.lit(False))
+    for dimension in links:
+        ids = store.read(dimension.table).selectExpr(dimension.id_column, "true AS found")
+        rows = lookup(rows, ids, [dimension.id_column], "left", keys_from=stored)
+        rows = rows.withColumn("is_orphan", F.expr("is_orphan OR found IS NULL")).drop("found")
+    return rows
