@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 from dataclasses import asdict
 
 import pytest
@@ -36,11 +37,13 @@ def test_from_files_to_a_published_report(run, store, tmp_path, odd_dir):
     with pytest.raises(SystemExit, match="don't agree"):
         run("reconcile", store.root, "--parquet", odd_dir)
 
+    earlier = shutil.copytree(store.root, tmp_path / "earlier")
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     write_table(inbox / "first.parquet", "shop_feed", [message(1, product_name="New")])
     assert "|loaded|NULL|NULL|1|" in run("deliver", store.root, inbox)
     assert "|revenue_by_category|1|22.51|" in run("reports", store.root)
+    assert "|yearly_trend|0|0|1|0|10.00|" in run("compare", store.root, earlier)
     assert "|New|" in run("export", store.root)
 
     run("stream", store.root, "staging", inbox)

@@ -1,4 +1,4 @@
-"""Every named query with a fixed result against the same job in plain SQL.
+"""The named queries against the same jobs in plain SQL.
 
 The odd tables run on the paths of large tables, without ANSI mode and in an unusual time zone.
 """
@@ -19,11 +19,10 @@ STATEMENT_NAMES = {
     "publish_marts_to_database": "published_sections",
 }
 PACKAGES = {name: query.__module__.split(".")[1] for name, query in QUERIES.items()}
-EXACT_QUERIES = [
-    name
-    for name, package in PACKAGES.items()
-    if package not in ("models", "sketches") and name != "propose_star_schema"
-]
+ESTIMATES = [name for name, package in PACKAGES.items() if package in ("models", "sketches")]
+# Like the estimates, these have tests of their own.
+WITHOUT_SQL = [*ESTIMATES, "propose_star_schema", "report_changes"]
+EXACT_QUERIES = [name for name in QUERIES if name not in WITHOUT_SQL]
 
 
 @pytest.fixture(scope="module", params=TABLE_KINDS)
@@ -36,7 +35,7 @@ def checks(request, spark):
         yield running
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT_QUERIES])
+@pytest.mark.parametrize("name", [*ESTIMATES, "propose_star_schema"])
 def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
 

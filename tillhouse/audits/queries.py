@@ -4,15 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.audits import conflicts, overlap, plausibility, profile, reconciliation, spellings
+from tillhouse.audits import (
+    changes,
+    conflicts,
+    overlap,
+    plausibility,
+    profile,
+    reconciliation,
+    spellings,
+)
 from tillhouse.audits.star_proposal import propose_star
+from tillhouse.marts.catalog import write_reports_from_sales
 from tillhouse.operators.dependencies import dependency_scan
 from tillhouse.plans.rebuild import rebuild
+from tillhouse.scratch import materialize
 from tillhouse.sources import csv_typed
-from tillhouse.sources.columns import NATURAL_KEYS
+from tillhouse.sources.columns import NATURAL_KEYS, SALE_COLUMNS
 from tillhouse.sources.csv_loads import file_verdicts
 from tillhouse.sources.csv_records import read_record_table
-from tillhouse.sources.feed import read_feed
+from tillhouse.sources.feed import read_feed, valid_sales
 from tillhouse.sources.sales import read_sales, read_sources
 from tillhouse.store import open_store
 
@@ -83,6 +93,16 @@ def reconcile_marts(spark: SparkSession, data_dir: str, target: str | None = Non
     return reconciliation.reconcile(store, sources.sales())
 
 
+def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each report section would change if a rebuild took in the feed's valid sales."""
+    sales = read_sales(spark, data_dir).drop("source")
+    delivered = materialize(valid_sales(read_feed(spark, data_dir), *SALE_COLUMNS))
+    before, after = open_store(spark), open_store(spark)
+    write_reports_from_sales(before, sales)
+    write_reports_from_sales(after, sales.unionByName(delivered.drop("message_id")))
+    return changes.report_changes(before, after)
+
+
 def supplier_attribution_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much revenue the one-supplier-per-product model moves between suppliers."""
     return reconciliation.supplier_attribution(read_sales(spark, data_dir))

@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.audits.changes import report_changes
 from tillhouse.audits.reconciliation import reconcile
 from tillhouse.catalog import QUERIES
 from tillhouse.incremental.delivery import apply_delivery
@@ -101,6 +102,12 @@ def _reconcile(spark: SparkSession, arguments: Namespace) -> None:
         raise SystemExit("the stored tables don't agree with the sources")
 
 
+def _compare(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Count the report rows that differ from those of an earlier store."""
+    changes = report_changes(Store(spark, arguments.earlier_store), Store(spark, arguments.store))
+    return changes.orderBy("table_name", "report_section")
+
+
 def _export(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Export the fact, joined to its dimensions, in folders by month."""
     return export_from_warehouse(Store(spark, arguments.store))
@@ -186,6 +193,7 @@ def _parser() -> ArgumentParser:
 
     add("reports", _reports)
     _add_source_options(add("reconcile", _reconcile), with_csv=False)
+    add("compare", _compare).add_argument("earlier_store")
     add("export", _export)
 
     command = add("publish", _publish)

@@ -15,12 +15,16 @@ from tillhouse.store import Store, Table
 
 @dataclass(frozen=True, eq=False)
 class Mart:
-    """A report table, the two ways to its rollup, and its sections by ``report_section`` label."""
+    """A report table, the two ways to its rollup, and its sections by ``report_section`` label.
+
+    The ``key`` columns tell the rows of a section apart.
+    """
 
     table: Table
     rollup_sales: Callable[[DataFrame], DataFrame]
     rollup_warehouse: Callable[[WarehouseTotals], DataFrame]
     sections: Mapping[str, Callable[[DataFrame], DataFrame]]
+    key: tuple[str, ...]
     revenue_column: str | None = "revenue"
 
     def write_from_sales(self, store: Store, sales: DataFrame) -> DataFrame:

@@ -82,4 +82,5 @@ MART = Mart(
         "yearly_trend": yearly_trend,
         "compare_min_vs_max_year_revenue": first_against_last_year,
     },
+    key=MONTH,
 )

@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs.
 
-The settings affect only speed and housekeeping: every job gives the same result in any session.
+The settings serve speed and housekeeping. No exact result depends on them, so any session will do.
 """
 
 from __future__ import annotations
