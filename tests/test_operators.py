@@ -13,7 +13,7 @@ from tests.comparison import assert_same_rows
 from tillhouse.operators import itemsets
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.dependencies import dependency_scan
-from tillhouse.operators.lookup import fits_broadcast, lookup
+from tillhouse.operators.lookup import Lookup, fits_broadcast, lookup
 from tillhouse.operators.members import latest_per_key, per_member
 from tillhouse.operators.near_texts import pairs_within_one_edit
 from tillhouse.operators.ordering import number_rows, running_totals
@@ -102,6 +102,18 @@ def test_broadcast_goes_by_measured_size_not_by_file_size(spark, tmp_path):
         assert fits_broadcast(table.select("id"))
 
 
+def test_a_large_table_is_narrowed_to_few_keys_but_not_to_many(spark):
+    table = spark.range(10_000).selectExpr("id", "-id AS value")
+    few = spark.range(9_998, 10_001)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1KB"}):
+        whole = Lookup(table, ["id"])
+        narrowed = whole.narrowed_to(few)
+        assert narrowed.is_small and not whole.is_small
+        assert whole.narrowed_to(table) is whole
+    expected = [(9_998, -9_998), (9_999, -9_999), (10_000, None)]
+    assert_same_rows(narrowed.join(few, "left").collect(), expected)
+
+
 def test_top_lists_break_ties_by_name(frame):
     rows = frame(
         [("x", "b", 5), ("x", "a", 5), ("x", "c", 9), ("y", "d", None), ("y", "e", -1)],

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests.comparison import rows_of
 from tests.failures import StoppingStore
 from tests.samples import HEADER, csv_sale, message, sale, write_files, write_table
+from tillhouse.session import session_settings
 from tillhouse.streaming import csv_folder, feed
 from tillhouse.streaming.runner import StreamOptions, await_all
 from tillhouse.streaming.sinks import UpsertSink, live_table
@@ -68,9 +69,12 @@ def test_sales_of_unknown_members_are_parked_with_their_keys(store, sales_of, re
     assert rows_of(parked) == [(2, None, "new")]
 
 
-def test_streamed_sales_find_their_ids_without_a_broadcast(store, sales_of, replay, as_if_large):
-    write_dimensions(store, sales_of(sale(product_name="Ball")), FACT_DIMENSIONS)
-    replay(feed.start_fact_lookup, feed.MATCHED_SALES.table)
+@pytest.mark.parametrize("threshold", ["-1", "1KB"])
+def test_streamed_sales_find_their_ids_in_large_dimensions(store, sales_of, replay, threshold):
+    names = ["Ball", *(f"Toy {number}" for number in range(100))]
+    write_dimensions(store, sales_of(*(sale(product_name=name) for name in names)), FACT_DIMENSIONS)
+    with session_settings(store.spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        replay(feed.start_fact_lookup, feed.MATCHED_SALES.table)
     sales = feed.looked_up_sales(store).select("message_id", "product_id", "parked")
     assert rows_of(sales) == [(1, 1, False), (2, None, True), (4, 1, False)]
 

@@ -14,12 +14,12 @@ from tillhouse.audits import (
     spellings,
 )
 from tillhouse.audits.star_proposal import propose_star
-from tillhouse.marts.catalog import write_reports_from_sales
+from tillhouse.marts.catalog import REPORT_INPUTS, write_reports_from_sales
 from tillhouse.operators.dependencies import dependency_scan
 from tillhouse.plans.rebuild import rebuild
 from tillhouse.scratch import materialize
 from tillhouse.sources import csv_typed
-from tillhouse.sources.columns import NATURAL_KEYS, SALE_COLUMNS
+from tillhouse.sources.columns import NATURAL_KEYS
 from tillhouse.sources.csv_loads import file_verdicts
 from tillhouse.sources.csv_records import read_record_table
 from tillhouse.sources.feed import read_feed, valid_sales
@@ -95,8 +95,8 @@ def reconcile_marts(spark: SparkSession, data_dir: str, target: str | None = Non
 
 def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each report section would change if a rebuild took in the feed's valid sales."""
-    sales = read_sales(spark, data_dir).drop("source")
-    delivered = materialize(valid_sales(read_feed(spark, data_dir), *SALE_COLUMNS))
+    sales = read_sales(spark, data_dir).select(*REPORT_INPUTS)
+    delivered = materialize(valid_sales(read_feed(spark, data_dir), *REPORT_INPUTS))
     before, after = open_store(spark), open_store(spark)
     write_reports_from_sales(before, sales)
     write_reports_from_sales(after, sales.unionByName(delivered.drop("message_id")))

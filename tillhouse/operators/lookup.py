@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import HotKeys
+from tillhouse.scratch import materialize
 
 BYTES_PER_VALUE = 8
 BYTES_PER_ROW = 16
@@ -40,6 +41,15 @@ class Lookup:
         joined = hot.split(rows).join(hot.replicate(self.table), [*self.on, "_salt"], how)
         return joined.drop("_salt")
 
+    def narrowed_to(self, rows: DataFrame) -> Lookup:
+        """A lookup for just these ``rows``. If they have few keys, a large table isn't shuffled."""
+        if self.is_small:
+            return self
+        keys = Lookup(rows.select(*self.on).distinct(), self.on)
+        if not keys.is_small:
+            return self
+        return Lookup(materialize(keys.join(self.table, "left_semi")), self.on)
+
 
 def lookup(
     rows: DataFrame,

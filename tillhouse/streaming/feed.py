@@ -142,9 +142,11 @@ def start_fact_lookup(
     lookups = stored_id_lookups(store)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(with_dimension_ids(batch, lookups)) as rows:
-            MATCHED_SALES.write(store, rows.where(is_matched), batch_id)
-            PARKED_SALES.write(store, rows.where(f"NOT ({is_matched})"), batch_id)
+        with cached(batch):
+            narrowed = [ids.narrowed_to(batch) for ids in lookups]
+            with cached(with_dimension_ids(batch, narrowed)) as rows:
+                MATCHED_SALES.write(store, rows.where(is_matched), batch_id)
+                PARKED_SALES.write(store, rows.where(f"NOT ({is_matched})"), batch_id)
 
     return start(store, MATCHED_SALES.table, sales, write_batch, options)
 
