@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -12,8 +13,16 @@ from tests.comparison import assert_same_rows
 from tests.samples import HEADER, csv_line, csv_sale, sale, typed_sale, write_files
 from tillhouse.session import session_settings
 from tillhouse.sources import csv_loads
+from tillhouse.sources.columns import MANDATORY_COLUMNS, SALE_COLUMNS
 from tillhouse.sources.csv_loads import TEXT_LOAD, TYPED_LOAD
-from tillhouse.sources.csv_records import WHOLE_FILE_BYTES, read_records, with_fields
+from tillhouse.sources.csv_records import (
+    RECORD_COLUMNS,
+    WHOLE_FILE_BYTES,
+    read_records,
+    with_fields,
+)
+from tillhouse.sources.csv_typed import record_faults
+from tillhouse.store import ddl
 
 AWKWARD_TEXTS = ["", " ", "a,b", '"', '""', '",\n"', "\n", "two\n\nlines", "\\", '\\"', "🐕", "#x"]
 # With these, even a small file is read as many blocks.
@@ -24,6 +33,38 @@ def refusals(store, load) -> dict:
     return {row.file_name: row.refusal for row in store.read(load.file_list).collect()}
 
 
+def split_strictly(record: str) -> list[str | None] | None:
+    """A record's fields, read character by character; None if its quoting is broken."""
+    fields, state = [None], "start"
+    for char in record:
+        if char == "," and state != "quoted":
+            fields.append(None)
+            state = "start"
+        elif char == '"' and state == "start":
+            fields[-1], state = "", "quoted"
+        elif char == '"' and state == "quoted":
+            state = "closed"
+        elif state == "quoted" or (char == '"' and state == "closed"):
+            fields[-1], state = fields[-1] + char, "quoted"
+        elif char in '"\n' or state == "closed":
+            return None
+        else:
+            fields[-1], state = (fields[-1] or "") + char, "plain"
+    return None if state == "quoted" else fields
+
+
+def test_every_short_record_is_split_as_a_strict_reader_would(frame):
+    texts = ["".join(chars) for size in range(8) for chars in product('\\,"\n', repeat=size)]
+    found = with_fields(frame([(text, text) for text in texts], "text string, record_text string"))
+    assert dict(found.collect()) == {text: split_strictly(text) for text in texts}
+
+
+def test_each_empty_mandatory_field_is_a_fault_and_no_optional_one(frame):
+    rows = [(name, 1, csv_sale(**{name: None})) for name in SALE_COLUMNS]
+    faults = record_faults(frame(rows, ddl(RECORD_COLUMNS)))
+    assert_same_rows(faults.collect(), [(name, 1, name, "null") for name in MANDATORY_COLUMNS])
+
+
 @pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0])
 def test_written_fields_come_back_exactly(spark, tmp_path, whole_file_bytes):
     chance = random.Random(1)
@@ -66,6 +107,17 @@ def test_broken_quoting_refuses_only_its_own_file(spark, tmp_path, load, whole_f
     }
 
 
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0])
+def test_a_misquoted_header_never_swallows_records_unnoticed(spark, tmp_path, whole_file_bytes):
+    headers = {"open.csv": '"id,name', "stray.csv": 'id",name'}
+    lines = [csv_sale(), csv_sale(product_description="two\nlines"), csv_sale()]
+    folder = write_files(tmp_path, {name: [header, *lines] for name, header in headers.items()})
+    verdicts = TYPED_LOAD.inspect_files(read_records(spark, folder, whole_file_bytes)).collect()
+    assert len(verdicts) == len(headers)
+    for verdict in verdicts:
+        assert verdict.refusal or verdict.record_count == len(lines)
+
+
 def test_typed_load_goes_by_position_and_refuses_bad_files_whole(store, tmp_path, caplog):
     odd = csv_sale(id=" +07 ", product_price="1.005", sale_date="02/29/2024", store_state=None)
     files = {

@@ -51,6 +51,18 @@ def test_customers_take_their_newest_valid_message_and_keep_their_ids(store, sal
     assert rows_of(stored) == [(1, "m", 1), (2, "n", 32), (3, "a", 1), (4, "z", 1)]
 
 
+def test_a_merge_rewrites_only_the_id_blocks_it_touches(store, sales_of, delivery_of, monkeypatch):
+    monkeypatch.setitem(CUSTOMERS.table.partitions, "id_block", "customer_id div 2")
+    CUSTOMERS.write(store, sales_of(*(sale(customer_email=email) for email in "abcde")))
+    before = data_files(store, CUSTOMERS.table)
+
+    messages = [message(1, customer_email="b"), message(2, customer_email="new")]
+    upsert_customers(store, delivery_of(*messages))
+    kept = before & data_files(store, CUSTOMERS.table)
+    assert {name.split("/")[0] for name in kept} == {"id_block=0", "id_block=2"}
+    assert rows_of(CUSTOMERS.stored_ids(store)) == list(zip([*"abcde", "new"], range(1, 7)))
+
+
 def test_appending_keeps_stored_files_and_recovers_from_a_stop(store, sales_of, delivery_of):
     write_star(store, sales_of(sale(customer_email="m"), sale(customer_email="m")))
     tables = [FACT, *(dimension.table for dimension in DIMENSIONS)]

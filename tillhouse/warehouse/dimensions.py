@@ -43,7 +43,7 @@ class Dimension:
 
     @property
     def stored_key(self) -> list[str]:
-        """The table's own columns that identify a member; they sort as the natural key does."""
+        """The table's own columns that identify a member; a parent's id stands for its key."""
         own_names = self._own_names()
         if self.parent:
             own_names.update(dict.fromkeys(self.parent.key, self.parent.id_column))
