@@ -13,21 +13,17 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from tillhouse.concurrency import map_together
+from tillhouse.concurrency import map_together, once
 from tillhouse.marts.catalog import MARTS
 from tillhouse.marts.totals import WarehouseTotals
 from tillhouse.session import tuned_for_wide_rows
 from tillhouse.sources.csv_loads import TEXT_LOAD, TYPED_LOAD, stored_sources
 from tillhouse.sources.sales import Sources
 from tillhouse.store import Store, Table
-from tillhouse.warehouse.dimensions import (
-    CHILD_DIMENSIONS,
-    DIMENSIONS,
-    PARENT_DIMENSIONS,
-    Dimension,
-)
+from tillhouse.warehouse.dimensions import DIMENSIONS
 from tillhouse.warehouse.fact import FACT, stored_id_lookups, write_fact
 from tillhouse.warehouse.staging import STAGING, staged_sales, write_staging
+from tillhouse.warehouse.star import dimension_writers
 
 log = logging.getLogger(__name__)
 
@@ -78,14 +74,11 @@ def rebuild_from_files(
 
 
 def _warehouse_stages(store: Store, sources: Callable[[], Sources]) -> list[Stage]:
-    def write_dimension(dimension: Dimension) -> None:
-        dimension.write(store, staged_sales(store))
-
+    sales = once(partial(staged_sales, store))
     return [
         {STAGING: lambda: write_staging(store, sources())},
-        {parent.table: partial(write_dimension, parent) for parent in PARENT_DIMENSIONS},
-        {child.table: partial(write_dimension, child) for child in CHILD_DIMENSIONS},
-        {FACT: lambda: write_fact(store, staged_sales(store), stored_id_lookups(store))},
+        dimension_writers(store, sales),
+        {FACT: lambda: write_fact(store, sales(), stored_id_lookups(store))},
     ]
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from tillhouse.concurrency import map_together
 from tillhouse.functions.money import MONEY
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.members import per_member
@@ -79,9 +80,10 @@ class Dimension:
         return number_rows(self.members(sales), self.key, self.id_column)
 
     def write(self, store: Store, sales: DataFrame) -> DataFrame:
-        """Replace the stored table. The parent's table must be stored already."""
-        parent_ids = self.parent.stored_ids(store) if self.parent else None
-        return store.replace(self.table, self.linked(self.numbered(sales), parent_ids))
+        """Replace this table alone; its links are the ids that ``sales`` give the parents."""
+        steps = [self.numbered, self.parent.ids_from_sales if self.parent else lambda _: None]
+        members, parent_ids = map_together(store.spark, lambda step: step(sales), steps)
+        return store.replace(self.table, self.linked(members, parent_ids))
 
     def _own_names(self) -> dict[str, str]:
         return {sale_name: own_name for own_name, sale_name in self.sale_columns.items()}

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.concurrency import map_together
 from tillhouse.sources.sales import read_sales, read_sources
 from tillhouse.store import open_store
 from tillhouse.warehouse import dimensions
@@ -24,32 +23,32 @@ def stg_raw_union(spark: SparkSession, data_dir: str, target: str | None = None)
 
 def dim_suppliers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One row per supplier name."""
-    return _single_dimension(dimensions.SUPPLIERS, spark, data_dir, target)
+    return dimensions.SUPPLIERS.write(open_store(spark, target), read_sales(spark, data_dir))
 
 
 def dim_stores(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One row per store name."""
-    return _single_dimension(dimensions.STORES, spark, data_dir, target)
+    return dimensions.STORES.write(open_store(spark, target), read_sales(spark, data_dir))
 
 
 def dim_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One row per customer email."""
-    return _single_dimension(dimensions.CUSTOMERS, spark, data_dir, target)
+    return dimensions.CUSTOMERS.write(open_store(spark, target), read_sales(spark, data_dir))
 
 
 def dim_sellers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One row per seller email, linked to one of the stores that the seller sold in."""
-    return _single_dimension(dimensions.SELLERS, spark, data_dir, target)
+    return dimensions.SELLERS.write(open_store(spark, target), read_sales(spark, data_dir))
 
 
 def dim_products(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One row per product name, with a catalog price and a link to one of its suppliers."""
-    return _single_dimension(dimensions.PRODUCTS, spark, data_dir, target)
+    return dimensions.PRODUCTS.write(open_store(spark, target), read_sales(spark, data_dir))
 
 
 def dim_pets(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One row per customer and pet name."""
-    return _single_dimension(dimensions.PETS, spark, data_dir, target)
+    return dimensions.PETS.write(open_store(spark, target), read_sales(spark, data_dir))
 
 
 def fact_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -62,14 +61,3 @@ def fact_sales(spark: SparkSession, data_dir: str, target: str | None = None) ->
 def sales_wide_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every sale with the attributes of its dimension members, in folders by month."""
     return export_from_sales(open_store(spark, target), read_sales(spark, data_dir))
-
-
-def _single_dimension(
-    dimension: dimensions.Dimension, spark: SparkSession, data_dir: str, target: str | None
-) -> DataFrame:
-    sales = read_sales(spark, data_dir)
-    if not dimension.parent:
-        return dimension.write(open_store(spark, target), sales)
-    steps = (dimension.numbered, dimension.parent.ids_from_sales)
-    members, parent_ids = map_together(spark, lambda step: step(sales), steps)
-    return open_store(spark, target).replace(dimension.table, dimension.linked(members, parent_ids))

@@ -1,28 +1,49 @@
-"""Write dimensions and fact straight from flat sales, for jobs that need no staging table."""
+"""Write several dimensions side by side, and the fact after them."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.concurrency import map_together
-from tillhouse.store import Store
+from tillhouse.concurrency import map_together, once
+from tillhouse.store import Store, Table
 from tillhouse.warehouse.dimensions import DIMENSIONS, Dimension
 from tillhouse.warehouse.fact import stored_id_lookups, write_fact
 
 
+def dimension_writers(
+    store: Store, sales: Callable[[], DataFrame]
+) -> dict[Table, Callable[[], DataFrame]]:
+    """For each dimension table, the call that replaces it. Any of them may run at the same time.
+
+    A child shares its parent's numbering instead of waiting for the parent's table.
+    """
+
+    def number(dimension: Dimension) -> DataFrame:
+        return dimension.numbered(sales())
+
+    numbered = {dimension: once(partial(number, dimension)) for dimension in DIMENSIONS}
+
+    def write(dimension: Dimension) -> DataFrame:
+        members, parent = numbered[dimension](), dimension.parent
+        parent_ids = parent.ids(numbered[parent]()) if parent else None
+        return store.replace(dimension.table, dimension.linked(members, parent_ids))
+
+    return {dimension.table: partial(write, dimension) for dimension in DIMENSIONS}
+
+
 def write_dimensions(
     store: Store, sales: DataFrame, dimensions: Collection[Dimension] = DIMENSIONS
 ) -> None:
-    """Replace the given dimensions and those that they link to, parents first."""
-    parents = dict.fromkeys(dimension.parent or dimension for dimension in dimensions)
-    children = [dimension for dimension in dimensions if dimension.parent]
-    for level in (parents, children):
-        map_together(store.spark, lambda dimension: dimension.write(store, sales), level)
+    """Replace the given dimensions and those that they link to, straight from flat sales."""
+    writers = dimension_writers(store, lambda: sales)
+    parents = [dimension.parent for dimension in dimensions if dimension.parent]
+    map_together(store.spark, lambda wanted: writers[wanted.table](), {*dimensions, *parents})
 
 
 def write_star(store: Store, sales: DataFrame) -> None:
-    """Replace all dimensions and then the fact."""
+    """Replace all dimensions and then the fact, for jobs that need no staging table."""
     write_dimensions(store, sales)
     write_fact(store, sales, stored_id_lookups(store))
