@@ -24,7 +24,7 @@ def rolling_revenue(sales: DataFrame) -> DataFrame:
     """
     by_day = Window.partitionBy("store_name").orderBy(F.unix_date("sale_date"))
     in_year = Window.partitionBy("store_name", F.year("sale_date")).orderBy("sale_date")
-    days = _checks(sales, "store_name", "sale_date").select(
+    days = _totals(sales, "store_name", "sale_date").select(
         "*",
         F.sum("revenue").over(by_day.rangeBetween(1 - TRAILING_DAYS, 0)).alias("revenue_28d"),
         F.sum("revenue").over(in_year).alias("revenue_ytd"),
@@ -41,7 +41,7 @@ def geo_rollup(sales: DataFrame) -> DataFrame:
     rows = sales.select("store_name", "customer_email", "sale_total_price")
     placed = with_member_attributes(rows, sales, "store_name", "store_country", "store_city")
     levels = materialize(
-        _checks(placed, "store_country", "store_city", "customer_email")
+        _totals(placed, "store_country", "store_city", "customer_email")
         .rollup("store_country", "store_city")
         .agg(
             F.expr("CAST(grouping(store_country) + grouping(store_city) AS int) AS height"),
@@ -93,7 +93,7 @@ def check_percentiles(sales: DataFrame) -> DataFrame:
     Equal checks are counted together and ranked by a distributed running count, so no task holds
     all the checks of a store.
     """
-    checks = _checks(sales, "store_name", "sale_total_price")
+    checks = _totals(sales, "store_name", "sale_total_price")
     ranked = running_totals(checks, ["sale_total_price"], {"orders": "order_count"}, ["store_name"])
 
     def percentile(percent: int) -> Column:
@@ -112,7 +112,7 @@ def check_percentiles(sales: DataFrame) -> DataFrame:
 def seller_ranking(sales: DataFrame) -> DataFrame:
     """All sellers of each store ranked by their revenue there, with their share of the store's."""
     ranked = running_totals(
-        _checks(sales, "store_name", "seller_email"),
+        _totals(sales, "store_name", "seller_email"),
         order_by=[F.desc("revenue"), "seller_email"],
         sums={"sellers": "1", "revenue": "revenue"},
         within=["store_name"],
@@ -128,7 +128,7 @@ def seller_ranking(sales: DataFrame) -> DataFrame:
     )
 
 
-def _checks(sales: DataFrame, *group: str) -> DataFrame:
+def _totals(sales: DataFrame, *group: str) -> DataFrame:
     return sales.groupBy(*group).agg(
         F.sum("sale_total_price").alias("revenue"), F.count("*").alias("order_count")
     )
