@@ -51,7 +51,8 @@ def _pairs_with_leaders(work: Workspace, members: DataFrame, may_link: PairTest)
         F.count("*").alias("members"),
         F.min(F.struct("distance", "node", "traits")).alias("leader"),
     )
-    followers = members.join(work.save(leaders.where("members > 1")), "bucket").where(
+    leaders = work.save(leaders.where("members > 1"), members.count())
+    followers = members.join(leaders, "bucket").where(
         (F.col("node") != F.col("leader.node")) & may_link(F.col("traits"), F.col("leader.traits"))
     )
     chosen = followers.groupBy("node").agg(
@@ -65,11 +66,9 @@ def _pairs_across_components(
     work: Workspace, members: DataFrame, roots: DataFrame, may_link: PairTest
 ) -> DataFrame:
     """The pairs that might still unite two components. Large buckets are sliced over tasks."""
-    rooted = work.save(
-        members.join(roots, "node", "left").selectExpr(
-            "bucket", "node", "traits", "needed", "coalesce(root, node) AS root"
-        )
-    )
+    size = members.count()
+    rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = work.save(rooted.drop("distance"), size)
     mixed = (
         rooted.groupBy("bucket", "root")
         .count()
@@ -80,7 +79,8 @@ def _pairs_across_components(
             F.ceil(F.sum("count") / SLICE_MEMBERS).alias("slices"),
         )
     )
-    unsettled = work.save(rooted.join(work.save(mixed.where("components > 1")), "bucket"))
+    mixed = work.save(mixed.where("components > 1"), size)
+    unsettled = work.save(rooted.join(mixed, "bucket"), size)
     outsiders = unsettled.where("root != main").selectExpr(
         "bucket", "explode(sequence(0, slices - 1)) AS slice", "struct(node, root, traits) AS a"
     )

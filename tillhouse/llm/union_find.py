@@ -17,25 +17,27 @@ def union_find(work: Workspace, links: DataFrame) -> DataFrame:
     """For two columns of linked nodes: every ``node`` with the ``root`` of its component."""
     ends = links.toDF("a", "b").where("a != b")
     edges = work.save(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS lower"))
-    pending = edges
-    while not pending.isEmpty():
-        edges = work.save(_unite_and_halve(work, edges.select("node", "lower")))
-        pending = edges.where("moved")
-    roots = edges.select("lower").distinct().selectExpr("lower AS node", "lower AS root")
-    return roots.union(edges.select("node", "lower"))
+    size = edges.count()
+    settled = size == 0
+    while not settled:
+        parents = work.save(edges.groupBy("node").agg(F.min("lower").alias("parent")), size)
+        edges = work.save(_unite_and_halve(edges, parents), size)
+        settled = edges.where("moved").isEmpty()
+    nodes = edges.selectExpr("explode(array(node, lower)) AS node", "lower AS root")
+    return work.save(nodes.distinct(), size)
 
 
 def component_minima(work: Workspace, roots: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
     """``nodes`` with ``smallest``, the least ``value`` in each node's component."""
-    linked = work.save(roots.join(nodes.select("node", value), "node"))
-    minima = work.save(linked.groupBy("root").agg(F.min(value).alias("smallest")))
+    size = nodes.count()
+    linked = work.save(roots.join(nodes.select("node", value), "node"), size)
+    minima = work.save(linked.groupBy("root").agg(F.min(value).alias("smallest")), size)
     found = nodes.join(linked.join(minima, "root").select("node", "smallest"), "node", "left")
     return found.withColumn("smallest", F.coalesce("smallest", value))
 
 
-def _unite_and_halve(work: Workspace, edges: DataFrame) -> DataFrame:
+def _unite_and_halve(edges: DataFrame, parents: DataFrame) -> DataFrame:
     """Hang each node and its lower neighbours under the lowest, then under that one's parent."""
-    parents = work.save(edges.groupBy("node").agg(F.min("lower").alias("parent")))
     united = edges.join(parents, "node").selectExpr(
         "IF(lower = parent, node, lower) AS node", "parent", "lower != parent AS united"
     )

@@ -14,6 +14,7 @@ from tillhouse.store import locate
 
 # Once a pass is stored nothing reads its shuffle files again, so they needn't wait for the end.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+ROWS_PER_TASK = 100_000
 
 
 class Workspace:
@@ -35,9 +36,15 @@ class Workspace:
         files, own_folder = locate(self.spark, self._folder)
         files.delete(own_folder, True)
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` as a table that can be read until the block ends."""
+    def save(self, rows: DataFrame, input_rows: int | None = None) -> DataFrame:
+        """Write ``rows`` as a table that can be read until the block ends.
+
+        A step that does little per row may name its ``input_rows``, and then gets no more tasks
+        and files than those are worth, however many partitions the session's shuffles have.
+        """
         path = f"{self._folder}/{next(self._numbers)}"
+        if input_rows is not None:
+            rows = rows.coalesce(input_rows // ROWS_PER_TASK + 1)
         with session_settings(self.spark, FREE_SHUFFLES):
             rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
