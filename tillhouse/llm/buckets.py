@@ -40,8 +40,11 @@ def connect_buckets(
         )
         return both.where(links(F.col("own"), F.col("theirs"))).select("node", "other")
 
-    roots = union_find(work, verified(_pairs_with_leaders(work, members, may_link)))
-    bridges = work.save(verified(_pairs_across_components(work, members, roots, may_link)))
+    with_leaders = work.save(_pairs_with_leaders(work, members, may_link), members.count())
+    roots = union_find(work, verified(with_leaders))
+    tried = with_leaders.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+    across = _pairs_across_components(work, members, roots, may_link)
+    bridges = work.save(verified(across.join(tried, ["node", "other"], "left_anti")))
     return roots if bridges.isEmpty() else union_find(work, roots.union(bridges))
 
 
