@@ -12,6 +12,7 @@ Thorup, "Fast Similarity Sketching", 2017).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,9 +51,8 @@ class LineSimilarity:
             shared, either = F.array_intersect(pair.a, pair.b), F.array_union(pair.a, pair.b)
             return F.size(shared).cast("long") * 100 >= F.size(either).cast("long") * self.percent
 
-        # A join condition repeats common expressions; a lambda's argument is evaluated once.
         both = F.struct(self.shingles(line).alias("a"), self.shingles(other).alias("b"))
-        return F.exists(F.array(both), similar)
+        return _given(both, similar)
 
     def may_link(self, own: Column, other: Column) -> Column:
         """False only for lines that surely aren't similar, given their ``_parities`` or null."""
@@ -85,7 +85,10 @@ def drop_similar_lines(
             .groupBy(F.col("place.document").alias("key"))
             .agg(F.collect_list("place.number").alias("numbers"))
         )
-    return with_looked_up(documents, document, kept, lambda found: _rewritten(found["numbers"]))
+    # Computed in one go, the new values wait in one of their columns.
+    cleaned = with_looked_up(documents, document, kept, lambda own: {"n_lines": _rewritten(own)})
+    results = "text", "n_lines", "n_dropped_lines"
+    return cleaned.withColumns({name: F.col("n_lines")[name] for name in results})
 
 
 def _distinct_lines(documents: DataFrame, document: Column) -> DataFrame:
@@ -94,7 +97,7 @@ def _distinct_lines(documents: DataFrame, document: Column) -> DataFrame:
         "doc_id", "document", F.posexplode(F.split("text", "\n")).alias("number", "line")
     )
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "document", "number")
-    firsts = lines.where(F.col("line").rlike(NOT_BLANK)).groupBy("line").agg(F.min(place))
+    firsts = lines.where(~_is_blank(F.col("line"))).groupBy("line").agg(F.min(place))
     return firsts.toDF("line", "place").withColumn("node", F.monotonically_increasing_id())
 
 
@@ -161,16 +164,31 @@ def _parities(contents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return bits.groupBy("node").agg(F.struct(F.count("*").alias("size"), *words).alias("traits"))
 
 
-def _rewritten(kept_numbers: Column) -> dict[str, Column]:
-    lines = F.split("text", "\n")
-    kept = F.coalesce(kept_numbers, F.array().cast("array<int>"))
-    blank = F.array_compact(F.transform(lines, lambda line, at: F.when(~line.rlike(NOT_BLANK), at)))
-    staying = F.sort_array(F.concat(kept, blank))
-    # The outer lambda splits the text once, not once for every line that stays.
-    picked = F.transform(F.array(lines), lambda split: F.transform(staying, lambda at: split[at]))
-    n_lines = F.zeroifnull(F.array_size(lines) - F.array_size(blank)).cast("long")
-    return {
-        "text": F.array_join(picked[0], "\n"),
-        "n_lines": n_lines,
-        "n_dropped_lines": n_lines - F.size(kept),
-    }
+def _rewritten(own: Column) -> Column:
+    """The new ``text`` and the counts of a document that keeps the lines with these ``numbers``."""
+    kept = F.coalesce(own["numbers"], F.array().cast("array<int>"))
+
+    def from_lines(lines: Column) -> Column:
+        def with_blank(blank: Column) -> Column:
+            staying = F.transform(F.sort_array(F.concat(kept, blank)), lambda at: lines[at])
+            n_lines = F.zeroifnull(F.array_size(lines) - F.array_size(blank)).cast("long")
+            return F.struct(
+                F.array_join(staying, "\n").alias("text"),
+                n_lines.alias("n_lines"),
+                (n_lines - F.size(kept)).alias("n_dropped_lines"),
+            )
+
+        blank = F.transform(lines, lambda line, at: F.when(_is_blank(line), at))
+        return _given(F.array_compact(blank), with_blank)
+
+    return _given(F.split("text", "\n"), from_lines)
+
+
+def _is_blank(line: Column) -> Column:
+    # Most lines show by their first character that the pattern needn't be tried.
+    return (F.ascii(line) <= ord(" ")) & ~line.rlike(NOT_BLANK)
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, even inside a lambda or a join condition."""
+    return F.transform(F.array(value), use)[0]
