@@ -9,8 +9,9 @@ from itertools import product
 
 import pytest
 
-from tests.comparison import assert_same_rows
-from tests.samples import HEADER, csv_line, csv_sale, sale, typed_sale, write_files
+from tests.comparison import assert_same_rows, sql_rows
+from tests.samples import HEADER, as_records, csv_line, csv_sale, sale, typed_sale, write_files
+from tillhouse.audits import queries as audits
 from tillhouse.session import session_settings
 from tillhouse.sources import csv_loads
 from tillhouse.sources.columns import MANDATORY_COLUMNS, SALE_COLUMNS
@@ -113,9 +114,65 @@ def test_a_misquoted_header_never_swallows_records_unnoticed(spark, tmp_path, wh
     lines = [csv_sale(), csv_sale(product_description="two\nlines"), csv_sale()]
     folder = write_files(tmp_path, {name: [header, *lines] for name, header in headers.items()})
     verdicts = TYPED_LOAD.inspect_files(read_records(spark, folder, whole_file_bytes)).collect()
-    assert len(verdicts) == len(headers)
-    for verdict in verdicts:
-        assert verdict.refusal or verdict.record_count == len(lines)
+    assert_same_rows(verdicts, [("open.csv", 2, "record 0: layout"), ("stray.csv", 3, None)])
+
+
+def split_into_records(content: str) -> list[str | None]:
+    """A file's records, read character by character."""
+    texts, state = [""], "start"
+    for char in content.removesuffix("\n") + "\n":
+        if state != "quoted" and char in ",\n":
+            state = "start"
+        elif char == '"':
+            state = {"quoted": "closed", "plain": "plain"}.get(state, "quoted")
+        elif state != "quoted":
+            state = "plain"
+        texts[-1:] = [texts[-1], ""] if (char, state) == ("\n", "start") else [texts[-1] + char]
+    records = [
+        None if "\n" in text and split_strictly(text.removesuffix("\r")) is None else text
+        for text in (texts if state == "quoted" else texts[:-1])
+    ]
+    ending = "\r" if (records[0] or "").endswith("\r") else ""
+    return [text and text.removesuffix(ending) for text in records]
+
+
+@pytest.mark.parametrize("whole_file_bytes, block", [(WHOLE_FILE_BYTES, 999), (0, 999), (0, 37)])
+def test_any_file_has_the_same_records_at_every_size(spark, tmp_path, whole_file_bytes, block):
+    chance, expected = random.Random(2), []
+    for name in map(str, range(30)):
+        parts = ['"', '""', ",", "\n", "\r\n", "a", ',"a\n\nb",']
+        content = "".join(chance.choices(parts, k=chance.randint(1, 70)))
+        (tmp_path / name).write_bytes(content.encode())
+        expected += [(name, *record) for record in enumerate(split_into_records(content))]
+    with session_settings(spark, SMALL_BLOCKS | {"spark.sql.files.maxPartitionBytes": str(block)}):
+        assert_same_rows(read_records(spark, str(tmp_path), whole_file_bytes).collect(), expected)
+
+
+def test_a_really_large_file_with_a_stray_quote_in_its_header_loads(spark, tmp_path):
+    lines = ['size 12"', *[csv_sale(product_description="x" * 20_000)] * 1800]
+    records = read_records(spark, write_files(tmp_path, {"large.csv": lines}))
+    assert (tmp_path / "large.csv").stat().st_size > WHOLE_FILE_BYTES
+    assert TYPED_LOAD.inspect_files(records).collect() == [("large.csv", 1800, None)]
+
+
+def test_audits_and_loads_refuse_the_same_files(spark, make_data, tmp_path):
+    quoted, empty = csv_sale(supplier_country="a,b"), csv_sale(supplier_country=None)
+    files = {
+        "crlf quoted": [f"{HEADER}\r", f"{quoted}\r"],
+        "crlf empty": [f"{HEADER}\r", f"{empty}\r"],
+        "lf quoted": [HEADER, f"{quoted}\r"],
+        "lf empty": [HEADER, f"{empty}\r"],
+        "marked": ["\ufeff" + HEADER.replace("id", '"id"', 1), quoted],
+    }
+    data_dir = make_data(csv_typed=as_records(files), csv_text=as_records(files))
+    records = read_records(spark, write_files(tmp_path, files))
+    verdicts = csv_loads.file_verdicts({"typed": records, "text": records}).collect()
+    assert_same_rows(audits.csv_file_verdicts(spark, data_dir).collect(), verdicts)
+    assert_same_rows(sql_rows(data_dir, "audits/csv_file_verdicts"), verdicts)
+    refused = {(row.source, row.file_name) for row in verdicts if row.refusal}
+    assert refused == {("typed", "crlf empty"), ("typed", "lf quoted"), ("text", "lf quoted")}
+    faulty = {row.file_name for row in audits.csv_typed_faults(spark, data_dir).collect()}
+    assert faulty == {"crlf empty", "lf quoted"}
 
 
 def test_typed_load_goes_by_position_and_refuses_bad_files_whole(store, tmp_path, caplog):

@@ -21,7 +21,7 @@ from tillhouse.scratch import materialize
 from tillhouse.sources import csv_typed
 from tillhouse.sources.columns import NATURAL_KEYS
 from tillhouse.sources.csv_loads import file_verdicts
-from tillhouse.sources.csv_records import read_record_table
+from tillhouse.sources.csv_records import as_loaded, read_record_table
 from tillhouse.sources.feed import read_feed, valid_sales
 from tillhouse.sources.sales import read_sales, read_sources
 from tillhouse.store import open_store
@@ -29,16 +29,13 @@ from tillhouse.store import open_store
 
 def csv_typed_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every layout, not-null and type fault in the typed CSV records."""
-    return csv_typed.record_faults(read_record_table(spark, f"{data_dir}/csv_typed.parquet"))
+    return csv_typed.record_faults(_waiting_records(spark, data_dir, "typed"))
 
 
 def csv_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of both CSV loads: each file's record count, and why it would be refused."""
     return file_verdicts(
-        {
-            "typed": read_record_table(spark, f"{data_dir}/csv_typed.parquet"),
-            "text": read_record_table(spark, f"{data_dir}/csv_text.parquet"),
-        }
+        {source: _waiting_records(spark, data_dir, source) for source in ("typed", "text")}
     )
 
 
@@ -111,3 +108,7 @@ def supplier_attribution_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_dimension_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, supplier and product names that differ only by case, outer spaces or one typo."""
     return spellings.similar_names(read_sales(spark, data_dir))
+
+
+def _waiting_records(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    return as_loaded(read_record_table(spark, f"{data_dir}/csv_{source}.parquet"))

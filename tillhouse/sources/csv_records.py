@@ -4,28 +4,35 @@ Fields are comma-separated. Double-quoted ones may hold commas, line breaks and
 a backslash is an ordinary character. Spark's CSV reader can't serve the loads: it lets stray quotes
 pass, applies one header to all files, and reads a file with line breaks in a single task. So files
 are read as text and taken apart with the patterns below.
+
+Where a record ends follows from one rule at every file size: a quote opens a field only at the
+field's start, and a line feed outside such quotes ends the record.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import lookup
 from tillhouse.scratch import materialize
 from tillhouse.store import ddl
 
 RECORD_COLUMNS = {"file_name": "string", "record_no": "bigint", "record_text": "string"}
 
-# Files up to this size are taken apart by one task each, without a shuffle.
+# Files up to this size are taken apart by one task each, without a shuffle. No result differs.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-FIELD_PATTERN = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",\n]*+)'
+_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
+FIELD_PATTERN = rf'(?>{_OPENED}"|[^",\n]*+)'
 _RECORD = rf"{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+"
-# Where quoting is broken the record ends with its line, so the following records are still found.
-_NEXT_RECORD = rf"\G(?!\z)({_RECORD}\r?|[^\n]*+)(?:\n|\z)"
+# These also take in fields with stray quotes, which break their record but don't move its end.
+_ANY_FIELD = rf'(?:{_OPENED}"?+)?+[^,\n]*+'
+_NEXT_RECORD = rf"\G(?!\z)({_ANY_FIELD}(?:,{_ANY_FIELD})*+)\n?"
+_ENDS_IN_QUOTES = rf"\A(?:{_ANY_FIELD},)*+{_OPENED}\z"
 
 _QUOTED_FIELDS = rf"""CASE
     WHEN NOT contains(record_text, '"') AND NOT contains(record_text, '\n')
@@ -57,20 +64,25 @@ def read_records(
 ) -> DataFrame:
     """The records of the UTF-8 files in a flat folder, numbered from 0 (the header) per file.
 
-    Records end with LF or CRLF, which is not part of ``record_text``. In a large file, lines that
-    broken quoting has run together become one record with a null text.
+    Line endings are as ``as_loaded`` says. Lines that broken quoting has run together, or that an
+    unclosed quote has swallowed, become one record with a null text.
     """
     files = spark.read.text(paths, wholetext=True)
     records = _records_of_small_files(files.where(f"_metadata.file_size <= {whole_file_bytes}"))
     lines = spark.read.text(paths, lineSep="\n").where(f"_metadata.file_size > {whole_file_bytes}")
     if not lines.isEmpty():
-        records = records.union(_records_of_large_files(lines))
-    return records.selectExpr(
-        "file_name",
-        "CAST(record_no AS bigint) AS record_no",
-        r"IF(endswith(record_text, '\r'), left(record_text, length(record_text) - 1), record_text)"
-        " AS record_text",
-    )
+        records = records.unionByName(_with_line_ending(_records_of_large_files(lines)))
+    return _without_line_ending(records)
+
+
+def as_loaded(records: DataFrame) -> DataFrame:
+    """The records of a table as a load finds them once they are written to files.
+
+    A byte order mark is dropped. If a header ends in a carriage return, its file's lines end in
+    CRLF, and none keeps that character. In any other file it belongs to the last value.
+    """
+    text = f"IF(record_no = 0, {_without_mark('record_text')}, record_text)"
+    return _without_line_ending(_with_line_ending(records.withColumn("record_text", F.expr(text))))
 
 
 def with_fields(records: DataFrame) -> DataFrame:
@@ -78,11 +90,37 @@ def with_fields(records: DataFrame) -> DataFrame:
     return records.selectExpr("* EXCEPT (record_text)", f"{FIELDS} AS fields")
 
 
-def _records_of_small_files(files: DataFrame) -> DataFrame:
-    content = f"IF(startswith(value, {_BYTE_ORDER_MARK}), substring(value, 2), value)"
-    return files.selectExpr(_FILE_NAME, "value").selectExpr(
+def _without_mark(text: str) -> str:
+    return f"IF(startswith({text}, {_BYTE_ORDER_MARK}), substring({text}, 2), {text})"
+
+
+def _with_line_ending(records: DataFrame) -> DataFrame:
+    headers = records.where(r"record_no = 0 AND endswith(record_text, '\r')")
+    files = materialize(headers.selectExpr("file_name", "true AS is_crlf").distinct())
+    return lookup(records, files, ["file_name"], "left")
+
+
+def _without_line_ending(records: DataFrame) -> DataFrame:
+    shortened = "left(record_text, length(record_text) - 1)"
+    return records.selectExpr(
         "file_name",
-        f"posexplode(regexp_extract_all({content}, r'{_NEXT_RECORD}')) AS (record_no, record_text)",
+        "CAST(record_no AS bigint) AS record_no",
+        rf"IF(is_crlf AND endswith(record_text, '\r'), {shortened}, record_text) AS record_text",
+    )
+
+
+def _records_of_small_files(files: DataFrame) -> DataFrame:
+    ended = rf"concat({_without_mark('value')}, IF(endswith(value, '\n'), '', '\n')) AS value"
+    header = f"regexp_extract(value, r'{_NEXT_RECORD}')"
+
+    def sound(text: str) -> str:
+        return rf"IF(NOT contains({text}, '\n') OR {text} RLIKE r'\A{_RECORD}\r?\z', {text}, NULL)"
+
+    return (
+        files.selectExpr(_FILE_NAME, ended)
+        .selectExpr("*", rf"endswith({sound(header)}, '\r') AS is_crlf")
+        .selectExpr("*", f"posexplode(regexp_extract_all(value, r'{_NEXT_RECORD}')) AS (no, text)")
+        .selectExpr("file_name", "no AS record_no", f"{sound('text')} AS record_text", "is_crlf")
     )
 
 
@@ -103,49 +141,59 @@ def _records_of_large_files(lines: DataFrame) -> DataFrame:
         .groupBy(*record)
         .agg(F.expr(rf"IF(every(is_sound), array_join({in_order}, '\n'), NULL)"))
     )
-    return on_one_line.union(on_several_lines)
+    return on_one_line.union(on_several_lines).toDF(*RECORD_COLUMNS)
 
 
 def _place_lines(lines: DataFrame) -> DataFrame:
     """Give each line its record number and tell whether it starts and ends inside quotes.
 
-    A line starts a record if an even number of quotes precedes it in the file. Each block of the
-    file is counted on its own, for both states it can begin in; the block totals settle which.
+    Each block of a file is followed on its own from both states that it can begin in, 0 outside
+    quotes and 1 inside. Following the blocks in the same way then settles which one holds.
     """
     in_block = Window.partitionBy("file_name", "block").orderBy("position")
-    counted = (
-        lines.selectExpr(
-            _FILE_NAME,
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS position",
-            "value AS line",
-            """octet_length(value) - octet_length(replace(value, '"', '')) AS quotes""",
-        )
-        .withColumn("parity", (F.sum("quotes").over(in_block) - F.col("quotes")) % 2)
-        .withColumn("odd_lines", F.sum("parity").over(in_block))
-        .withColumn("even_lines", F.sum(1 - F.col("parity")).over(in_block))
+    steps = lines.selectExpr(
+        _FILE_NAME,
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS position",
+        "value AS line",
+        f"int(value RLIKE r'{_ENDS_IN_QUOTES}') AS from_0",
+        f"""int(concat('"', value) RLIKE r'{_ENDS_IN_QUOTES}') AS from_1""",
+    )
+    counted = _followed(steps, in_block).withColumns(
+        {f"ended_{state}": F.sum(1 - F.col(f"from_{state}")).over(in_block) for state in (0, 1)}
     )
 
-    earlier = Window.partitionBy("file_name").orderBy("block")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    record_starts = "IF(block_parity = 0, even_lines, odd_lines)"
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    outcomes = "from_0", "from_1", "ended_0", "ended_1"
+    ended = F.expr("IF(entry = 0, ended_0, ended_1)")
+    block_steps = counted.groupBy("file_name", "block").agg(
+        *[F.max_by(name, "position").alias(name) for name in outcomes]
+    )
     blocks = (
-        counted.groupBy("file_name", "block")
-        .agg(
-            F.sum("quotes").alias("quotes"),
-            F.max("odd_lines").alias("odd_lines"),
-            F.max("even_lines").alias("even_lines"),
-        )
-        .withColumn("block_parity", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2)
-        .withColumn("records_before", F.sum(F.expr(record_starts)).over(earlier))
-        .select("file_name", "block", "block_parity", "records_before")
+        _followed(block_steps, in_file)
+        .withColumn("entry", F.lag("from_0", default=0).over(in_file))
+        .select("file_name", "block", "entry", (F.sum(ended).over(in_file) - ended).alias("before"))
     )
-    return counted.join(blocks, ["file_name", "block"]).selectExpr(
+    state = F.expr("IF(entry = 0, from_0, from_1)")
+    return counted.join(blocks, ["file_name", "block"]).select(
         "file_name",
-        f"coalesce(records_before, 0) + {record_starts} - 1 AS record_no",
+        (F.col("before") + ended + state - 1).alias("record_no"),
         "block",
         "position",
         "line",
-        "parity != block_parity AS starts_inside",
-        "(parity + quotes) % 2 != block_parity AS ends_inside",
+        (F.coalesce(F.lag(state).over(in_block), "entry") == 1).alias("starts_inside"),
+        (state == 1).alias("ends_inside"),
     )
+
+
+def _followed(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Turn ``from_0`` and ``from_1``, where one step leads, into where all steps so far lead.
+
+    A step keeps the state, flips it, or sets it. So the state is the one last set, or else the
+    first, flipped once for every flip since.
+    """
+    flips = F.count_if(F.expr("from_0 > from_1")).over(order)
+    last_set = F.last(F.expr("IF(from_0 = from_1, from_0 + flips, NULL)"), ignorenulls=True)
+    states = {f"from_{n}": F.expr(f"(coalesce(last_set, {n}) + flips) % 2") for n in (0, 1)}
+    summed = steps.withColumn("flips", flips).withColumn("last_set", last_set.over(order))
+    return summed.withColumns(states).drop("flips", "last_set")

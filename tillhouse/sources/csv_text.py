@@ -23,9 +23,9 @@ def inspect_files(records: DataFrame) -> DataFrame:
         "file_name",
         F.expr(f"{FIELD_COUNT} AS field_count"),
         F.expr("IF(record_no = 0, record_text, NULL) AS header"),
-    ).count()
+    ).agg(F.expr("count_if(record_no > 0) AS records"))
     files = shapes.groupBy("file_name").agg(
-        F.expr("sum(IF(header IS NULL, count, 0)) AS record_count"),
+        F.expr("sum(records) AS record_count"),
         F.expr("max(header) AS record_text"),
         F.expr("any(field_count IS NULL) AS has_broken_quoting"),
         F.expr("min(field_count) < max(field_count) AS is_ragged"),
