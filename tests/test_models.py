@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from hashlib import md5
 from itertools import islice
 
 import numpy as np
@@ -17,7 +18,7 @@ from tillhouse.models import queries
 from tillhouse.models.categories import predict_categories
 from tillhouse.models.clusters import MEASURES, cluster_customers
 from tillhouse.models.forecast import backtest_revenue
-from tillhouse.models.recommendations import DAMPING_BUYERS, SUCCESSION, recommend_products
+from tillhouse.models.recommendations import DAMPING_BUYERS, HASH_FUNCTIONS, recommend_products
 from tillhouse.models.repeat_purchase import predict_repeat_purchase
 from tillhouse.sources.sales import read_sales
 
@@ -31,24 +32,26 @@ def split_in_time(data_dir: str) -> tuple[list[tuple], list[tuple]]:
 
 def score_whole_catalog(purchases: list[tuple], size: int) -> list[tuple]:
     """The recommendations by brute force: score every product for every customer."""
-    first_days = defaultdict(dict)
-    for customer, product, day in sorted(purchases, key=lambda row: row[2], reverse=True):
-        first_days[customer][product] = day
-    buyers = Counter(product for owned in first_days.values() for product in owned)
+    histories = defaultdict(set)
+    for customer, product, _ in purchases:
+        histories[customer].add(product)
+    buyers = Counter(product for owned in histories.values() for product in owned)
     catalog = sorted(buyers, key=lambda product: (-buyers[product], product))
 
+    def anchor(owned: set, seed: int) -> str:
+        return min(owned, key=lambda one: md5(b"%d:%d" % (seed, catalog.index(one) + 1)).digest())
+
     together = Counter()
-    for owned in first_days.values():
-        history = sorted(owned, key=lambda product: (owned[product], catalog.index(product)))
-        for gap in range(1, SUCCESSION + 1):
-            together.update([*zip(history, history[gap:]), *zip(history[gap:], history)])
+    for owned in histories.values():
+        anchors = {anchor(owned, seed) for seed in range(HASH_FUNCTIONS)}
+        together.update((one, other) for one in anchors for other in owned)
 
     lists = []
-    for customer, owned in first_days.items():
+    for customer, owned in histories.items():
         scores = {
-            other: max(together[own, other] / (buyers[own] + DAMPING_BUYERS) for own in owned)
-            for other in catalog
-            if other not in owned
+            new: max(together[own, new] / (together[own, own] + DAMPING_BUYERS) for own in owned)
+            for new in catalog
+            if new not in owned
         }
         best = sorted(scores, key=scores.get, reverse=True)[:size]
         lists += [(customer, rank, product) for rank, product in enumerate(best, start=1)]
@@ -215,3 +218,16 @@ def test_repeat_probabilities_exist_for_customers_who_all_look_alike(sales_of):
     predictions = predict_repeat_purchase(sales_of(*rows, sale(sale_date="12/31/2022"))).collect()
     assert len(predictions) == 12
     assert all(0 <= row.probability <= 1 for row in predictions)
+
+
+def test_purchases_years_apart_are_related(sales_of):
+    history = ["cage", *(f"seeds {number}" for number in range(6)), "perch"]
+    rows = [
+        sale(customer_email="old hand", product_name=name, sale_date=f"1/1/{2010 + year}")
+        for year, name in enumerate(history)
+    ]
+    rows += [sale(customer_email=number, product_name="popular") for number in range(5)]
+    rows += [sale(customer_email="beginner", product_name=name) for name in history[:2]]
+    lists = recommend_products(sales_of(*rows), size=6, holdout_days=0)
+    offered = lists.where("customer_email = 'beginner'").collect()
+    assert {row.product_name for row in offered} == set(history[2:])

@@ -14,8 +14,6 @@ from tillhouse.functions.money import as_money
 from tillhouse.scratch import materialize
 
 TEST_MONTHS = 3
-MONTHS_FOR_TREND = 6
-MONTHS_FOR_SEASON = 12
 # Ridge penalty of the waves with one and with two peaks a year, in months of evidence.
 WAVE_PENALTIES = {1: 0.5, 2: 24.0}
 TREND_PENALTY = 0.5
@@ -62,18 +60,14 @@ def backtest_revenue(sales: DataFrame, test_months: int = TEST_MONTHS) -> DataFr
 def forecast_weights(history: np.ndarray, future: np.ndarray) -> np.ndarray:
     """For each ``future`` month, the weight of each ``history`` month in its forecast.
 
-    Trend and season join the model only once the history is long enough to show them.
+    The penalties hold trend and season back while the history is too short to show them.
     """
     if not len(history):
         return np.zeros((len(future), 0))
     years = (np.concatenate([history, future]) - history.mean()) / 12
-    terms, penalties = [np.ones_like(years)], [0.0]
-    if len(history) >= MONTHS_FOR_TREND:
-        terms.append(years)
-        penalties.append(TREND_PENALTY)
-    if len(history) >= MONTHS_FOR_SEASON:
-        for peaks, penalty in WAVE_PENALTIES.items():
-            terms += [np.sin(2 * np.pi * peaks * years), np.cos(2 * np.pi * peaks * years)]
-            penalties += [penalty, penalty]
+    terms, penalties = [np.ones_like(years), years], [0.0, TREND_PENALTY]
+    for peaks, penalty in WAVE_PENALTIES.items():
+        terms += [np.sin(2 * np.pi * peaks * years), np.cos(2 * np.pi * peaks * years)]
+        penalties += [penalty, penalty]
     past, ahead = np.split(np.column_stack(terms), [len(history)])
     return ahead @ np.linalg.solve(past.T @ past + np.diag(penalties), past.T)

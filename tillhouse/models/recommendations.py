@@ -1,10 +1,13 @@
-"""Recommend products from what other buyers of a customer's products bought around then.
+"""Recommend products from what customers with a similar history bought.
 
-This is item-to-item collaborative filtering over purchase sequences. Two products are related when
-a customer bought them in close succession, so the model is linear in the purchases even for a
-customer, like the guest checkout, who has bought everything. A product's score for a customer is
-its strongest relation to one of their purchases. The lists are the exact best by that score over
-the whole catalog: no relation is dropped to save work.
+Customers are grouped by MinHash over all their products, as in Das et al., "Google News
+Personalization" (2007): each hash function names one product as a customer's anchor, and two
+customers share it as often as their histories overlap. An anchor is related to everything that its
+group ever bought, however long before or after. So every purchase counts, and the cost is linear in
+the purchases even for a customer, like the guest checkout, who has bought everything.
+
+A product's score for a customer is its strongest relation to one of their purchases, and the lists
+are the exact best by that score over the whole catalog.
 """
 
 from __future__ import annotations
@@ -20,9 +23,8 @@ from tillhouse.operators.stacking import stack
 from tillhouse.scratch import materialize
 
 RECOMMENDATIONS = 10
-# Purchases up to this many places apart in a customer's history are in close succession.
-SUCCESSION = 3
-# Damps the say of a product that few have bought.
+HASH_FUNCTIONS = 16
+# Damps the say of an anchor with a small group.
 DAMPING_BUYERS = 20
 
 
@@ -36,18 +38,17 @@ def recommend_products(
     learn from everything.
     """
     training = sales.where(F.col("sale_date") <= cutoff_date(sales, holdout_days))
-    first_day = F.min("sale_date").alias("first_day")
-    bought = materialize(training.groupBy("customer_email", "product_name").agg(first_day))
+    bought = materialize(training.select("customer_email", "product_name").distinct())
     # A product is known by its place in the order of popularity.
     buyers = bought.groupBy("product_name").agg(F.count("*").alias("buyers"))
     ordered = buyers.withColumn("rarity", -F.col("buyers"))
     catalog = number_rows(ordered, ["rarity", "product_name"], "product").drop("rarity")
 
     numbered = lookup(bought, catalog, ["product_name"]).drop("product_name")
-    in_order = running_totals(numbered, ["first_day", "product"], {"no": "1"}, ["customer_email"])
+    in_order = running_totals(numbered, ["product"], {"no": "1"}, ["customer_email"])
     purchases = materialize(
         in_order.selectExpr(
-            "customer_email", "running_no AS place", "overall_no AS history", "product", "buyers"
+            "customer_email", "running_no AS place", "overall_no AS history", "product"
         )
     )
 
@@ -105,17 +106,19 @@ def _related_candidates(purchases: DataFrame, size: int) -> DataFrame:
 
 
 def _relations(purchases: DataFrame) -> DataFrame:
-    """Each product's related products, ranked by the share of its buyers who took them nearby."""
-    following = purchases.selectExpr(
-        "customer_email",
-        f"explode(sequence(place + 1, place + {SUCCESSION})) AS place",
-        "product AS other",
-        "buyers AS other_buyers",
+    """Each anchor ``product``'s related ones, ranked by the share of its group who bought them."""
+    hashes = (f"substr(md5(concat({seed}, ':', product)), 1, 15)" for seed in range(HASH_FUNCTIONS))
+    anchors = [F.expr(f"min_by(product, bigint(conv({digits}, 16, 10)))") for digits in hashes]
+    customers = materialize(
+        purchases.groupBy("customer_email").agg(F.array_distinct(F.array(anchors)).alias("anchors"))
+    )
+    shared = lookup(purchases, customers, ["customer_email"]).selectExpr(
+        "explode(anchors) AS anchor", "product AS other"
     )
-    both_ways = following.join(purchases, ["customer_email", "place"]).selectExpr(
-        "stack(2, product, buyers, other, other, other_buyers, product) AS (product, buyers, other)"
+    counts = materialize(shared.groupBy(F.col("anchor").alias("product"), "other").count())
+    groups = counts.where("product = other").selectExpr("product", "count AS members")
+    pairs = lookup(counts.where("product != other"), groups, ["product"]).selectExpr(
+        "product", "other", f"count / (members + {DAMPING_BUYERS}) AS score"
     )
-    score = (F.count("*") / (F.col("buyers") + DAMPING_BUYERS)).alias("score")
-    pairs = both_ways.groupBy("product", "buyers", "other").agg(score).drop("buyers")
     ranked = running_totals(pairs, [F.desc("score"), "other"], {"no": "1"}, within=["product"])
     return ranked.withColumnsRenamed({"running_no": "closeness", "overall_no": "relations"})

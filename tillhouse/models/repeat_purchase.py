@@ -11,8 +11,6 @@ from tillhouse.models.holdout import HOLDOUT_DAYS, cutoff_date
 from tillhouse.scratch import materialize
 
 RIDGE_PENALTY = 1e-3
-# With fewer examples of either outcome than this, everyone gets the overall rate instead.
-MIN_EXAMPLES = 5
 
 
 def predict_repeat_purchase(sales: DataFrame, horizon_days: int = HOLDOUT_DAYS) -> DataFrame:
@@ -59,7 +57,8 @@ def _customers_at(visits: DataFrame, day: Column, horizon_days: int) -> DataFram
 def _fit(examples: DataFrame) -> Column:
     """The fitted probability, as an expression over ``features``."""
     [(total, repeated)] = examples.selectExpr("count(*)", "count_if(bought_again)").collect()
-    if min(repeated, total - repeated) < MIN_EXAMPLES:
+    if repeated in (0, total):
+        # With a single outcome there is nothing to tell apart.
         return F.lit((repeated + 1) / (total + 2))
     training = examples.select(
         array_to_vector("features").alias("features"),
