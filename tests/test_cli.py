@@ -43,6 +43,8 @@ def test_from_files_to_a_published_report(run, store, tmp_path, odd_dir):
     write_table(inbox / "first.parquet", "shop_feed", [message(1, product_name="New")])
     assert "|loaded|NULL|NULL|1|" in run("deliver", store.root, inbox)
     assert "|revenue_by_category|1|22.51|" in run("reports", store.root)
+    assert run("reconcile", store.root).count("gap0.00ok") == 9
+    assert "|New|" in run("sql", store.root, "SELECT product_name FROM reports.rpt_product_quality")
     assert "|yearly_trend|0|0|1|0|10.00|" in run("compare", store.root, earlier)
     assert "|New|" in run("export", store.root)
 

@@ -9,7 +9,7 @@ import pytest
 from tests.comparison import rows_of
 from tests.failures import Stopped, StoppingStore, data_files
 from tests.samples import message, sale
-from tillhouse.incremental.fact import append_sales
+from tillhouse.incremental.fact import append_sales, with_delivered_sales
 from tillhouse.incremental.intake import FEED_QUARANTINE, FEED_STAGING, take_in
 from tillhouse.incremental.members import upsert_customers
 from tillhouse.incremental.trend import MONTHLY_TREND, refresh_trend, write_trend
@@ -47,6 +47,7 @@ def test_customers_take_their_newest_valid_message_and_keep_their_ids(store, sal
     assert rows_of(touched) == [(2, "updated"), (3, "inserted"), (4, "inserted")]
 
     upsert_customers(store, delivery)
+    upsert_customers(store, delivery.where("message_id IN (5, 9)"))
     stored = store.read(CUSTOMERS.table).select("customer_id", "customer_email", "customer_age")
     assert rows_of(stored) == [(1, "m", 1), (2, "n", 32), (3, "a", 1), (4, "z", 1)]
 
@@ -110,3 +111,15 @@ def test_late_sales_correct_only_their_own_month(store, sales_of, delivery_of, s
     after = data_files(store, MONTHLY_TREND)
     refresh_trend(store, delivery)
     assert january < after == data_files(store, MONTHLY_TREND)
+
+
+def test_delivered_sales_count_from_their_append_until_the_next_rebuild(
+    store, sales_of, delivery_of
+):
+    sales, delivery = sales_of(sale()), delivery_of(message(1, product_reviews=7))
+    write_star(store, sales)
+    take_in(store, delivery.union(delivery_of(message(2))))
+    append_sales(store, delivery)
+    assert rows_of(with_delivered_sales(store, sales).select("product_reviews")) == [(1,), (7,)]
+    write_star(store, sales)
+    assert with_delivered_sales(store, sales).count() == 1

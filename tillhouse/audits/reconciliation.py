@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import as_money
+from tillhouse.incremental.fact import with_delivered_sales
 from tillhouse.marts import customers, periods, products, stores, suppliers
 from tillhouse.operators.stacking import stack
 from tillhouse.operators.totals import overall
@@ -28,10 +29,12 @@ ADDITIVE_SECTIONS = {
 def reconcile(store: Store, sales: DataFrame) -> DataFrame:
     """Compare stored staging, fact and additive report sections with the source ``sales``.
 
-    One row per layer. A mismatch shows as ``ok = false``; it doesn't fail the job.
+    One row per layer. A mismatch shows as ``ok = false``; it doesn't fail the job. Sales delivered
+    since the rebuild count as part of both the sources and staging.
     """
+    sales, staged = (with_delivered_sales(store, rows) for rows in (sales, store.read(STAGING)))
     layers = {
-        STAGING.name: _totals(store.read(STAGING), "sale_total_price", "1"),
+        STAGING.name: _totals(staged, "sale_total_price", "1"),
         FACT.name: _totals(store.read(FACT), "total_price", "1"),
     }
     for section, mart in ADDITIVE_SECTIONS.items():

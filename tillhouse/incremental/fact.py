@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import map_together
-from tillhouse.incremental.intake import not_yet_in
+from tillhouse.incremental.intake import FEED_STAGING, not_yet_in
 from tillhouse.incremental.members import add_new_members, largest_id
 from tillhouse.operators.ordering import number_rows
 from tillhouse.scratch import materialize
 from tillhouse.sources import feed
+from tillhouse.sources.columns import SALE_COLUMNS
 from tillhouse.store import Store
 from tillhouse.warehouse.dimensions import (
     CHILD_DIMENSIONS,
@@ -51,6 +52,16 @@ def append_sales(store: Store, delivery: DataFrame) -> DataFrame:
     return appended().join(sales, "message_id", "left_semi")
 
 
+def with_delivered_sales(store: Store, sales: DataFrame) -> DataFrame:
+    """``sales`` and, as flat rows, what deliveries added to the fact since its rebuild."""
+    if not store.exists(FEED_STAGING):
+        return sales
+    appended = store.read(FACT_WITH_MESSAGES).select("message_id")
+    delivered = store.read(FEED_STAGING).join(appended, "message_id", "left_semi")
+    narrowed = replace(FEED_STAGING, columns=SALE_COLUMNS).conform(delivered)
+    return sales.select(*SALE_COLUMNS).union(narrowed)
+
+
 def _add_members(store: Store, sales: DataFrame) -> dict[Dimension, DataFrame]:
     """Grow all dimensions, parents first; return the ids of the members that ``sales`` name."""
     ids: dict[Dimension, DataFrame] = {}

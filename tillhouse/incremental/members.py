@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,12 @@ from tillhouse.sources.sales import natural_keys
 from tillhouse.store import Store
 from tillhouse.warehouse.dimensions import CUSTOMERS, Dimension
 
+# Merged files also name the message that each customer's details come from. Readers of the
+# dimension don't see that, and in rebuilt files it reads as null, which is older than any message.
+VERSIONED_CUSTOMERS = replace(
+    CUSTOMERS.table, columns={**CUSTOMERS.table.columns, **feed.ENVELOPE_COLUMNS}
+)
+
 
 def add_new_members(store: Store, dimension: Dimension, members: DataFrame) -> DataFrame:
     """Append those of the delivered ``members`` that are new, and return the ids of them all."""
@@ -25,22 +33,24 @@ def add_new_members(store: Store, dimension: Dimension, members: DataFrame) -> D
 
 
 def upsert_customers(store: Store, delivery: DataFrame) -> DataFrame:
-    """Give each customer the details of their newest valid message in the delivery.
+    """Give each customer the details of their newest valid message of any delivery so far.
 
     Known emails keep their id and new ones are numbered on in email order. Only the id blocks with
     a touched customer are rewritten. Returns those customers as stored, with the ``action`` taken:
-    'updated' or 'inserted'. Apply deliveries in the order in which they were sent.
+    'updated' or 'inserted'. A message that comes late or again overwrites no newer one.
     """
-    table, order = CUSTOMERS.table, feed.MESSAGE_ORDER
+    table, order = VERSIONED_CUSTOMERS, feed.MESSAGE_ORDER
     details = feed.valid_deliveries(delivery).select(*CUSTOMERS.key, *order, *CUSTOMERS.attributes)
-    newest = materialize(latest_per_key(details, CUSTOMERS.key, order).drop(*order))
+    newest = materialize(latest_per_key(details, CUSTOMERS.key, order))
     known, new = _identified(store, CUSTOMERS, newest)
     touched = stack("action", {"updated": known, "inserted": new})
 
     actions = Lookup(touched.select("customer_id", "action"), ["customer_id"])
-    untouched = actions.join(store.read_partitions_of(table, touched), "left_anti")
-    store.replace_partitions(table, untouched.unionByName(touched.drop("action")))
-    return actions.join(store.read(table))
+    stored = store.read_partitions_of(table, touched)
+    versions = actions.join(stored, "left_semi").unionByName(touched.drop("action"))
+    merged = latest_per_key(versions, ["customer_id"], order)
+    store.replace_partitions(table, actions.join(stored, "left_anti").unionByName(merged))
+    return actions.join(store.read(CUSTOMERS.table))
 
 
 def id_remap(sales: DataFrame, added_sales: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import once
+from tillhouse.incremental.fact import with_delivered_sales
 from tillhouse.operators.members import per_member
 from tillhouse.scratch import materialize
 from tillhouse.store import Store
@@ -35,7 +36,11 @@ class WarehouseTotals:
     def __init__(self, store: Store):
         self.store = store
         self.products_sold = once(lambda: materialize(self.members_sold(PRODUCTS)))
-        self.products_rated = once(lambda: materialize(rated_products(staged_sales(store))))
+        self.products_rated = once(lambda: materialize(rated_products(self.flat_sales())))
+
+    def flat_sales(self) -> DataFrame:
+        """The sales behind the stored fact, with the columns that the fact leaves out."""
+        return with_delivered_sales(self.store, staged_sales(self.store))
 
     def members_sold(self, dimension: Dimension) -> DataFrame:
         """A stored dimension with each member's revenue, order count and units.
