@@ -144,3 +144,26 @@ def test_upserts_survive_snapshots_and_repeated_batches(store, frame):
             sink.write(store, frame(changes.items(), "item string, units int"), batch_id)
         expected |= changes
         assert rows_of(sink.read(store)) == sorted(expected.items())
+
+
+def test_monitor_counts_files_with_bracketed_names_once(store, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    write_table(inbox / "a [1].parquet", "shop_feed", [BALL, BALL])
+    write_table(inbox / "b [2].parquet", "shop_feed", [BALL])
+    await_all([feed.start_monitor(store, str(inbox), replace(OPTIONS, files_per_batch=2))])
+    assert rows_of(feed.FEED_MONITOR.read(store).select("deliveries", "messages")) == [(3, 1)]
+
+
+def test_a_best_seller_leaves_and_returns_while_batches_write_only_changes(
+    store, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(feed, "TOP_PRODUCTS", 1)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    waves = [[BALL, CAGE], [RETURNED_BALL], [message(5, product_name="Ball", sale_quantity=2)]]
+    for batch_id, (wave, best) in enumerate(zip(waves, ["Ball", "Cage", "Ball"])):
+        write_table(inbox / f"{batch_id}.parquet", "shop_feed", wave)
+        await_all([feed.start_top_products(store, str(inbox), OPTIONS)])
+        assert rows_of(feed.BEST_SELLERS.read(store).select("product_name")) == [(best,)]
+        assert feed.PRODUCT_TOTALS.read_batch(store, batch_id).count() == len(wave)

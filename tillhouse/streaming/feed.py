@@ -1,8 +1,4 @@
-"""Streams over a folder into which the till feed is delivered as Parquet files.
-
-Keep brackets, braces and wildcards out of the files' names. Spark reads a batch with such a name
-more than once, which changes no sale but inflates the monitor's count of deliveries.
-"""
+"""Streams over a folder into which the till feed is delivered as Parquet files."""
 
 from __future__ import annotations
 
@@ -85,17 +81,9 @@ FEED_MONITOR = UpsertSink(
     ),
     key=("hour_start",),
 )
-BEST_SELLERS = SnapshotSink(
-    live_table(
-        "top_products",
-        {
-            "rank_in_section": "int",
-            "product_name": "string",
-            "total_quantity": "bigint",
-            "revenue": MONEY,
-        },
-    )
-)
+_UNITS_SOLD = {"product_name": "string", "total_quantity": "bigint", "revenue": MONEY}
+PRODUCT_TOTALS = UpsertSink(live_table("product_totals", _UNITS_SOLD), key=("product_name",))
+BEST_SELLERS = SnapshotSink(live_table("top_products", {"rank_in_section": "int", **_UNITS_SOLD}))
 SINKS = (
     STAGING,
     QUARANTINE,
@@ -103,6 +91,7 @@ SINKS = (
     PARKED_SALES,
     PRODUCTS,
     MONTHLY_TREND,
+    PRODUCT_TOTALS,
     BEST_SELLERS,
     CUSTOMER_CHECKS,
     FEED_MONITOR,
@@ -180,7 +169,8 @@ def start_top_products(
 ) -> StreamingQuery:
     """Replace ``BEST_SELLERS`` after every batch.
 
-    Returns can push a product off the list and let another on, so all products' totals are kept.
+    Returns can push a product off the list and let another on, so all products' totals are kept in
+    ``PRODUCT_TOTALS``. A batch writes only those that it changes.
     """
     deliveries = _deliveries(store, folder, options)
     sales = feed.valid_sales(deliveries, "product_name", "sale_quantity", "sale_total_price")
@@ -188,11 +178,11 @@ def start_top_products(
         F.sum("sale_quantity").alias("total_quantity"), F.sum("sale_total_price").alias("revenue")
     )
 
-    def write_batch(products: DataFrame, batch_id: int) -> None:
-        best = top_ranked(products, TOP_PRODUCTS, by="total_quantity", ties="product_name")
-        BEST_SELLERS.write(store, best, batch_id)
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        PRODUCT_TOTALS.write(store, changed, batch_id)
+        BEST_SELLERS.write(store, _best_sellers(store, batch_id), batch_id)
 
-    return start(store, BEST_SELLERS.table, totals, write_batch, options, output_mode="complete")
+    return start(store, BEST_SELLERS.table, totals, write_batch, options, output_mode="update")
 
 
 def start_customer_checks(
@@ -217,13 +207,19 @@ def start_monitor(
 
     Hours are those of ``sent_at`` in UTC. A sale is late if it is dated before the day it was sent.
     """
-    deliveries = _deliveries(store, folder, options).withColumn("hour_start", utc_hour("sent_at"))
     is_late = F.expr(parse_or_null("sale_date", "date")) < utc_date("sent_at")
-    checked = deliveries.select(
-        "message_id", "hour_start", feed.is_valid().alias("is_valid"), is_late.alias("is_late")
+    checked = _deliveries(store, folder, options).select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        "_metadata.row_index",
+        "message_id",
+        utc_hour("sent_at").alias("hour_start"),
+        feed.is_valid().alias("is_valid"),
+        is_late.alias("is_late"),
     )
-    messages = feed.once_each(checked)
-    events = stack("kind", {"delivery": deliveries.select("hour_start"), "message": messages})
+    # Spark reads a batch's files once more for each name in it that looks like a pattern.
+    deliveries = checked.dropDuplicates(["file", "row_index"]).select("hour_start")
+    messages = feed.once_each(checked.drop("file", "row_index"))
+    events = stack("kind", {"delivery": deliveries, "message": messages})
     hours = events.groupBy("hour_start").agg(
         F.expr("count_if(kind = 'delivery') AS deliveries"),
         F.expr("count_if(kind = 'message') AS messages"),
@@ -233,6 +229,28 @@ def start_monitor(
     return _start_upserts(store, FEED_MONITOR, hours, options)
 
 
+def _best_sellers(store: Store, batch_id: int) -> DataFrame:
+    """The list after a batch, from the list before it and the totals that the batch changed.
+
+    Any other product is behind the last of the old list. So all totals are read only if returns
+    have left the new list's last one behind that too.
+    """
+
+    def ranked(products: DataFrame) -> DataFrame:
+        return top_ranked(products, TOP_PRODUCTS, by="total_quantity", ties="product_name")
+
+    def last_place(best: DataFrame) -> list[tuple]:
+        places = sorted((-row.total_quantity, row.product_name) for row in best.collect())
+        return places[TOP_PRODUCTS - 1 :]
+
+    earlier = [batch for batch in BEST_SELLERS.batch_ids(store) if batch < batch_id]
+    before = BEST_SELLERS.read_batches(store, earlier[-1:]).select(*_UNITS_SOLD)
+    changed = PRODUCT_TOTALS.read_batch(store, batch_id)
+    after = ranked(before.join(changed, "product_name", "left_anti").union(changed))
+    bar = last_place(before)
+    return ranked(PRODUCT_TOTALS.read(store)) if bar and last_place(after) > bar else after
+
+
 def _deliveries(store: Store, folder: str, options: StreamOptions) -> DataFrame:
     reader = store.spark.readStream.schema(ddl(feed.FEED_COLUMNS))
     return reader.options(**options.file_source()).parquet(folder)

@@ -41,6 +41,11 @@ class BatchFolders:
         """The rows of some of the ``batch_ids``, each with its batch."""
         return store.read_folders(self._by_batch(), [f"{BATCH}={batch}" for batch in batch_ids])
 
+    def read_batch(self, store: Store, batch_id: int) -> DataFrame:
+        """The rows, if any, that one batch wrote."""
+        has_rows = store.exists(self.table, f"{BATCH}={batch_id}")
+        return self.read_batches(store, [batch_id] if has_rows else []).drop(BATCH)
+
     def _by_batch(self) -> Table:
         columns = {**self.table.columns, BATCH: "bigint"}
         return replace(self.table, columns=columns, partitions={BATCH: BATCH})
@@ -52,11 +57,6 @@ class AppendSink(BatchFolders):
     def read(self, store: Store) -> DataFrame:
         return self.read_batches(store, self.batch_ids(store)).drop(BATCH)
 
-    def read_batch(self, store: Store, batch_id: int) -> DataFrame:
-        """The rows, if any, that one batch added."""
-        has_rows = store.exists(self.table, f"{BATCH}={batch_id}")
-        return self.read_batches(store, [batch_id] if has_rows else []).drop(BATCH)
-
 
 class SnapshotSink(BatchFolders):
     """A small table that every batch replaces. A reader always finds a complete version."""
