@@ -161,7 +161,7 @@ def test_components_follow_long_chains_stars_and_cycles(frame):
     assert_same_rows(component_roots(frame(edges, "a int, b int")).collect(), expected)
 
 
-@pytest.mark.parametrize(("min_baskets", "slice_items"), [(4, 256), (4, 3), (1, 3)])
+@pytest.mark.parametrize(("min_baskets", "slice_items"), [(4, 256), (4, 3), (5, 8), (1, 3)])
 def test_itemsets_equal_counting_every_subset(frame, monkeypatch, min_baskets, slice_items):
     monkeypatch.setattr(itemsets, "SLICE_ITEMS", slice_items)
     chance = random.Random(4)
@@ -188,6 +188,13 @@ def test_one_giant_basket_does_not_cost_its_square(spark):
     assert found.groupBy(F.size("items"), "basket_count").count().collect() == [(2, 2, 50_000)]
 
 
+def test_many_giant_baskets_do_not_cost_their_squares(spark):
+    giants = spark.range(300_000).selectExpr("-1 - id % 12 AS basket", "id div 3 AS item")
+    pairs = spark.range(200_000).selectExpr("id div 16 * 8 + id % 8 AS basket", "id div 2 AS item")
+    found = itemsets.frequent_itemsets(giants.union(pairs), min_baskets=5, max_size=3)
+    assert found.groupBy(F.size("items"), "basket_count").count().collect() == [(2, 5, 50_000)]
+
+
 def test_near_texts_equal_comparing_all_pairs(frame):
     texts = ["".join(letters) for size in (1, 2, 3) for letters in product("aé🐕", repeat=size)]
     rows = [(number, "x", text) for number, text in enumerate([*texts, "aa", "aa"])]

@@ -32,17 +32,21 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int) -> D
     A frequent set lies in at least one basket besides the ``min_baskets - 1`` largest. So those
     never propose sets, which keeps a giant basket from costing the square of its size. They still
     count: each item carries one bit for each of them that it is in.
+
+    Likewise, an item that is in fewer than ``min_baskets`` wide baskets is paired in none of them,
+    because a narrow one proposes each of its frequent sets. It carries those few baskets as
+    ``unpaired``, and a proposed set is then looked up in them.
     """
     if max_size < 2 or min_baskets < 1:
         raise ValueError("sets have at least two items and lie in at least one basket")
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     baskets = materialize(sizes.withColumn("basket_no", F.monotonically_increasing_id()))
-    occurrences = _frequent_items(contents, baskets, min_baskets)
+    marked = materialize(_numbered(contents, baskets, min_baskets))
+    occurrences = _frequent_items(marked, min_baskets)
     levels = []
     for size in range(2, max_size + 1):
         extended = _extend(materialize(occurrences))
-        count = F.expr("count(*) + bit_count(min(in_largest)) AS basket_count")
-        counted = extended.groupBy("prefix", "item").agg(count)
+        counted = _counted(extended, marked.where("slices > 1"), min_baskets)
         frequent = materialize(counted.where(F.col("basket_count") >= min_baskets))
         levels.append(frequent.selectExpr("array_append(prefix, item) AS items", "basket_count"))
         occurrences = lookup(extended, frequent, ["prefix", "item"], "left_semi")
@@ -50,35 +54,62 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int) -> D
     return reduce(DataFrame.union, levels).withColumn("support", support)
 
 
-def _frequent_items(contents: DataFrame, baskets: DataFrame, min_baskets: int) -> DataFrame:
-    """The frequent items of all but the largest baskets, as sets with an empty ``prefix``.
-
-    From here on a basket is known by its number, and those with a single item are gone.
-    """
+def _numbered(contents: DataFrame, baskets: DataFrame, min_baskets: int) -> DataFrame:
+    """The contents of baskets with several items, by basket number, with the largest ones' bits."""
     wide = baskets.where(F.col("size") > SLICE_ITEMS)
     largest = top_ranked(wide, min(min_baskets - 1, _BITS_PER_MASK), "size", "basket_no", "place")
     bits = F.broadcast(largest.selectExpr("basket_no", "shiftleft(1L, place - 1) AS bit"))
-    marked = materialize(
-        lookup(contents, baskets.where("size > 1"), ["basket"])
-        .join(bits, "basket_no", "left")
-        .selectExpr("basket_no", f"int(ceil(size / {SLICE_ITEMS})) AS slices", "item", "bit")
-    )
+    slices = f"int(ceil(size / {SLICE_ITEMS})) AS slices"
+    several = lookup(contents, baskets.where("size > 1"), ["basket"])
+    marked = several.join(bits, "basket_no", "left")
+    return marked.selectExpr("basket_no AS basket", slices, "item", "bit")
+
+
+def _frequent_items(marked: DataFrame, min_baskets: int) -> DataFrame:
+    """The frequent items where they must be paired, as sets with an empty ``prefix``."""
     items = marked.groupBy("item").agg(
-        F.count("*").alias("baskets"), F.expr("bit_or(coalesce(bit, 0L)) AS in_largest")
+        F.count("*").alias("baskets"),
+        F.expr("bit_or(coalesce(bit, 0L)) AS in_largest"),
+        F.expr(f"count_if(slices > 1) >= {min_baskets} AS often_wide"),
     )
     frequent = materialize(items.where(F.col("baskets") >= min_baskets).drop("baskets"))
-    return lookup(marked.where("bit IS NULL"), frequent, ["item"]).selectExpr(
-        "basket_no AS basket", "slices", "slice(array(item), 1, 0) AS prefix", "item", "in_largest"
+    occurrences = lookup(marked.where("bit IS NULL"), frequent, ["item"])
+    is_paired = F.expr("slices = 1 OR often_wide")
+    skipped = F.sort_array(F.collect_list("basket")).alias("skipped")
+    unpaired = materialize(occurrences.where(~is_paired).groupBy("item").agg(skipped))
+    return lookup(occurrences.where(is_paired), unpaired, ["item"], "left", marked).selectExpr(
+        "basket",
+        "slices",
+        "slice(array(item), 1, 0) AS prefix",
+        "item",
+        "in_largest",
+        "IF(often_wide, NULL, coalesce(skipped, array())) AS unpaired",
+    )
+
+
+def _counted(extended: DataFrame, wide: DataFrame, min_baskets: int) -> DataFrame:
+    """The exact ``basket_count`` of every proposed set that can be frequent."""
+    count = F.expr("count(*) + bit_count(min(in_largest)) AS found")
+    proposed = extended.groupBy("prefix", "item", "unpaired").agg(count)
+    at_most = F.expr("found + zeroifnull(array_size(unpaired))")
+    hopeful = materialize(proposed.where(at_most >= min_baskets))
+    members = hopeful.selectExpr("prefix", "item", "explode(unpaired) AS basket").selectExpr(
+        "*", "explode(array_append(prefix, item)) AS member"
     )
+    present = members.join(wide.selectExpr("basket", "item AS member"), ["basket", "member"])
+    whole = present.groupBy("prefix", "item", "basket").count().where("count > size(prefix)")
+    counts = hopeful.drop("unpaired").union(whole.selectExpr("prefix", "item", "1L"))
+    return counts.groupBy("prefix", "item").agg(F.sum("found").alias("basket_count"))
 
 
 def _extend(occurrences: DataFrame) -> DataFrame:
     """Within each basket, join sets with the same prefix into sets of one more item."""
     shorter = occurrences.selectExpr(
-        "* EXCEPT (item, in_largest)",
+        "* EXCEPT (item, in_largest, unpaired)",
         "pmod(hash(item), slices) AS slice",
         "item AS last_item",
         "in_largest AS shorter_in_largest",
+        "unpaired AS before",
     )
     added = occurrences.selectExpr("*", "explode(sequence(0, slices - 1)) AS slice")
     return (
@@ -90,5 +121,6 @@ def _extend(occurrences: DataFrame) -> DataFrame:
             "array_append(prefix, last_item) AS prefix",
             "item",
             "in_largest & shorter_in_largest AS in_largest",
+            "coalesce(array_intersect(before, unpaired), before, unpaired) AS unpaired",
         )
     )
