@@ -8,7 +8,7 @@ import pytest
 
 from tillhouse.catalog import QUERIES
 from tillhouse.sources.sales import read_sales
-from tillhouse.warehouse.fact import SALE_ORDER, id_lookups, with_dimension_ids
+from tillhouse.warehouse.fact import SALE_ORDER, counted_id_lookups, with_dimension_ids, write_fact
 
 
 @pytest.fixture
@@ -51,10 +51,23 @@ def test_large_dimensions_are_shuffled_and_resolved_keys_are_left_behind(
     spark, odd_dir, as_if_large, plan_of
 ):
     sales = read_sales(spark, odd_dir)
-    lookups = id_lookups(spark, lambda dimension: dimension.ids_from_sales(sales))
+    lookups = counted_id_lookups(sales)
     plan = plan_of(with_dimension_ids(sales, lookups).select(*SALE_ORDER))
 
     broadcasts = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", plan)
     assert broadcasts and all("_pieces" in columns for columns in broadcasts)
     shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*sale_date.*)", plan)
     assert ["customer_email" in columns for columns in shuffles] == [True, False, False, False]
+
+
+def test_the_fact_reads_its_sales_twice_without_broadcasts(spark, odd_dir, store, as_if_large):
+    sales, rows_read = read_sales(spark, odd_dir), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    watched = sales.mapInArrow(count, sales.schema)
+    fact = write_fact(store, watched, counted_id_lookups(watched))
+    assert rows_read.value == 2 * fact.count() == 2 * sales.count()

@@ -20,11 +20,13 @@ class Lookup:
 
     It is broadcast only if it is within the session's broadcast threshold. Otherwise both sides
     are shuffled, with each hot key split over several tasks. The table is read more than once, so
-    it should be stored or checkpointed.
+    it should be stored or checkpointed. ``key_counts``, the ``count`` of each key among the rows to
+    be joined, spares the search for hot keys.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str]):
+    def __init__(self, table: DataFrame, on: Sequence[str], key_counts: DataFrame | None = None):
         self.table = table
+        self.key_counts = key_counts
         self.on = list(on)
         self.is_small = fits_broadcast(table)
 
@@ -37,7 +39,7 @@ class Lookup:
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
-        hot = HotKeys(rows if keys_from is None else keys_from, self.on)
+        hot = HotKeys(rows if keys_from is None else keys_from, self.on, self.key_counts)
         joined = hot.split(rows).join(hot.replicate(self.table), [*self.on, "_salt"], how)
         return joined.drop("_salt")
 

@@ -21,12 +21,14 @@ class HotKeys:
     They are found in a sample of ``rows``, which affects the balance of tasks but never a result.
     Each holds a minimum share of the sample, so there are fewer of them than
     ``PIECES_PER_PARTITION`` times the number of shuffle partitions, and they are safe to broadcast.
+    A caller that knows each key's ``count`` passes those ``counts``, and the rows aren't read.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
+    def __init__(self, rows: DataFrame, on: Sequence[str], counts: DataFrame | None = None):
         self.on = list(on)
         partitions = shuffle_partitions(rows.sparkSession)
-        counts = rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*on).count()
+        if counts is None:
+            counts = rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*on).count()
         share = F.try_divide(F.col("count"), counts.agg(F.sum("count")).scalar())
         pieces = F.ceil(share * PIECES_PER_PARTITION * partitions).cast("int")
         self.pieces = materialize(counts.select(*on, pieces.alias("_pieces")).where("_pieces > 1"))

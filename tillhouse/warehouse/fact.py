@@ -10,6 +10,7 @@ from tillhouse.concurrency import map_together
 from tillhouse.functions.money import MONEY
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.ordering import number_rows
+from tillhouse.scratch import materialize
 from tillhouse.store import Store, Table
 from tillhouse.warehouse.dimensions import CUSTOMERS, PRODUCTS, SELLERS, STORES, Dimension
 
@@ -56,6 +57,19 @@ def id_lookups(spark: SparkSession, ids_of: Callable[[Dimension], DataFrame]) ->
     )
 
 
+def counted_id_lookups(sales: DataFrame) -> list[Lookup]:
+    """The ``id_lookups`` of a rebuild from ``sales``. One pass yields all ids and hot keys."""
+    keys = [dimension.key[0] for dimension in FACT_DIMENSIONS]
+    counts = materialize(sales.unpivot([], keys, "name", "value").groupBy("name", "value").count())
+
+    def ids_of(dimension: Dimension) -> Lookup:
+        [key] = dimension.key
+        members = counts.where(counts["name"] == key).selectExpr(f"value AS {key}", "count")
+        return Lookup(number_rows(members.select(key), [key], dimension.id_column), [key], members)
+
+    return map_together(sales.sparkSession, ids_of, FACT_DIMENSIONS)
+
+
 def stored_id_lookups(store: Store) -> list[Lookup]:
     """The ``id_lookups`` of the stored dimensions."""
     return id_lookups(store.spark, lambda dimension: dimension.stored_ids(store))

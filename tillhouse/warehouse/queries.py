@@ -12,7 +12,7 @@ from tillhouse.sources.sales import read_sales, read_sources
 from tillhouse.store import open_store
 from tillhouse.warehouse import dimensions
 from tillhouse.warehouse.export import export_from_sales
-from tillhouse.warehouse.fact import id_lookups, write_fact
+from tillhouse.warehouse.fact import counted_id_lookups, write_fact
 from tillhouse.warehouse.staging import write_staging
 
 
@@ -54,8 +54,7 @@ def dim_pets(spark: SparkSession, data_dir: str, target: str | None = None) -> D
 def fact_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every sale with its four dimension ids and a gap-free sale id in date order."""
     sales = read_sales(spark, data_dir)
-    lookups = id_lookups(spark, lambda dimension: dimension.ids_from_sales(sales))
-    return write_fact(open_store(spark, target), sales, lookups)
+    return write_fact(open_store(spark, target), sales, counted_id_lookups(sales))
 
 
 def sales_wide_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
