@@ -23,8 +23,8 @@ AWKWARD_TEXTS = [
     "x",
     "  two  spaces   and a tail  ",
     "line\n \n\n  indented\r\nnext\n",
-    "no  break   em   é  ß \x85  x \x1c  y",
-    "▁marker ▁▁ 漢字 😀😀 ﬁ \x00 � it's 'll",
+    "no\u00a0 break\u2003  em\u2029  é  ß \x85  x \x1c  y",
+    "▁marker ▁▁ 漢字 😀😀 ﬁ \x00 \ufffd it's 'll",
     "<s> </s>  <|endoftext|>\n <|endoftext|> <unk> <0x0A>",
     " " * 40 + "deep" + " " * 17,
 ]

@@ -74,7 +74,7 @@ def test_swaps_empty_bins_that_best_fit_needs():
 
 def test_word_by_word_ids_are_the_tokenizers_own(path):
     chance, tokenizer = random.Random(0), Tokenizer.from_file(path)
-    parts = [*" \n\t\r\x1c\x85\xa0     　éa1.😀", " ", "  ", "'s"]
+    parts = [*" \n\t\r\x1c\x85\xa0\u1680\u2003\u2029\u202f\u205f\u3000éa1.😀", " ", "  ", "'s"]
     encoder = WordwiseEncoder(Path(path).read_text("utf-8"))
     for _ in range(3):
         texts = ["".join(chance.choices([*parts, "<|endoftext|>"], k=12)) for _ in range(2000)]

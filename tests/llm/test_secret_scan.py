@@ -36,7 +36,7 @@ def test_running_entropy_equals_that_of_each_window(run, window):
         (f'😀 API_Key" : "{HEX}"', [("assign", HEX), ("hex", HEX)]),
         ("passwd=twelve.chars token=eleven.char", [("assign", "twelve.chars")]),
         ("token=secret: long.enough.value", []),
-        ("ſecret=long.enough.value toKen=long.enough.value", []),
+        ("ſecret=long.enough.value to\u212aen=long.enough.value", []),
         ("AKIA" + "Q" * 13 + " xAKIA" + "Q" * 14, [("access", "AKIA" + "Q" * 14)]),
         (f"{HEX[:15]} z{HEX[:16]}z", [("hex", HEX[:16])]),
         (f"see {RANDOM_KEY}.", [("entropy", RANDOM_KEY)]),
