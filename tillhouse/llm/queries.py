@@ -1,7 +1,7 @@
 """Each operator applied to a whole table of a data folder, with the settings for production.
 
-The folder holds ``documents``, ``pages``, ``conversations`` and ``embeddings`` as Parquet. The
-environment variable ``TOKENIZER_DIR`` names the folder with the tokenizers' files.
+The folder holds ``documents``, ``pages`` and ``embeddings`` as Parquet. The environment variable
+``TOKENIZER_DIR`` names the folder with the tokenizers' files.
 """
 
 from __future__ import annotations
