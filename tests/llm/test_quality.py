@@ -50,7 +50,8 @@ def test_filter_keeps_repeated_rows_and_all_columns(frame):
 
 
 def test_query_equals_its_sql(spark, frame, generated_dir, tmp_path):
-    texts = [*AWKWARD_TEXTS * 2, "a b\na b\n\n\n a b\n", "la " * 50_000, " ".join(prose(4, 200_000))]
+    texts = [*AWKWARD_TEXTS * 2, "a b\na b\n\n\n a b\n", "la " * 50_000]
+    texts.append(" ".join(prose(4, 200_000)))
     frame(list(enumerate(texts)), DOCUMENT).write.parquet(str(tmp_path / "documents.parquet"))
     for folder in (generated_dir, str(tmp_path)):
         result = queries.document_quality(spark, folder)

@@ -35,7 +35,8 @@ def fits(rule: UrlRule, host: str, path: str) -> bool:
 def test_automaton_equals_one_regular_expression_per_rule(patterns, urls):
     rules = [UrlRule("block", *pattern) for pattern in patterns]
     found = WildcardAutomaton(rules).first_matches(pa.array(["/".join(url) for url in urls]))
-    assert list(found) == [[*(fits(rule, *url) for rule in rules), True].index(True) for url in urls]
+    expected = [[*(fits(rule, *url) for rule in rules), True].index(True) for url in urls]
+    assert list(found) == expected
 
 
 def test_rules_in_every_word_of_a_wide_automaton_match():

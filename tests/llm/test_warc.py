@@ -64,7 +64,8 @@ def test_odd_pages_come_back_from_several_files(spark, frame, tmp_path, as_if_la
     ]
     pages = frame([(*case[:3], 1, 2) for case in cases], f"{PAGE}, payload int, digest int")
     folder = str(tmp_path / "web pages")
-    archives = write_archives(pages, folder, ArchiveLayout(file_bytes=1, training_bytes=1)).collect()
+    one_record_each = ArchiveLayout(file_bytes=1, training_bytes=1)
+    archives = write_archives(pages, folder, one_record_each).collect()
     assert len(archives) == sum(archive.n_records for archive in archives) == len(cases)
     (tmp_path / "web pages" / f"_{archives[0].file}.attempt-99").write_bytes(b"a lost attempt")
 
