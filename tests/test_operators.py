@@ -216,11 +216,11 @@ def test_near_texts_equal_comparing_all_pairs(frame):
     assert_same_rows(found.collect(), expected)
 
 
-@pytest.mark.parametrize("batch_rows", ["37", "10000"])
-def test_dependencies_are_exact_across_batches_and_hot_keys(spark, frame, as_if_large, batch_rows):
+@pytest.mark.parametrize("partitions", ["3", "37"])
+def test_dependencies_are_exact_across_tasks_and_hot_keys(spark, frame, as_if_large, partitions):
     chance = random.Random(5)
     owners = [chance.choice(["hot", "hot", None, str(chance.randrange(300))]) for _ in range(4000)]
-    notes = [None, "", "a", "a", "|", "%s", "%n", "%", "%%"]
+    notes = [None, "", "a", "a", "|", "%s", "%n", "%h", "%", "%%", "x" * 900, "x" * 900 + "|"]
     rows = [(owner, chance.randrange(300), f"{owner}ton", chance.choice(notes)) for owner in owners]
     table = frame(rows, "owner string, till int, city string, note string")
 
@@ -234,5 +234,5 @@ def test_dependencies_are_exact_across_batches_and_hot_keys(spark, frame, as_if_
         deviating = [values.total() - max(values.values()) for values in counts.values()]
         if key != column:
             expected.append((key, column, len(counts), sum(map(bool, deviating)), sum(deviating)))
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
         assert_same_rows(dependency_scan(table, ["owner", "till"]).collect(), expected)

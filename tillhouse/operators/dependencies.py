@@ -1,46 +1,30 @@
-"""How well candidate keys determine the other columns of a table, exactly.
+"""How well candidate keys determine the other columns of a table.
 
-Grouping by (key, column, value) would shuffle a row for every cell and candidate key. Instead each
-row is shuffled whole, once per candidate key, and tasks count the values of the keys that they hold
-completely. A key that is hot, or that the edge of a batch may have cut, stays open: its value
-counts go on to be merged by Spark. No task ever holds more than one batch.
+Shuffling by (key, column, value) would move a row for every cell and candidate key. Instead each
+row travels once per candidate key and is unpivoted where it arrives, so that the values of an
+ordinary key are counted without another shuffle. A hot key is salted, and only the value counts of
+its parts are merged. A long text travels as its SHA-256 digest.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.operators.skew import HotKeys
 
-# Tasks get this module's code with them, so executors needn't have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+LONG_TEXT_BYTES = 64
 
 _KEY = ["key_no", "key_value"]
-_SEPARATOR = "|"
-# A text without the separator that is different for every value of a cell, null included.
-_ESCAPED = f"coalesce(replace(replace(cell, '%', '%%'), '{_SEPARATOR}', '%s'), '%n')"
-# A tally is either a value count of an open key, or the summed figures of settled keys.
-_TALLY = pa.schema(
-    {
-        "key_no": pa.int32(),
-        "column_no": pa.int32(),
-        "key_value": pa.string(),
-        "value": pa.string(),
-        "value_rows": pa.int64(),
-        "key_count": pa.int64(),
-        "conflicting_keys": pa.int64(),
-        "deviating_rows": pa.int64(),
-    }
-)
+_PART = [*_KEY, "_salt"]
+# A text without a bar that is different for every value of a cell, null included.
+_CELL_TEXT = f"""CASE
+    WHEN cell IS NULL THEN '%n'
+    WHEN octet_length(cell) > {LONG_TEXT_BYTES} THEN '%h' || base64(unhex(sha2(cell, 256)))
+    ELSE replace(replace(cell, '%', '%%'), '|', '%s')
+END"""
 
 
 def dependency_scan(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,85 +34,51 @@ def dependency_scan(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``deviating_rows`` the rows that don't hold their key's most frequent value. Null counts as a
     value. Both are 0 exactly when the key determines the column.
     """
-    tallies = _sorted_by_each_key(rows, keys).mapInArrow(_tally, from_arrow_schema(_TALLY))
-
-    open_key_figures = {
-        "key_count": "int(sum(value_rows) > 0)",
-        "conflicting_keys": "int(sum(value_rows) > max(value_rows))",
-        "deviating_rows": "sum(value_rows) - max(value_rows)",
-    }
-    sums = [F.sum(name).alias(name) for name in open_key_figures]
-    with_open_key = [
-        F.expr(f"zeroifnull(sum({name})) + zeroifnull({figure}) AS {name}")
-        for name, figure in open_key_figures.items()
-    ]
+    value_counts = _cells_by_each_key(rows, keys).groupBy(*_PART, "column_no", "value").count()
+    # One row per column of an ordinary key, and one per value of a hot key's part.
+    parts = value_counts.groupBy(
+        *_PART, "column_no", F.expr("IF(_salt > 0, value, NULL) AS hot_value")
+    ).agg(F.sum("count").alias("total"), F.max("count").alias("commonest"))
+    # One row per column for all ordinary keys together, and one per value of a hot key.
+    merged = parts.groupBy(
+        "key_no", "column_no", F.expr("IF(_salt > 0, key_value, NULL) AS hot_key"), "hot_value"
+    ).agg(
+        F.expr("sum(total) AS total"),
+        F.expr("count(*) AS keys"),
+        F.expr("count_if(total > commonest) AS conflicting"),
+        F.expr("sum(total - commonest) AS deviating"),
+    )
+    settled = merged.groupBy(
+        "key_no", "column_no", "hot_key", F.expr("hot_value IS NOT NULL AS hot")
+    ).agg(
+        *[F.sum(name).alias(name) for name in ("keys", "conflicting", "deviating")],
+        F.expr("sum(total) - max(total) AS hot_deviating"),
+    )
     return (
-        tallies.groupBy(*_KEY, "column_no", "value")
-        .agg(F.sum("value_rows").alias("value_rows"), *sums)
-        .groupBy(*_KEY, "column_no")
-        .agg(*with_open_key)
-        .groupBy(
+        settled.groupBy(
             F.lit(list(keys))[F.col("key_no")].alias("key_column"),
             F.lit(rows.columns)[F.col("column_no")].alias("column_name"),
         )
-        .agg(*sums)
+        .agg(
+            F.expr("sum(IF(hot, 1, keys)) AS key_count"),
+            F.expr("sum(IF(hot, int(hot_deviating > 0), conflicting)) AS conflicting_keys"),
+            F.expr("sum(IF(hot, hot_deviating, deviating)) AS deviating_rows"),
+        )
         .where("key_column != column_name")
     )
 
 
-def _sorted_by_each_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each row's ``cells`` as one text, once under each of its keys, sorted into runs of a key."""
+def _cells_by_each_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every cell as ``column_no`` and ``value`` under each key of its row, partitioned by key."""
     texts = ", ".join(f"CAST({name} AS string)" for name in rows.columns)
-    cells = f"concat_ws('{_SEPARATOR}', transform(array({texts}), cell -> {_ESCAPED})) AS cells"
+    cells = f"concat_ws('|', transform(array({texts}), cell -> {_CELL_TEXT})) AS cells"
     copies = [
         f"struct({key_no} AS key_no, CAST({key} AS string) AS key_value, cells)"
         for key_no, key in enumerate(keys)
     ]
     per_key = f"inline(array({', '.join(copies)}))"
     hot = HotKeys(rows.selectExpr(*keys, "'' AS cells").selectExpr(per_key), _KEY)
-    keyed = rows.selectExpr(*keys, cells).selectExpr(per_key)
-    return hot.split(keyed).repartition(*_KEY, "_salt").sortWithinPartitions(*_KEY)
-
-
-def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        key_codes = batch["key_value"].dictionary_encode("encode").indices.to_numpy()
-        key_numbers = batch["key_no"].to_numpy()
-        starts = np.flatnonzero(np.diff(key_codes, prepend=-1) | np.diff(key_numbers, prepend=-1))
-        run_sizes = np.diff(starts, append=len(batch))
-        is_open = batch["_salt"].to_numpy()[starts] > 0
-        is_open[[0, -1]] = True
-
-        # A slot is one column of one run; sorting slot and value together counts them all at once.
-        cells = pc.split_pattern(batch["cells"], _SEPARATOR).flatten().dictionary_encode("encode")
-        width, distinct = len(cells) // len(batch), len(cells.dictionary)
-        slots = np.arange(len(starts) * width).reshape(-1, width).repeat(run_sizes, axis=0).ravel()
-        found, counts = np.unique(slots * distinct + cells.indices.to_numpy(), return_counts=True)
-        slot, value = np.divmod(found, distinct)
-
-        passed_on = is_open[slot // width]
-        run, column_no = np.divmod(slot[passed_on], width)
-        yield _tally_batch(
-            key_no=key_numbers[starts[run]],
-            column_no=column_no,
-            key_value=batch["key_value"].take(starts[run]),
-            value=cells.dictionary.take(value[passed_on]),
-            value_rows=counts[passed_on],
-        )
-
-        commonest = np.maximum.reduceat(counts, np.flatnonzero(np.diff(slot, prepend=-1)))
-        deviating = run_sizes[:, None] - commonest.reshape(-1, width)
-        for key_no in np.unique(key_numbers):
-            settled = deviating[~is_open & (key_numbers[starts] == key_no)]
-            yield _tally_batch(
-                key_no=np.full(width, key_no),
-                column_no=np.arange(width),
-                key_count=np.full(width, len(settled)),
-                conflicting_keys=np.count_nonzero(settled, axis=0),
-                deviating_rows=settled.sum(axis=0),
-            )
-
-
-def _tally_batch(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    absent = pa.nulls(len(columns["key_no"]))
-    return pa.record_batch({name: columns.get(name, absent) for name in _TALLY.names}).cast(_TALLY)
+    keyed = hot.split(rows.selectExpr(*keys, cells).selectExpr(per_key))
+    # The rows of one key have much in common, so side by side they compress well in the shuffle.
+    dealt = keyed.sortWithinPartitions("key_value").repartition(*_PART)
+    return dealt.select(*_PART, F.posexplode(F.split("cells", r"\|")).alias("column_no", "value"))
