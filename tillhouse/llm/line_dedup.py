@@ -23,6 +23,8 @@ from tillhouse.llm.union_find import component_minima
 from tillhouse.llm.workspace import Workspace, fingerprint, with_looked_up
 
 NOT_BLANK = r"[^\x20\x09-\x0D]"
+# With a fixed width per character, a shingle can be cut out without reading the line up to it.
+FIXED_WIDTH, CHAR_BYTES = "UTF-32", 4
 HASHES_PER_SLOT = 3
 PARITY_WORDS = 16
 
@@ -41,18 +43,21 @@ class LineSimilarity:
     band_rows: int = 4
 
     def shingles(self, line: Column) -> Column:
-        """All runs of ``shingle_chars`` code points. A shorter line has none."""
-        return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{self.shingle_chars}}}))."), 1)
+        """The 64-bit hash of each run of ``shingle_chars`` code points, in a line that has one."""
+        width = CHAR_BYTES * self.shingle_chars
 
-    def links(self, line: Column, other: Column) -> Column:
-        """The exact test, on the shingles themselves."""
+        def hashes(chars: Column) -> Column:
+            starts = F.sequence(F.lit(1), F.length(chars) - (width - 1), F.lit(CHAR_BYTES))
+            return F.transform(starts, lambda at: F.xxhash64(F.substring(chars, at, width)))
 
-        def similar(pair: Column) -> Column:
-            shared, either = F.array_intersect(pair.a, pair.b), F.array_union(pair.a, pair.b)
-            return F.size(shared).cast("long") * 100 >= F.size(either).cast("long") * self.percent
+        return _given(F.encode(line, FIXED_WIDTH), hashes)
 
-        both = F.struct(self.shingles(line).alias("a"), self.shingles(other).alias("b"))
-        return _given(both, similar)
+    def links(self, own: Column, other: Column) -> Column:
+        """The exact test, on all shingles of two structs of a ``line`` and its ``traits``."""
+        either = F.size(F.array_union(self.shingles(own.line), self.shingles(other.line)))
+        shared = own.traits["size"] + other.traits["size"] - either
+        similar = shared * 100 >= either.cast("long") * self.percent
+        return self.may_link(own.traits, other.traits) & similar
 
     def may_link(self, own: Column, other: Column) -> Column:
         """False only for lines that surely aren't similar, given their ``_parities`` or null."""
@@ -114,9 +119,11 @@ def _similar_lines(work: Workspace, lines: DataFrame, similarity: LineSimilarity
             (F.max("count").over(of_line) > CROWDED_BUCKET).alias("crowded"),
         )
     )
-    contents = work.save(lines.join(sharing, "node", "left_semi").toDF("node", "content"))
-    crowded = contents.join(sharing.where("crowded"), "node", "left_semi")
-    members = sharing.join(_parities(crowded, similarity), "node", "left")
+    proposed = work.save(lines.join(sharing, "node", "left_semi"))
+    described = work.save(proposed.join(_parities(proposed, similarity), "node"))
+    contents = described.selectExpr("node", "struct(line, traits) AS content")
+    crowded = described.drop("line").join(sharing.where("crowded"), "node", "left_semi")
+    members = sharing.join(crowded, "node", "left")
     members = work.save(members.selectExpr("bucket", "node", "distance", "traits", "1 AS needed"))
     return connect_buckets(work, members, similarity.may_link, contents, similarity.links)
 
@@ -148,17 +155,19 @@ def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return bands.drop("band")
 
 
-def _parities(contents: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _parities(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """As ``traits``: the number of a line's shingles, and a bitmap in which each flips one bit.
 
     Two lines differ in at least as many shingles as their bitmaps differ in bits.
     """
-    shingles = F.explode(F.array_distinct(similarity.shingles(F.col("content"))))
-    bits = contents.select("node", shingles.alias("shingle")).selectExpr(
-        "node", f"int(pmod(xxhash64(shingle), {64 * PARITY_WORDS})) AS bit"
+    shingles = F.explode(F.array_distinct(similarity.shingles(F.col("line"))))
+    bits = lines.select("node", shingles.alias("shingle")).selectExpr(
+        "node",
+        f"shiftrightunsigned(shingle, 6) % {PARITY_WORDS} AS word",
+        "shiftleft(1L, int(shingle & 63)) AS bit",
     )
     words = [
-        F.expr(f"bit_xor(IF(bit div 64 = {index}, shiftleft(1L, bit % 64), 0)) AS word_{index}")
+        F.expr(f"bit_xor(IF(word = {index}, bit, 0)) AS word_{index}")
         for index in range(PARITY_WORDS)
     ]
     return bits.groupBy("node").agg(F.struct(F.count("*").alias("size"), *words).alias("traits"))
