@@ -21,12 +21,16 @@ from pyspark.sql import functions as F
 from tillhouse.llm.buckets import CROWDED_BUCKET, connect_buckets
 from tillhouse.llm.union_find import component_minima
 from tillhouse.llm.workspace import Workspace, fingerprint, with_looked_up
+from tillhouse.session import session_settings, shuffle_partitions, unless_set
 
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 # With a fixed width per character, a shingle can be cut out without reading the line up to it.
 FIXED_WIDTH, CHAR_BYTES = "UTF-32", 4
 HASHES_PER_SLOT = 3
 PARITY_WORDS = 16
+# The bands of so many lines fit in the first and faster of an aggregation's two hash tables.
+LINES_PER_PARTITION = 15_000
+MANY_GROUPS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 
 
 @dataclass(frozen=True)
@@ -107,8 +111,9 @@ def _distinct_lines(documents: DataFrame, document: Column) -> DataFrame:
 
 
 def _similar_lines(work: Workspace, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    bands = work.save(band_buckets(lines, similarity))
-    shared = work.save(bands.groupBy("bucket").count().where("count > 1"))
+    with session_settings(work.spark, unless_set(work.spark, MANY_GROUPS)):
+        bands = work.save(band_buckets(lines, similarity))
+        shared = work.save(bands.groupBy("bucket").count().where("count > 1"), lines.count())
     # The line whose buckets are fullest is nearest to the middle of its group.
     of_line = Window.partitionBy("node")
     sharing = work.save(
@@ -132,27 +137,31 @@ def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each ``node`` and its ``line``, one ``bucket`` per band of the line's signature."""
     width, slots = similarity.shingle_chars, similarity.bands * similarity.band_rows
     # Partitioning the lines first keeps both halves of the aggregation in one task.
-    # Four bytes per character let a shingle be cut out without reading the line up to it.
+    tasks = shuffle_partitions(lines.sparkSession)
+    partitions = min(lines.count() // LINES_PER_PARTITION + 1, 4 * tasks)
     encoded = (
-        lines.where(F.length("line") >= width)
-        .repartition("node")
-        .selectExpr("node", "encode(line, 'UTF-32') AS chars", f"length(line) - {width - 1} AS n")
+        lines.where(F.substring("line", width, 1) != "")
+        .repartition(partitions, "node")
+        .select("node", F.encode("line", FIXED_WIDTH).alias("chars"))
+        .withColumn("n", F.expr(f"int(length(chars) div {CHAR_BYTES}) - {width - 1}"))
     )
     deals = F.sequence(F.lit(0), F.expr(f"{HASHES_PER_SLOT * slots - 1} div n"))
+    shingle = F.substring("chars", F.col("at"), CHAR_BYTES * width)
+    slot = f"shiftright((shiftright(hash, 12) & 4095) * {similarity.band_rows}, 12)"
     dealt = (
         encoded.withColumn("deal", F.explode(deals))
-        .withColumn("at", F.explode(F.expr("sequence(1, 4 * n, 4)")))
-        .selectExpr("node", "deal", f"xxhash64(deal, substring(chars, at, {4 * width})) AS hash")
+        .withColumn("at", F.explode(F.expr(f"sequence(1, {CHAR_BYTES} * n, {CHAR_BYTES})")))
+        .withColumn("hash", F.xxhash64("deal", shingle))
         .selectExpr(
             "node",
             f"shiftright((hash & 4095) * {similarity.bands}, 12) AS band",
-            f"shiftright((shiftright(hash, 12) & 4095) * {similarity.band_rows}, 12) AS slot",
-            "shiftleft(deal, 40) | shiftrightunsigned(hash, 24) AS value",
+            f"shiftleft({slot}, 52) | shiftleft(deal, 40) | shiftrightunsigned(hash, 24) AS value",
         )
     )
-    minima = [F.expr(f"min(value) FILTER (WHERE slot = {n})") for n in range(similarity.band_rows)]
+    # A value starts with its slot, so flipping those bits puts any one slot's values first.
+    minima = [F.expr(f"min(value ^ {row << 52}L)") for row in range(similarity.band_rows)]
     bands = dealt.groupBy("node", "band").agg(F.xxhash64("band", *minima).alias("bucket"))
-    return bands.drop("band")
+    return bands.drop("band").coalesce(tasks)
 
 
 def _parities(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
