@@ -31,6 +31,8 @@ PARITY_WORDS = 16
 # The bands of so many lines fit in the first and faster of an aggregation's two hash tables.
 LINES_PER_PARTITION = 15_000
 MANY_GROUPS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
+# Most joins here have one small side. Once Spark has measured that, it needn't sort the other.
+HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB"}
 
 
 @dataclass(frozen=True)
@@ -84,8 +86,8 @@ def drop_similar_lines(
     result. ``n_lines`` (not blank, before) and ``n_dropped_lines`` are added, in place of columns
     of those names. All rows and all other columns pass through.
     """
-    document = fingerprint("doc_id", "text")
-    with Workspace(documents.sparkSession) as work:
+    spark, document = documents.sparkSession, fingerprint("doc_id", "text")
+    with session_settings(spark, unless_set(spark, HASH_JOINS)), Workspace(spark) as work:
         lines = work.save(_distinct_lines(documents, document))
         roots = _similar_lines(work, lines.select("node", "line"), similarity)
         places = component_minima(work, roots, lines.select("node", "place"), "place")
