@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.helpers import DOCUMENT, edited, first_of_component, prose, similar
@@ -58,11 +59,12 @@ def test_no_documents(frame):
     assert drop_similar_lines(frame([], DOCUMENT)).count() == 0
 
 
-def test_bands_find_nearly_all_pairs_at_the_threshold(frame):
-    lines = []
+@pytest.mark.parametrize("first_letter", [ord("a"), 0x430, 0x4E00, 0x1F600])
+def test_bands_find_nearly_all_pairs_at_the_threshold(frame, first_letter):
+    lines, script = [], {ord("a") + n: first_letter + n for n in range(26)}
     for seed in range(3000):
         n_shingles = (10, 40, 130, 400)[seed % 4]
-        line = " ".join(prose(seed, 120))[: n_shingles + 7]
+        line = " ".join(prose(seed, 120))[: n_shingles + 7].translate(script)
         lines += [(2 * seed, line), (2 * seed + 1, line[n_shingles // 5 :])]
     buckets = band_buckets(frame(lines, "node long, line string"), LineSimilarity())
     met = buckets.groupBy("bucket", F.expr("node div 2 AS pair")).count().where("count = 2")

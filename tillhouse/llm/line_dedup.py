@@ -26,6 +26,8 @@ from tillhouse.session import session_settings, shuffle_partitions, unless_set
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 # With a fixed width per character, a shingle can be cut out without reading the line up to it.
 FIXED_WIDTH, CHAR_BYTES = "UTF-32", 4
+# All bytes of a UTF-8 character but its last.
+LEADING_BYTES = r"[\xC2-\xF4][\x80-\xBF]{0,2}(?=[\x80-\xBF])"
 HASHES_PER_SLOT = 3
 PARITY_WORDS = 16
 # The bands of so many lines fit in the first and faster of an aggregation's two hash tables.
@@ -144,15 +146,15 @@ def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     encoded = (
         lines.where(F.substring("line", width, 1) != "")
         .repartition(partitions, "node")
-        .select("node", F.encode("line", FIXED_WIDTH).alias("chars"))
-        .withColumn("n", F.expr(f"int(length(chars) div {CHAR_BYTES}) - {width - 1}"))
+        .select("node", _last_bytes(F.col("line")).alias("chars"))
+        .withColumn("n", F.expr(f"greatest(length(chars) - {width - 1}, 1)"))
     )
     deals = F.sequence(F.lit(0), F.expr(f"{HASHES_PER_SLOT * slots - 1} div n"))
-    shingle = F.substring("chars", F.col("at"), CHAR_BYTES * width)
+    shingle = F.substring("chars", F.col("at") + 1, width)
     slot = f"shiftright((shiftright(hash, 12) & 4095) * {similarity.band_rows}, 12)"
     dealt = (
         encoded.withColumn("deal", F.explode(deals))
-        .withColumn("at", F.explode(F.expr(f"sequence(1, {CHAR_BYTES} * n, {CHAR_BYTES})")))
+        .withColumn("at", F.explode(F.expr("sequence(0, n - 1, 1)")))
         .withColumn("hash", F.xxhash64("deal", shingle))
         .selectExpr(
             "node",
@@ -166,6 +168,17 @@ def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return bands.drop("band").coalesce(tasks)
 
 
+def _last_bytes(line: Column) -> Column:
+    """One byte per character, the last of its UTF-8 form, which is cheap to cut and to hash.
+
+    Equal shingles stay equal. The rare others that become so are told apart by the exact test.
+    """
+    utf8 = line.cast("binary")
+    shortened = F.regexp_replace(F.decode(utf8, "ISO-8859-1"), LEADING_BYTES, "")
+    is_ascii = F.length(line) == F.octet_length(line)
+    return F.when(is_ascii, utf8).otherwise(F.encode(shortened, "ISO-8859-1"))
+
+
 def _parities(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """As ``traits``: the number of a line's shingles, and a bitmap in which each flips one bit.
 
