@@ -184,8 +184,9 @@ def _parities(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     Two lines differ in at least as many shingles as their bitmaps differ in bits.
     """
-    shingles = F.explode(F.array_distinct(similarity.shingles(F.col("line"))))
-    bits = lines.select("node", shingles.alias("shingle")).selectExpr(
+    sets = lines.select("node", F.array_distinct(similarity.shingles(F.col("line"))).alias("set"))
+    # Before a plain explode, Spark would compute each set once more to see whether it is empty.
+    bits = sets.select("node", F.explode_outer("set").alias("shingle")).selectExpr(
         "node",
         f"shiftrightunsigned(shingle, 6) % {PARITY_WORDS} AS word",
         "shiftleft(1L, int(shingle & 63)) AS bit",
