@@ -110,8 +110,10 @@ def _distinct_lines(documents: DataFrame, document: Column) -> DataFrame:
         "doc_id", "document", F.posexplode(F.split("text", "\n")).alias("number", "line")
     )
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "document", "number")
-    firsts = lines.where(~_is_blank(F.col("line"))).groupBy("line").agg(F.min(place))
-    return firsts.toDF("line", "place").withColumn("node", F.monotonically_increasing_id())
+    # This aggregation sorts, and a leading hash spares it nearly all comparisons of texts.
+    equal = lines.where(~_is_blank(F.col("line"))).groupBy(F.xxhash64("line"), "line")
+    firsts = equal.agg(F.min(place).alias("place"))
+    return firsts.select("line", "place", F.monotonically_increasing_id().alias("node"))
 
 
 def _similar_lines(work: Workspace, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
