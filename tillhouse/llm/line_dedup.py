@@ -92,12 +92,7 @@ def drop_similar_lines(
     with session_settings(spark, unless_set(spark, HASH_JOINS)), Workspace(spark) as work:
         lines = work.save(_distinct_lines(documents, document))
         roots = _similar_lines(work, lines.select("node", "line"), similarity)
-        places = component_minima(work, roots, lines.select("node", "place"), "place")
-        kept = work.keep(
-            places.where("place = smallest")
-            .groupBy(F.col("place.document").alias("key"))
-            .agg(F.collect_list("place.number").alias("numbers"))
-        )
+        kept = work.keep(_kept_numbers(work, lines.drop("line"), roots))
     # Computed in one go, the new values wait in one of their columns.
     cleaned = with_looked_up(documents, document, kept, lambda own: {"n_lines": _rewritten(own)})
     results = "text", "n_lines", "n_dropped_lines"
@@ -200,6 +195,19 @@ def _parities(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return bits.groupBy("node").agg(F.struct(F.count("*").alias("size"), *words).alias("traits"))
 
 
+def _kept_numbers(work: Workspace, lines: DataFrame, roots: DataFrame) -> DataFrame:
+    """For each document's ``key``, the ``numbers`` of its lines that are first of a component."""
+    size = roots.count()
+    linked = work.save(lines.join(roots, "node"), size)
+    later = component_minima(work, roots, linked, "place").where("place != smallest")
+    marked = lines.selectExpr("place.document AS key", "place.number", "false AS later").union(
+        later.selectExpr("place.document", "place.number", "true")
+    )
+    # A document's lines are scattered, so gathering them before the shuffle would gain nothing.
+    numbers = "array_except(collect_list(number), collect_list(IF(later, number, NULL)))"
+    return marked.repartition("key").groupBy("key").agg(F.expr(numbers).alias("numbers"))
+
+
 def _rewritten(own: Column) -> Column:
     """The new ``text`` and the counts of a document that keeps the lines with these ``numbers``."""
     kept = F.coalesce(own["numbers"], F.array().cast("array<int>"))
