@@ -55,8 +55,10 @@ def test_odd_rows(frame):
     ]
 
 
-def test_no_documents(frame):
+def test_no_documents(spark, frame):
+    tables = spark.catalog.listTables()
     assert drop_similar_lines(frame([], DOCUMENT)).count() == 0
+    assert spark.catalog.listTables() == tables
 
 
 @pytest.mark.parametrize("first_letter", [ord("a"), 0x430, 0x4E00, 0x1F600])

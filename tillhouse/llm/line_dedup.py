@@ -2,7 +2,8 @@
 
 Equal lines are merged first. Each distinct line gets a MinHash signature of its character shingles,
 lines that agree in a band of it are compared exactly, and union-find joins the similar ones. All
-of it runs as DataFrame operations in the JVM.
+of it runs as DataFrame operations in the JVM. The distinct lines are stored in bucketed shards, and
+only those that share a band with another are ever shuffled again.
 
 The signature is a one-permutation MinHash: a shingle is hashed once, and competes for the minimum
 of the one slot that its hash names. A short line would leave slots empty, so its shingles are dealt
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.buckets import CROWDED_BUCKET, connect_buckets
 from tillhouse.llm.union_find import component_minima
-from tillhouse.llm.workspace import Workspace, fingerprint, with_looked_up
+from tillhouse.llm.workspace import ROWS_PER_TASK, Workspace, fingerprint, with_looked_up
 from tillhouse.session import session_settings, shuffle_partitions, unless_set
 
 NOT_BLANK = r"[^\x20\x09-\x0D]"
@@ -31,10 +32,15 @@ LEADING_BYTES = r"[\xC2-\xF4][\x80-\xBF]{0,2}(?=[\x80-\xBF])"
 HASHES_PER_SLOT = 3
 PARITY_WORDS = 16
 # The bands of so many lines fit in the first and faster of an aggregation's two hash tables.
-LINES_PER_PARTITION = 15_000
+SHARD_LINES = 16_384
+SHARD = f"node div {SHARD_LINES} AS shard"
 MANY_GROUPS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
-# Most joins here have one small side. Once Spark has measured that, it needn't sort the other.
-HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB"}
+JOIN_SETTINGS = {
+    # Most joins here have one small side. Once Spark has measured that, it needn't sort the other.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Lines that are stored by shard can then stay where they are in a join on shard and node.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -89,9 +95,10 @@ def drop_similar_lines(
     of those names. All rows and all other columns pass through.
     """
     spark, document = documents.sparkSession, fingerprint("doc_id", "text")
-    with session_settings(spark, unless_set(spark, HASH_JOINS)), Workspace(spark) as work:
-        lines = work.save(_distinct_lines(documents, document))
-        roots = _similar_lines(work, lines.select("node", "line"), similarity)
+    with session_settings(spark, unless_set(spark, JOIN_SETTINGS)), Workspace(spark) as work:
+        distinct = _distinct_lines(documents, document).selectExpr("*", SHARD)
+        lines = work.save_bucketed(distinct, "shard", 3 * shuffle_partitions(spark))
+        roots = _similar_lines(work, lines.drop("place"), similarity)
         kept = work.keep(_kept_numbers(work, lines.drop("line"), roots))
     # Computed in one go, the new values wait in one of their columns.
     cleaned = with_looked_up(documents, document, kept, lambda own: {"n_lines": _rewritten(own)})
@@ -125,7 +132,7 @@ def _similar_lines(work: Workspace, lines: DataFrame, similarity: LineSimilarity
             (F.max("count").over(of_line) > CROWDED_BUCKET).alias("crowded"),
         )
     )
-    proposed = work.save(lines.join(sharing, "node", "left_semi"))
+    proposed = work.save(_joined_in_place(lines, sharing.select("node"), "left_semi"))
     described = work.save(proposed.join(_parities(proposed, similarity), "node"))
     contents = described.selectExpr("node", "struct(line, traits) AS content")
     crowded = described.drop("line").join(sharing.where("crowded"), "node", "left_semi")
@@ -134,16 +141,21 @@ def _similar_lines(work: Workspace, lines: DataFrame, similarity: LineSimilarity
     return connect_buckets(work, members, similarity.may_link, contents, similarity.links)
 
 
+def _joined_in_place(lines: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
+    """Join on ``node`` by sending ``nodes``, a few rows per line at most, to the lines' shards."""
+    sent = nodes.selectExpr("*", SHARD).hint("shuffle_hash")
+    joined = lines.join(sent, ["shard", "node"], how).drop("shard")
+    return joined.coalesce(lines.count() // ROWS_PER_TASK + 1)
+
+
 def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each ``node`` and its ``line``, one ``bucket`` per band of the line's signature."""
     width, slots = similarity.shingle_chars, similarity.bands * similarity.band_rows
-    # Partitioning the lines first keeps both halves of the aggregation in one task.
-    tasks = shuffle_partitions(lines.sparkSession)
-    partitions = min(lines.count() // LINES_PER_PARTITION + 1, 4 * tasks)
+    # With the shard among the keys, both halves of the aggregation run in one task.
+    keys = lines.drop("line").columns
     encoded = (
         lines.where(F.substring("line", width, 1) != "")
-        .repartition(partitions, "node")
-        .select("node", _last_bytes(F.col("line")).alias("chars"))
+        .select(*keys, _last_bytes(F.col("line")).alias("chars"))
         .withColumn("n", F.expr(f"greatest(length(chars) - {width - 1}, 1)"))
     )
     deals = F.sequence(F.lit(0), F.expr(f"{HASHES_PER_SLOT * slots - 1} div n"))
@@ -154,15 +166,15 @@ def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         .withColumn("at", F.explode(F.expr("sequence(0, n - 1, 1)")))
         .withColumn("hash", F.xxhash64("deal", shingle))
         .selectExpr(
-            "node",
+            *keys,
             f"shiftright((hash & 4095) * {similarity.bands}, 12) AS band",
             f"shiftleft({slot}, 52) | shiftleft(deal, 40) | shiftrightunsigned(hash, 24) AS value",
         )
     )
     # A value starts with its slot, so flipping those bits puts any one slot's values first.
     minima = [F.expr(f"min(value ^ {row << 52}L)") for row in range(similarity.band_rows)]
-    bands = dealt.groupBy("node", "band").agg(F.xxhash64("band", *minima).alias("bucket"))
-    return bands.drop("band").coalesce(tasks)
+    bands = dealt.groupBy(*keys, "band").agg(F.xxhash64("band", *minima).alias("bucket"))
+    return bands.select("node", "bucket").coalesce(shuffle_partitions(lines.sparkSession))
 
 
 def _last_bytes(line: Column) -> Column:
@@ -197,8 +209,7 @@ def _parities(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 def _kept_numbers(work: Workspace, lines: DataFrame, roots: DataFrame) -> DataFrame:
     """For each document's ``key``, the ``numbers`` of its lines that are first of a component."""
-    size = roots.count()
-    linked = work.save(lines.join(roots, "node"), size)
+    linked = work.save(_joined_in_place(lines, roots, "inner"))
     later = component_minima(work, roots, linked, "place").where("place != smallest")
     marked = lines.selectExpr("place.document AS key", "place.number", "false AS later").union(
         later.selectExpr("place.document", "place.number", "true")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from itertools import count
 
@@ -28,11 +29,14 @@ class Workspace:
         self.spark = spark
         self._folder = scratch_path(spark, "work")
         self._numbers = count()
+        self._catalog_names: list[str] = []
 
     def __enter__(self) -> Workspace:
         return self
 
     def __exit__(self, *failure: object) -> None:
+        for name in self._catalog_names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         files, own_folder = locate(self.spark, self._folder)
         files.delete(own_folder, True)
 
@@ -49,6 +53,18 @@ class Workspace:
             rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def save_bucketed(self, rows: DataFrame, key: str, buckets: int) -> DataFrame:
+        """``save`` such that the table needs no shuffle to be grouped or joined by ``key``.
+
+        Only the catalog can record that, so the table has a name there until the block ends.
+        """
+        name, path = f"work_{uuid.uuid4().hex}", f"{self._folder}/{next(self._numbers)}"
+        self._catalog_names.append(name)
+        buckets = min(buckets, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        with session_settings(self.spark, FREE_SHUFFLES):
+            rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
+        return self.spark.table(name)
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Checkpoint ``rows``, so that they can still be read after the block."""
         with session_settings(self.spark, FREE_SHUFFLES):
