@@ -120,8 +120,8 @@ def _distinct_lines(documents: DataFrame, document: Column) -> DataFrame:
 
 def _similar_lines(work: Workspace, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     with session_settings(work.spark, unless_set(work.spark, MANY_GROUPS)):
-        bands = work.save(band_buckets(lines, similarity))
-        shared = work.save(bands.groupBy("bucket").count().where("count > 1"), lines.count())
+        bands = work.save(_shared_bands(lines, similarity))
+    shared = work.save(bands.groupBy("bucket").count(), bands.count())
     # The line whose buckets are fullest is nearest to the middle of its group.
     of_line = Window.partitionBy("node")
     sharing = work.save(
@@ -141,6 +141,23 @@ def _similar_lines(work: Workspace, lines: DataFrame, similarity: LineSimilarity
     return connect_buckets(work, members, similarity.may_link, contents, similarity.links)
 
 
+def _shared_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Every ``bucket`` and ``node`` of the buckets that hold several lines, in one shuffle.
+
+    Lines fall into shards at random, so a hot bucket shows more than once in the first. Such
+    buckets, fewer than one shard has bands, need no counting, and their members are scattered.
+    """
+    first_shard = band_buckets(lines.where("shard = 0"), similarity)
+    known = first_shard.groupBy("bucket").count().where("count > 1").selectExpr("bucket AS known")
+    bands = band_buckets(lines, similarity)
+    spread = bands.join(F.broadcast(known), F.expr("bucket = known"), "left").selectExpr(
+        "node", "known", "IF(known IS NULL, bucket, xxhash64(bucket, node)) AS key"
+    )
+    counted = spread.withColumn("members", F.count("*").over(Window.partitionBy("key")))
+    shared = counted.where("known IS NOT NULL OR members > 1")
+    return shared.selectExpr("coalesce(known, key) AS bucket", "node")
+
+
 def _joined_in_place(lines: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
     """Join on ``node`` by sending ``nodes``, a few rows per line at most, to the lines' shards."""
     sent = nodes.selectExpr("*", SHARD).hint("shuffle_hash")
