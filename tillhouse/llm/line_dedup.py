@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.buckets import CROWDED_BUCKET, connect_buckets
 from tillhouse.llm.union_find import component_minima
-from tillhouse.llm.workspace import ROWS_PER_TASK, Workspace, fingerprint, with_looked_up
+from tillhouse.llm.workspace import Workspace, fingerprint, with_looked_up
 from tillhouse.session import session_settings, shuffle_partitions, unless_set
 
 NOT_BLANK = r"[^\x20\x09-\x0D]"
@@ -159,10 +159,12 @@ def _shared_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _joined_in_place(lines: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
-    """Join on ``node`` by sending ``nodes``, a few rows per line at most, to the lines' shards."""
+    """Join on ``node`` by sending ``nodes``, a few rows per line at most, to the lines' shards.
+
+    The result must not be coalesced: a task keeps the hash tables of all its partitions.
+    """
     sent = nodes.selectExpr("*", SHARD).hint("shuffle_hash")
-    joined = lines.join(sent, ["shard", "node"], how).drop("shard")
-    return joined.coalesce(lines.count() // ROWS_PER_TASK + 1)
+    return lines.join(sent, ["shard", "node"], how).drop("shard").hint("rebalance")
 
 
 def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
