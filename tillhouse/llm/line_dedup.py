@@ -31,6 +31,7 @@ FIXED_WIDTH, CHAR_BYTES = "UTF-32", 4
 LEADING_BYTES = r"[\xC2-\xF4][\x80-\xBF]{0,2}(?=[\x80-\xBF])"
 HASHES_PER_SLOT = 3
 PARITY_WORDS = 16
+HALVES = ("high", "low")
 # The bands of so many lines fit in the first and faster of an aggregation's two hash tables.
 SHARD_LINES = 16_384
 SHARD = f"node div {SHARD_LINES} AS shard"
@@ -121,7 +122,7 @@ def _distinct_lines(documents: DataFrame, document: Column) -> DataFrame:
 def _similar_lines(work: Workspace, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     with session_settings(work.spark, unless_set(work.spark, MANY_GROUPS)):
         bands = work.save(_shared_bands(lines, similarity))
-    shared = work.save(bands.groupBy("bucket").count(), bands.count())
+    shared = work.save(_different_buckets(bands), bands.count())
     # The line whose buckets are fullest is nearest to the middle of its group.
     of_line = Window.partitionBy("node")
     sharing = work.save(
@@ -158,6 +159,18 @@ def _shared_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return shared.selectExpr("coalesce(known, key) AS bucket", "node")
 
 
+def _different_buckets(bands: DataFrame) -> DataFrame:
+    """One ``bucket``, with its ``count``, of all that have the same members.
+
+    Near copies meet in most of their bands, and a second meeting proposes no new pair.
+    """
+    member = fingerprint("node")
+    contents = bands.groupBy("bucket").agg(
+        F.count("*").alias("count"), *(F.bit_xor(member[half]).alias(half) for half in HALVES)
+    )
+    return contents.groupBy(*HALVES, "count").agg(F.min("bucket").alias("bucket")).drop(*HALVES)
+
+
 def _joined_in_place(lines: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
     """Join on ``node`` by sending ``nodes``, a few rows per line at most, to the lines' shards.
 
