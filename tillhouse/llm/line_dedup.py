@@ -35,7 +35,10 @@ HALVES = ("high", "low")
 # The bands of so many lines fit in the first and faster of an aggregation's two hash tables.
 SHARD_LINES = 16_384
 SHARD = f"node div {SHARD_LINES} AS shard"
-MANY_GROUPS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
+MANY_GROUPS = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
+    "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
+}
 JOIN_SETTINGS = {
     # Most joins here have one small side. Once Spark has measured that, it needn't sort the other.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
