@@ -246,12 +246,13 @@ def _kept_numbers(work: Workspace, lines: DataFrame, roots: DataFrame) -> DataFr
     """For each document's ``key``, the ``numbers`` of its lines that are first of a component."""
     linked = work.save(_joined_in_place(lines, roots, "inner"))
     later = component_minima(work, roots, linked, "place").where("place != smallest")
-    marked = lines.selectExpr("place.document AS key", "place.number", "false AS later").union(
-        later.selectExpr("place.document", "place.number", "true")
+    marked = lines.selectExpr("place.document.*", "place.number", "false AS later").union(
+        later.selectExpr("place.document.*", "place.number", "true")
     )
     # A document's lines are scattered, so gathering them before the shuffle would gain nothing.
     numbers = "array_except(collect_list(number), collect_list(IF(later, number, NULL)))"
-    return marked.repartition("key").groupBy("key").agg(F.expr(numbers).alias("numbers"))
+    gathered = marked.repartition(*HALVES).groupBy(*HALVES).agg(F.expr(numbers).alias("numbers"))
+    return gathered.select(F.struct(*HALVES).alias("key"), "numbers")
 
 
 def _rewritten(own: Column) -> Column:
