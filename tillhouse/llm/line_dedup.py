@@ -38,6 +38,7 @@ SHARD = f"node div {SHARD_LINES} AS shard"
 MANY_GROUPS = {
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
     "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
+    "spark.sql.codegen.aggregate.splitAggregateFunc.enabled": "false",
 }
 JOIN_SETTINGS = {
     # Most joins here have one small side. Once Spark has measured that, it needn't sort the other.
@@ -185,31 +186,35 @@ def _joined_in_place(lines: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
 
 def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each ``node`` and its ``line``, one ``bucket`` per band of the line's signature."""
-    width, slots = similarity.shingle_chars, similarity.bands * similarity.band_rows
+    width, bands = similarity.shingle_chars, similarity.bands
+    slots = bands * similarity.band_rows
     # With the shard among the keys, both halves of the aggregation run in one task.
-    keys = lines.drop("line").columns
+    keys = lines.drop("node", "line").columns
     encoded = (
         lines.where(F.substring("line", width, 1) != "")
-        .select(*keys, _last_bytes(F.col("line")).alias("chars"))
+        .select(*keys, "node", _last_bytes(F.col("line")).alias("chars"))
+        # Nothing is null here, and saying so spares the code for each shingle its null checks.
+        .selectExpr(*keys, "coalesce(node, 0) AS node", "coalesce(chars, X'') AS chars")
         .withColumn("n", F.expr(f"greatest(length(chars) - {width - 1}, 1)"))
     )
     deals = F.sequence(F.lit(0), F.expr(f"{HASHES_PER_SLOT * slots - 1} div n"))
-    shingle = F.substring("chars", F.col("at") + 1, width)
     slot = f"shiftright((shiftright(hash, 12) & 4095) * {similarity.band_rows}, 12)"
     dealt = (
         encoded.withColumn("deal", F.explode(deals))
-        .withColumn("at", F.explode(F.expr("sequence(0, n - 1, 1)")))
-        .withColumn("hash", F.xxhash64("deal", shingle))
+        .withColumn("at", F.explode(F.expr("sequence(1, n, 1)")))
+        .withColumn("hash", F.xxhash64("deal", F.substring("chars", F.col("at"), width)))
         .selectExpr(
             *keys,
-            f"shiftright((hash & 4095) * {similarity.bands}, 12) AS band",
+            f"node * {bands} + shiftright((hash & 4095) * {bands}, 12) AS cell",
             f"shiftleft({slot}, 52) | shiftleft(deal, 40) | shiftrightunsigned(hash, 24) AS value",
         )
     )
     # A value starts with its slot, so flipping those bits puts any one slot's values first.
     minima = [F.expr(f"min(value ^ {row << 52}L)") for row in range(similarity.band_rows)]
-    bands = dealt.groupBy(*keys, "band").agg(F.xxhash64("band", *minima).alias("bucket"))
-    return bands.select("node", "bucket").coalesce(shuffle_partitions(lines.sparkSession))
+    bucket = F.xxhash64(F.col("cell") % bands, *minima).alias("bucket")
+    cells = dealt.groupBy(*keys, "cell").agg(bucket)
+    buckets = cells.selectExpr(f"cell div {bands} AS node", "bucket")
+    return buckets.coalesce(shuffle_partitions(lines.sparkSession))
 
 
 def _last_bytes(line: Column) -> Column:
