@@ -55,6 +55,12 @@ def test_odd_rows(frame):
     ]
 
 
+def test_an_accented_line_meets_its_copy_with_a_character_of_another_script(frame):
+    line = " ".join(prose(5, 40)).translate(str.maketrans("aeiou", "\xe4\xe9\xee\xf6\xfc"))
+    result = drop_similar_lines(frame([(1, line), (2, f"{line}\u20ac")], DOCUMENT))
+    assert [row.text for row in sorted(result.collect())] == [line, ""]
+
+
 def test_no_documents(spark, frame):
     tables = spark.catalog.listTables()
     assert drop_similar_lines(frame([], DOCUMENT)).count() == 0

@@ -222,10 +222,11 @@ def _last_bytes(line: Column) -> Column:
 
     Equal shingles stay equal. The rare others that become so are told apart by the exact test.
     """
-    utf8 = line.cast("binary")
-    shortened = F.regexp_replace(F.decode(utf8, "ISO-8859-1"), LEADING_BYTES, "")
-    is_ascii = F.length(line) == F.octet_length(line)
-    return F.when(is_ascii, utf8).otherwise(F.encode(shortened, "ISO-8859-1"))
+    shortened = F.regexp_replace(F.decode(line.cast("binary"), "ISO-8859-1"), LEADING_BYTES, "")
+    # Latin-1 letters all lead with one byte. Where no other occurs, the result needs no pattern.
+    latin = F.replace(line, F.lit(b"\xc3").cast("string")).cast("binary")
+    is_latin = F.length(latin) == F.length(line)
+    return F.when(is_latin, latin).otherwise(F.encode(shortened, "ISO-8859-1"))
 
 
 def _parities(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
