@@ -16,15 +16,24 @@ from pyspark.sql import functions as F
 from tillhouse.llm.union_find import union_find
 from tillhouse.llm.workspace import Workspace
 
-# Only the amount of work and its balance depend on these two sizes.
+# Only the amount of work and its balance depend on these three sizes.
 CROWDED_BUCKET = 16
+PROBED_MEMBERS = 32
 SLICE_MEMBERS = 256
 
+OWN_SLICE = "pmod(xxhash64(node), slices) AS slice"
+EVERY_SLICE = "explode(sequence(0, slices - 1)) AS slice"
+
 PairTest = Callable[[Column, Column], Column]
 
 
 def connect_buckets(
-    work: Workspace, members: DataFrame, may_link: PairTest, contents: DataFrame, links: PairTest
+    work: Workspace,
+    members: DataFrame,
+    may_link: PairTest,
+    contents: DataFrame,
+    links: PairTest,
+    probe: bool = False,
 ) -> DataFrame:
     """Every linked ``node`` with the ``root`` of its component.
 
@@ -32,6 +41,9 @@ def connect_buckets(
     likelier to resemble the others), ``traits``, and ``needed``, the number of such buckets that a
     pair must share. ``may_link`` rules pairs out cheaply by their traits. ``contents`` has the
     ``content`` of each ``node``, on which ``links`` decides exactly. Both tables should be stored.
+
+    With ``probe``, outsiders first meet a few members of each large bucket. Those on the fringe of
+    a crowd join it there, and only the rest meet all of it. That requires ``needed`` to be 1.
     """
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -43,9 +55,19 @@ def connect_buckets(
     with_leaders = work.save(_pairs_with_leaders(work, members, may_link), members.count())
     roots = union_find(work, verified(with_leaders))
     tried = with_leaders.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-    across = _pairs_across_components(work, members, roots, may_link)
-    bridges = work.save(verified(across.join(tried, ["node", "other"], "left_anti")))
-    return roots if bridges.isEmpty() else union_find(work, roots.union(bridges))
+
+    def bridged(roots: DataFrame, seekers: DataFrame, partners: DataFrame) -> DataFrame:
+        across = _pairs_across_components(seekers, partners, may_link)
+        bridges = work.save(verified(across.join(tried, ["node", "other"], "left_anti")))
+        return roots if bridges.isEmpty() else union_find(work, roots.union(bridges))
+
+    left = _unsettled(work, members, roots)
+    if probe:
+        few = left.where(f"pmod(xxhash64(bucket, node), members) < {PROBED_MEMBERS}")
+        roots = bridged(roots, left.selectExpr("*", OWN_SLICE), few.selectExpr("*", EVERY_SLICE))
+        large = left.where(f"members > {PROBED_MEMBERS}")
+        left = _unsettled(work, large.select("bucket", "node", "traits", "needed"), roots)
+    return bridged(roots, left.selectExpr("*", EVERY_SLICE), left.selectExpr("*", OWN_SLICE))
 
 
 def _pairs_with_leaders(work: Workspace, members: DataFrame, may_link: PairTest) -> DataFrame:
@@ -65,10 +87,8 @@ def _pairs_with_leaders(work: Workspace, members: DataFrame, may_link: PairTest)
     return chosen.selectExpr("node", "explode(array_union(array(best), crowded)) AS other")
 
 
-def _pairs_across_components(
-    work: Workspace, members: DataFrame, roots: DataFrame, may_link: PairTest
-) -> DataFrame:
-    """The pairs that might still unite two components. Large buckets are sliced over tasks."""
+def _unsettled(work: Workspace, members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several components, with the ``main`` one of each."""
     size = members.count()
     rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     rooted = work.save(rooted.drop("distance"), size)
@@ -79,18 +99,23 @@ def _pairs_across_components(
         .agg(
             F.count("*").alias("components"),
             F.max_by("root", "count").alias("main"),
+            F.sum("count").alias("members"),
             F.ceil(F.sum("count") / SLICE_MEMBERS).alias("slices"),
         )
     )
     mixed = work.save(mixed.where("components > 1"), size)
-    unsettled = work.save(rooted.join(mixed, "bucket"), size)
-    outsiders = unsettled.where("root != main").selectExpr(
-        "bucket", "explode(sequence(0, slices - 1)) AS slice", "struct(node, root, traits) AS a"
+    return work.save(rooted.join(mixed, "bucket"), size)
+
+
+def _pairs_across_components(
+    seekers: DataFrame, partners: DataFrame, may_link: PairTest
+) -> DataFrame:
+    """The pairs that might still unite two components. A bucket's slices go to different tasks."""
+    outsiders = seekers.where("root != main").selectExpr(
+        "bucket", "slice", "struct(node, root, traits) AS a"
     )
-    everyone = unsettled.selectExpr(
-        "bucket",
-        "pmod(xxhash64(node), slices) AS slice",
-        "struct(node, root, traits, needed, root = main AS inside) AS b",
+    everyone = partners.selectExpr(
+        "bucket", "slice", "struct(node, root, traits, needed, root = main AS inside) AS b"
     )
     meetings = outsiders.join(everyone, ["bucket", "slice"]).where(
         F.expr("a.root != b.root AND (b.inside OR a.node < b.node)")

@@ -143,7 +143,9 @@ def _similar_lines(work: Workspace, lines: DataFrame, similarity: LineSimilarity
     crowded = described.drop("line").join(sharing.where("crowded"), "node", "left_semi")
     members = sharing.join(crowded, "node", "left")
     members = work.save(members.selectExpr("bucket", "node", "distance", "traits", "1 AS needed"))
-    return connect_buckets(work, members, similarity.may_link, contents, similarity.links)
+    return connect_buckets(
+        work, members, similarity.may_link, contents, similarity.links, probe=True
+    )
 
 
 def _shared_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
