@@ -30,7 +30,7 @@ class StoppingStore(Store):
         self._write(super().append, table, rows)
 
     def _write(self, write, table: Table, rows: DataFrame):
-        if table.name != self.table_name:
+        if table.name != self.table_name or table.area.startswith("pending"):
             return write(table, rows)
         write(table, rows.checkpoint().limit(1))
         raise Stopped(table.name)

@@ -15,16 +15,21 @@ from tillhouse.audits.reconciliation import reconcile
 from tillhouse.catalog import QUERIES
 from tillhouse.incremental.delivery import apply_delivery
 from tillhouse.incremental.intake import FEED_QUARANTINE, FEED_STAGING
+from tillhouse.incremental.merge import MERGED_CUSTOMERS, merge_customers
+from tillhouse.incremental.refresh import refresh
+from tillhouse.incremental.retraction import RESENT_FILES, retract_resent
 from tillhouse.incremental.trend import MONTHLY_TREND
 from tillhouse.marts.catalog import REPORT_TABLES
 from tillhouse.plans import publish, rebuild, summaries
 from tillhouse.session import build_session
 from tillhouse.sources import csv_loads
+from tillhouse.sources.csv_records import read_records
 from tillhouse.sources.database import Database, SourceTable, database_sources
 from tillhouse.sources.feed import read_delivery
 from tillhouse.sources.sales import Sources, read_sources
 from tillhouse.store import Store
 from tillhouse.streaming import csv_folder, feed
+from tillhouse.streaming.release import release_parked
 from tillhouse.streaming.runner import DEFAULT_OPTIONS, StreamOptions, await_all
 from tillhouse.warehouse.export import WIDE_SALES, export_from_warehouse
 
@@ -44,6 +49,8 @@ SQL_TABLES = (
     csv_loads.TEXT_FILES,
     FEED_STAGING,
     FEED_QUARANTINE,
+    MERGED_CUSTOMERS,
+    RESENT_FILES,
     MONTHLY_TREND,
     WIDE_SALES,
 )
@@ -129,6 +136,31 @@ def _deliver(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return counts.orderBy("count", ascending=False)
 
 
+def _refresh(spark: SparkSession, arguments: Namespace) -> None:
+    """Carry a delivery into the reports, with the figures that a full rebuild would give."""
+    refresh(Store(spark, arguments.store), read_delivery(spark, arguments.delivery))
+
+
+def _retract(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Take out the sales of CSV files that were loaded again under another name."""
+    store = Store(spark, arguments.store)
+    folders = {"typed": arguments.typed_folder, "text": arguments.text_folder}
+    retract_resent(store, {source: read_records(spark, path) for source, path in folders.items()})
+    return store.read(RESENT_FILES)
+
+
+def _merge(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Merge the stored customers who are one person."""
+    store = Store(spark, arguments.store)
+    merge_customers(store)
+    return store.read(MERGED_CUSTOMERS)
+
+
+def _release(spark: SparkSession, arguments: Namespace) -> None:
+    """Move the parked sales whose members are now known to the streamed fact."""
+    release_parked(Store(spark, arguments.store), arguments.number)
+
+
 def _stream(spark: SparkSession, arguments: Namespace) -> None:
     """Start or resume a stream over the files that arrive in a folder."""
     store = Store(spark, arguments.store)
@@ -202,6 +234,13 @@ def _parser() -> ArgumentParser:
     command.add_argument("--with-warehouse", action="store_true", help="publish its tables too")
 
     add("deliver", _deliver).add_argument("delivery", help="Parquet file or folder of messages")
+    add("refresh", _refresh).add_argument("delivery", help="Parquet file or folder of messages")
+    add("merge-customers", _merge)
+    add("release", _release).add_argument("number", type=int, help="of this release, from 1")
+
+    command = add("retract", _retract)
+    command.add_argument("typed_folder")
+    command.add_argument("text_folder")
 
     command = add("stream", _stream)
     command.add_argument("stream", choices=STREAMS)

@@ -27,26 +27,26 @@ from tillhouse.warehouse.fact import FACT, FACT_INPUTS, id_lookups, with_dimensi
 # reads as null. Keeping it in the same files leaves no second table to fall out of step.
 FACT_WITH_MESSAGES = replace(FACT, columns={"message_id": "bigint", **FACT.columns})
 
-_MEMBER_INPUTS = [name for member in DIMENSIONS for name in (*member.key, *member.attributes)]
+MEMBER_INPUTS = [name for member in DIMENSIONS for name in (*member.key, *member.attributes)]
 
 
 def append_sales(store: Store, delivery: DataFrame) -> DataFrame:
     """Append each valid message once, after adding the members that it is first to name.
 
     Stored rows and ids stay as they are; new sale ids follow on in ``message_id`` order. Of the
-    files that the last rebuild wrote, only the footers are read. Returns the delivery's fact rows
-    as stored.
+    files that the last rebuild wrote, only the ids are read, in which a retraction may have left
+    gaps. Returns the delivery's fact rows as stored.
     """
-    sales = materialize(feed.valid_sales(delivery, *dict.fromkeys([*FACT_INPUTS, *_MEMBER_INPUTS])))
+    sales = materialize(feed.valid_sales(delivery, *dict.fromkeys([*FACT_INPUTS, *MEMBER_INPUTS])))
     lookups = id_lookups(store.spark, _add_members(store, sales).get)
 
-    rebuilt_rows = store.read(FACT_WITH_MESSAGES).where("message_id IS NULL").count()
+    last_rebuilt = largest_id(store.read(FACT_WITH_MESSAGES).where("message_id IS NULL"), "sale_id")
 
     def appended() -> DataFrame:
-        return store.read(FACT_WITH_MESSAGES).where(F.col("sale_id") > rebuilt_rows)
+        return store.read(FACT_WITH_MESSAGES).where(F.col("sale_id") > last_rebuilt)
 
     new_sales = not_yet_in(appended(), sales.select("message_id", *FACT_INPUTS), delivery)
-    last_id = max(rebuilt_rows, largest_id(appended(), "sale_id"))
+    last_id = max(last_rebuilt, largest_id(appended(), "sale_id"))
     numbered = number_rows(new_sales, ["message_id"], "sale_id", after=last_id)
     store.append(FACT_WITH_MESSAGES, with_dimension_ids(numbered, lookups))
     return appended().join(sales, "message_id", "left_semi")

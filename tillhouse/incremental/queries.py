@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.incremental import members, trend
+from tillhouse.incremental import members, merge, trend
 from tillhouse.incremental.fact import append_sales
 from tillhouse.incremental.intake import take_in
+from tillhouse.plans.rebuild import rebuild
 from tillhouse.sources.feed import read_feed, valid_deliveries
-from tillhouse.sources.sales import read_sales
+from tillhouse.sources.sales import read_sales, read_sources
 from tillhouse.store import open_store
 from tillhouse.warehouse.dimensions import CUSTOMERS
 from tillhouse.warehouse.star import write_star
@@ -50,6 +51,16 @@ def refresh_monthly_trend(
     return trend.refresh_trend(store, read_feed(spark, data_dir))
 
 
+def merge_duplicate_customers(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Merge the customers who are one person; return everyone left with their figures."""
+    store = open_store(spark, target)
+    rebuild(store, read_sources(spark, data_dir))
+    merge.merge_customers(store)
+    return merge.people(store)
+
+
 def surrogate_key_remap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Old and new dimension ids, for a full rebuild that takes in the feed's sales as well."""
     added_sales = valid_deliveries(read_feed(spark, data_dir))

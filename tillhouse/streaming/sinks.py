@@ -31,7 +31,7 @@ class BatchFolders:
 
     def write(self, store: Store, rows: DataFrame, batch_id: int) -> None:
         """Replace the folder of one batch."""
-        store.replace_partitions(self._by_batch(), rows.withColumn(BATCH, F.lit(batch_id)))
+        store.replace_partitions(self.by_batch(), rows.withColumn(BATCH, F.lit(batch_id)))
 
     def batch_ids(self, store: Store) -> list[int]:
         """The batches that have written rows, oldest first."""
@@ -39,14 +39,14 @@ class BatchFolders:
 
     def read_batches(self, store: Store, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of some of the ``batch_ids``, each with its batch."""
-        return store.read_folders(self._by_batch(), [f"{BATCH}={batch}" for batch in batch_ids])
+        return store.read_folders(self.by_batch(), [f"{BATCH}={batch}" for batch in batch_ids])
 
     def read_batch(self, store: Store, batch_id: int) -> DataFrame:
         """The rows, if any, that one batch wrote."""
         has_rows = store.exists(self.table, f"{BATCH}={batch_id}")
         return self.read_batches(store, [batch_id] if has_rows else []).drop(BATCH)
 
-    def _by_batch(self) -> Table:
+    def by_batch(self) -> Table:
         columns = {**self.table.columns, BATCH: "bigint"}
         return replace(self.table, columns=columns, partitions={BATCH: BATCH})
 
