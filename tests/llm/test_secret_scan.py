@@ -86,8 +86,15 @@ def test_redaction_changes_only_secrets(frame):
 def test_query_lists_spans_in_code_points(spark, frame, tmp_path):
     rows = [(1, f"😀 {RANDOM_KEY} token={HEX}"), (2, None)]
     frame(rows, DOCUMENT).write.parquet(str(tmp_path / "documents.parquet"))
-    base = "assign:41:59,hex:41:59"
+    base = "assign:35:59,hex:41:59"
     assert sorted(map(tuple, queries.document_secrets(spark, str(tmp_path)).collect())) == [
         (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"entropy:2:34,{base}"),
         (2, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
     ]
+
+
+def test_query_spans_a_whole_assignment_but_measures_only_its_value(spark, frame, tmp_path):
+    rows = [(1, 'é Password" : "twelve.chars" api_key=eleven.char')]
+    frame(rows, DOCUMENT).write.parquet(str(tmp_path / "documents.parquet"))
+    [row] = queries.document_secrets(spark, str(tmp_path)).collect()
+    assert tuple(row) == (1, 1, 0, 0, hashlib.sha256(b"assign:2:27").hexdigest(), "assign:2:27")

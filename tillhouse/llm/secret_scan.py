@@ -71,16 +71,21 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """What to look for. ``allowed`` suppresses entropy spans only, never a known form."""
+    """What to look for. ``allowed`` suppresses entropy spans only, never a known form.
+
+    A form's span covers just its secret or, with ``whole_matches``, all that its pattern matched,
+    such as the name in front of an assigned value.
+    """
 
     forms: tuple[SecretForm, ...] = FORMS
     classes: tuple[CharacterClass, ...] = CLASSES
     allowed: tuple[str, ...] = ALLOWED
+    whole_matches: bool = False
 
     def scan(self, text: str) -> list[Span]:
         """All spans by their start, then in the order of the forms, with ``entropy`` last."""
         spans = [
-            Span(form.kind, *match.span(form.group))
+            Span(form.kind, *match.span(0 if self.whole_matches else form.group))
             for form in self.forms
             for match in re.finditer(form.pattern, text)
             if len(match[form.group]) >= form.min_chars
