@@ -1,9 +1,9 @@
 """How well candidate keys determine the other columns of a table.
 
 Shuffling by (key, column, value) would move a row for every cell and candidate key. Instead each
-row travels once per candidate key and is unpivoted where it arrives, so that the values of an
-ordinary key are counted without another shuffle. A hot key is salted, and only the value counts of
-its parts are merged. A long text travels as its SHA-256 digest.
+row travels once per candidate key, packed into short codes, to tasks of a bounded size. The rows of
+an ordinary key are compared where they arrive, one key at a time. A hot key is salted, and only the
+value counts of its parts are merged.
 """
 
 from __future__ import annotations
@@ -13,18 +13,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.codes import Place, pack_codes
 from tillhouse.operators.skew import HotKeys
+from tillhouse.session import partitions_for
 
-LONG_TEXT_BYTES = 64
+ROWS_PER_TASK = 400_000
 
 _KEY = ["key_no", "key_value"]
-_PART = [*_KEY, "_salt"]
-# A text without a bar that is different for every value of a cell, null included.
-_CELL_TEXT = f"""CASE
-    WHEN cell IS NULL THEN '%n'
-    WHEN octet_length(cell) > {LONG_TEXT_BYTES} THEN '%h' || base64(unhex(sha2(cell, 256)))
-    ELSE replace(replace(cell, '%', '%%'), '|', '%s')
-END"""
+# The longest run in sorted ``codes``: it grows where a code equals the one that far before it.
+_COMMONEST = """IF(codes[0] = element_at(codes, -1), size(codes), aggregate(
+    sequence(1, size(codes) - 1), 1, (run, at) -> IF(codes[at] = codes[at - run], run + 1, run)
+))"""
 
 
 def dependency_scan(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,51 +33,56 @@ def dependency_scan(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``deviating_rows`` the rows that don't hold their key's most frequent value. Null counts as a
     value. Both are 0 exactly when the key determines the column.
     """
-    value_counts = _cells_by_each_key(rows, keys).groupBy(*_PART, "column_no", "value").count()
-    # One row per column of an ordinary key, and one per value of a hot key's part.
-    parts = value_counts.groupBy(
-        *_PART, "column_no", F.expr("IF(_salt > 0, value, NULL) AS hot_value")
-    ).agg(F.sum("count").alias("total"), F.max("count").alias("commonest"))
-    # One row per column for all ordinary keys together, and one per value of a hot key.
-    merged = parts.groupBy(
-        "key_no", "column_no", F.expr("IF(_salt > 0, key_value, NULL) AS hot_key"), "hot_value"
-    ).agg(
-        F.expr("sum(total) AS total"),
-        F.expr("count(*) AS keys"),
-        F.expr("count_if(total > commonest) AS conflicting"),
-        F.expr("sum(total - commonest) AS deviating"),
-    )
-    settled = merged.groupBy(
-        "key_no", "column_no", "hot_key", F.expr("hot_value IS NOT NULL AS hot")
-    ).agg(
-        *[F.sum(name).alias(name) for name in ("keys", "conflicting", "deviating")],
-        F.expr("sum(total) - max(total) AS hot_deviating"),
-    )
+    packed, places = pack_codes(rows)
+    key_codes = ", ".join(places[rows.columns.index(key)].code for key in keys)
+    copies = packed.selectExpr(f"posexplode(array({key_codes})) AS (key_no, key_value)", "*")
+    tasks = partitions_for(rows.sparkSession, packed.count() * len(keys), ROWS_PER_TASK)
+    keyed = HotKeys(copies, _KEY, partitions=tasks).split(copies)
+
+    ordinary = keyed.where("_salt = 0").drop("_salt").repartition(tasks, *_KEY)
+    hot = keyed.where("_salt > 0").repartition(tasks, *_KEY, "_salt")
     return (
-        settled.groupBy(
+        _commonest_by_sorting(ordinary, places)
+        .unionByName(_commonest_by_counting(hot, places))
+        .groupBy("key_no", "column_no")
+        .agg(
+            F.expr("count(*) AS key_count"),
+            F.expr("count_if(total > commonest) AS conflicting_keys"),
+            F.expr("sum(total - commonest) AS deviating_rows"),
+        )
+        .select(
             F.lit(list(keys))[F.col("key_no")].alias("key_column"),
             F.lit(rows.columns)[F.col("column_no")].alias("column_name"),
-        )
-        .agg(
-            F.expr("sum(IF(hot, 1, keys)) AS key_count"),
-            F.expr("sum(IF(hot, int(hot_deviating > 0), conflicting)) AS conflicting_keys"),
-            F.expr("sum(IF(hot, hot_deviating, deviating)) AS deviating_rows"),
+            "key_count",
+            "conflicting_keys",
+            "deviating_rows",
         )
         .where("key_column != column_name")
     )
 
 
-def _cells_by_each_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every cell as ``column_no`` and ``value`` under each key of its row, partitioned by key."""
-    texts = ", ".join(f"CAST({name} AS string)" for name in rows.columns)
-    cells = f"concat_ws('|', transform(array({texts}), cell -> {_CELL_TEXT})) AS cells"
-    copies = [
-        f"struct({key_no} AS key_no, CAST({key} AS string) AS key_value, cells)"
-        for key_no, key in enumerate(keys)
-    ]
-    per_key = f"inline(array({', '.join(copies)}))"
-    hot = HotKeys(rows.selectExpr(*keys, "'' AS cells").selectExpr(per_key), _KEY)
-    keyed = hot.split(rows.selectExpr(*keys, cells).selectExpr(per_key))
-    # The rows of one key have much in common, so side by side they compress well in the shuffle.
-    dealt = keyed.sortWithinPartitions("key_value").repartition(*_PART)
-    return dealt.select(*_PART, F.posexplode(F.split("cells", r"\|")).alias("column_no", "value"))
+def _commonest_by_sorting(keyed: DataFrame, places: Sequence[Place]) -> DataFrame:
+    """Per key value and column, the ``total`` of rows and how many hold its ``commonest`` value."""
+    words = dict.fromkeys(place.word for place in places)
+    groups = keyed.groupBy(*_KEY).agg(*[F.collect_list(word).alias(word) for word in words])
+    columns = ", ".join(
+        f"struct({column_no} AS column_no, {word} AS words, {shift} AS shift, {mask}L AS mask)"
+        for column_no, (word, shift, mask) in enumerate(places)
+    )
+    codes = "sort_array(transform(words, word -> shiftrightunsigned(word, shift) & mask)) AS codes"
+    return (
+        groups.selectExpr("key_no", f"inline(array({columns}))")
+        .selectExpr("key_no", "column_no", codes)
+        .selectExpr("key_no", "column_no", "size(codes) AS total", f"{_COMMONEST} AS commonest")
+    )
+
+
+def _commonest_by_counting(keyed: DataFrame, places: Sequence[Place]) -> DataFrame:
+    """The same figures for key values whose rows are spread over several tasks."""
+    cells = f"posexplode(array({', '.join(place.code for place in places)})) AS (column_no, code)"
+    value_counts = keyed.selectExpr(*_KEY, cells).groupBy(*_KEY, "column_no", "code").count()
+    return (
+        value_counts.groupBy(*_KEY, "column_no")
+        .agg(F.sum("count").alias("total"), F.max("count").alias("commonest"))
+        .drop("key_value")
+    )

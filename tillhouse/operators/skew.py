@@ -22,11 +22,18 @@ class HotKeys:
     Each holds a minimum share of the sample, so there are fewer of them than
     ``PIECES_PER_PARTITION`` times the number of shuffle partitions, and they are safe to broadcast.
     A caller that knows each key's ``count`` passes those ``counts``, and the rows aren't read.
+    One that doesn't shuffle into the session's number of ``partitions`` passes its own.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str], counts: DataFrame | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        counts: DataFrame | None = None,
+        partitions: int | None = None,
+    ):
         self.on = list(on)
-        partitions = shuffle_partitions(rows.sparkSession)
+        partitions = partitions or shuffle_partitions(rows.sparkSession)
         if counts is None:
             counts = rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*on).count()
         share = F.try_divide(F.col("count"), counts.agg(F.sum("count")).scalar())

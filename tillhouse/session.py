@@ -5,6 +5,7 @@ The settings serve speed and housekeeping. No exact result depends on them, so a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -55,6 +56,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """The session's shuffle partitions, or more if each would get over ``rows_per_task`` rows."""
+    return max(shuffle_partitions(spark), math.ceil(rows / rows_per_task))
+
+
 def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of the ``defaults`` for which the session has no value of its own."""
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
