@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tillhouse.catalog import QUERIES
+from tillhouse.operators import dependencies
 from tillhouse.sources.sales import read_sales
 from tillhouse.warehouse.fact import SALE_ORDER, counted_id_lookups, with_dimension_ids, write_fact
 
@@ -71,3 +72,23 @@ def test_the_fact_reads_its_sales_twice_without_broadcasts(spark, odd_dir, store
     watched = sales.mapInArrow(count, sales.schema)
     fact = write_fact(store, watched, counted_id_lookups(watched))
     assert rows_read.value == 2 * fact.count() == 2 * sales.count()
+
+
+def test_the_dependency_scan_deals_out_codes_to_as_many_tasks_as_its_rows_need(
+    spark, plan_of, monkeypatch
+):
+    monkeypatch.setattr(dependencies, "ROWS_PER_TASK", 1000)
+    rows = spark.range(10_000).selectExpr("id", "id % 2 AS till", "repeat('x', id % 4) AS note")
+    scan = dependencies.dependency_scan(rows, ["id", "till"])
+
+    exchange = r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: .*, (\d+)\), REPARTITION"
+    shuffles = re.findall(exchange, plan_of(scan))
+    assert [tasks for _, tasks in shuffles] == ["20", "20"]
+    carried = {name for columns, _ in shuffles for name in re.findall(r"(\w+)#", columns)}
+    assert carried == {"key_no", "key_value", "_salt", "word_0"}
+    assert sorted(map(tuple, scan.collect())) == [
+        ("id", "note", 10_000, 0, 0),
+        ("id", "till", 10_000, 0, 0),
+        ("till", "id", 2, 2, 9998),
+        ("till", "note", 2, 2, 5000),
+    ]
