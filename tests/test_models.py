@@ -181,6 +181,26 @@ def test_recommendations_are_exact_for_customers_who_own_nearly_everything(sales
     assert_same_rows(lists.collect(), score_whole_catalog(purchases, 3))
 
 
+def test_more_purchases_are_scored_in_more_tasks_with_the_same_result(
+    spark, sales_of, as_if_large, monkeypatch
+):
+    monkeypatch.setattr("tillhouse.session.FAN_OUT_ROWS_PER_TASK", 10 * HASH_FUNCTIONS)
+    monkeypatch.setattr("tillhouse.models.recommendations.PURCHASES_PER_SLICE", 4)
+    chance = random.Random(2)
+    purchases = [
+        (str(customer), f"p{product}", None)
+        for customer, size in enumerate([35, 25, *[5] * 12])
+        for product in chance.sample(range(40), size)
+    ]
+    rows = [sale(customer_email=email, product_name=name) for email, name, _ in purchases]
+    settings = spark.conf.getAll
+    lists = recommend_products(sales_of(*rows), size=3, holdout_days=0)
+
+    assert spark.conf.getAll == settings
+    assert lists.rdd.getNumPartitions() == len(purchases) / 10
+    assert_same_rows(lists.collect(), score_whole_catalog(purchases, 3))
+
+
 @pytest.mark.parametrize("scale", ["0.01", "0.1"])
 def test_repeat_buyers_are_ranked_above_the_others(spark, data_at, scale):
     earlier, later = split_in_time(data_at(scale))

@@ -21,11 +21,14 @@ from tillhouse.operators.ordering import number_rows, running_totals
 from tillhouse.operators.ranking import top_ranked
 from tillhouse.operators.stacking import stack
 from tillhouse.scratch import materialize
+from tillhouse.session import tuned_for_fan_out
 
 RECOMMENDATIONS = 10
 HASH_FUNCTIONS = 16
 # Damps the say of an anchor with a small group.
 DAMPING_BUYERS = 20
+# A customer's candidates are scored in one more slice for each this many purchases.
+PURCHASES_PER_SLICE = 100
 
 
 def recommend_products(
@@ -39,6 +42,12 @@ def recommend_products(
     """
     training = sales.where(F.col("sale_date") <= cutoff_date(sales, holdout_days))
     bought = materialize(training.select("customer_email", "product_name").distinct())
+    # Each purchase meets its customer's anchors, and later a page of related products.
+    with tuned_for_fan_out(sales.sparkSession, bought.count() * max(HASH_FUNCTIONS, 2 * size)):
+        return materialize(_best_unbought(bought, size))
+
+
+def _best_unbought(bought: DataFrame, size: int) -> DataFrame:
     # A product is known by its place in the order of popularity.
     buyers = bought.groupBy("product_name").agg(F.count("*").alias("buyers"))
     ordered = buyers.withColumn("rarity", -F.col("buyers"))
@@ -62,18 +71,22 @@ def _unbought_scores(purchases: DataFrame, size: int) -> DataFrame:
     """Score the unbought products that can reach a customer's list: related and popular ones.
 
     With n purchases the ``size + n`` most popular products are sure to hold enough unbought ones,
-    so each purchase adds one.
+    so each purchase adds one. A customer's candidates stay together, so that all but the best are
+    dropped where they are scored; only those of a long history are spread over several tasks.
     """
     popular = f"explode(sequence(IF(place = 1, 1, place + {size}), place + {size})) AS product"
     candidates = {
         "related": _related_candidates(purchases, size),
-        "popular": purchases.selectExpr("customer_email", popular, "0D AS score"),
-        "bought": purchases.select("customer_email", "product"),
+        "popular": purchases.selectExpr("customer_email", "history", popular, "0D AS score"),
+        "bought": purchases.select("customer_email", "history", "product"),
     }
+    sliced = f"product % (history div {PURCHASES_PER_SLICE} + 1) AS slice"
     return (
         stack("reason", candidates)
-        .groupBy("customer_email", "product")
-        .agg(F.max("score").alias("score"), F.expr("any(reason = 'bought') AS is_bought"))
+        .selectExpr("customer_email", sliced, "reason = 'bought' AS is_bought", "product", "score")
+        .repartition("customer_email", "slice")
+        .groupBy("customer_email", "slice", "product")
+        .agg(F.max("score").alias("score"), F.expr("any(is_bought) AS is_bought"))
         .where("NOT is_bought")
     )
 
@@ -102,7 +115,8 @@ def _related_candidates(purchases: DataFrame, size: int) -> DataFrame:
         .selectExpr(*reader, f"explode(sequence(1, {last_page})) AS page")
     )
     further = pages.join(materialize(more_pages)).where(is_needed)
-    return first.unionByName(further).selectExpr("customer_email", "other AS product", "score")
+    related = first.unionByName(further)
+    return related.selectExpr("customer_email", "history", "other AS product", "score")
 
 
 def _relations(purchases: DataFrame) -> DataFrame:

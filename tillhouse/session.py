@@ -26,6 +26,14 @@ STARTUP_SETTINGS = {
 # sale columns is larger than that. With this limit Spark generates smaller methods there.
 WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# Spark merges small partitions by the bytes that enter a task, whatever a join then makes of them.
+FAN_OUT_SETTINGS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2MB"}
+FAN_OUT_ROWS_PER_TASK = 1_000_000
+PARTITION_COUNT_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
+
 QUERY_SETTINGS = {
     **WIDE_ROW_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
@@ -85,3 +93,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def tuned_for_wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which to write all 50 sale columns, whoever built the session."""
     return session_settings(spark, unless_set(spark, WIDE_ROW_SETTINGS))
+
+
+def tuned_for_fan_out(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """A block for joins that multiply their input to about ``rows`` rows, in bounded tasks."""
+    partitions = partitions_for(spark, rows, FAN_OUT_ROWS_PER_TASK)
+    counts = PARTITION_COUNT_SETTINGS if partitions > shuffle_partitions(spark) else ()
+    return session_settings(spark, {**FAN_OUT_SETTINGS, **dict.fromkeys(counts, str(partitions))})
