@@ -9,11 +9,13 @@ from tests.failures import Stopped, StoppingStore, data_files
 from tests.samples import HEADER, csv_sale, message, sale, write_files
 from tillhouse import cli
 from tillhouse.incremental.merge import MERGED_CUSTOMERS, merge_customers, people
+from tillhouse.incremental.refresh import refresh
 from tillhouse.incremental.retraction import RESENT_FILES
 from tillhouse.plans.rebuild import build_warehouse, warehouse_run
 from tillhouse.sources.sales import read_sources
 from tillhouse.streaming.feed import PARKED_SALES
 from tillhouse.streaming.release import release_parked, released_fact
+from tillhouse.warehouse.dimensions import CUSTOMERS, PETS, SELLERS
 from tillhouse.warehouse.fact import FACT, stored_id_lookups, with_dimension_ids
 from tillhouse.warehouse.star import write_dimensions
 
@@ -63,3 +65,29 @@ def test_a_stopped_release_loses_and_doubles_nothing(store, sales_of, stop_at):
 
     assert rows_of(released_fact(store).select("message_id", "release_round")) == [(0, 1), (1, 1)]
     assert rows_of(PARKED_SALES.read(store).select("message_id")) == [(2,), (3,)]
+
+
+def test_a_refresh_reads_its_delivery_once_and_keeps_the_smallest_values(
+    spark, store, make_data, delivery_of
+):
+    stored = sale(store_name="m", customer_age=30, customer_postal_code="", customer_pet_type="dog")
+    build_warehouse(store, read_sources(spark, make_data(shop_text=[stored])))
+    delivery = delivery_of(
+        message(1, store_name="a", customer_age=31, customer_postal_code="7"),
+        message(2, store_name="z", customer_age=40, customer_pet_type="cat"),
+        message(3, store_name="", customer_age="old"),
+    )
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    refresh(store, delivery.mapInArrow(count, delivery.schema))
+
+    assert rows_read.value == 3
+    customers = store.read(CUSTOMERS.table)
+    assert rows_of(customers.select("customer_age", "customer_postal_code")) == [(30, "7")]
+    assert rows_of(store.read(PETS.table).select("pet_type", "customer_id")) == [("cat", 1)]
+    assert rows_of(store.read(SELLERS.table).select("seller_id", "store_id")) == [(1, 2)]

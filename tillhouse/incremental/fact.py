@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -29,16 +30,24 @@ FACT_WITH_MESSAGES = replace(FACT, columns={"message_id": "bigint", **FACT.colum
 
 MEMBER_INPUTS = [name for member in DIMENSIONS for name in (*member.key, *member.attributes)]
 
+Members = dict[Dimension, DataFrame]
 
-def append_sales(store: Store, delivery: DataFrame) -> DataFrame:
+
+def append_sales(
+    store: Store, delivery: DataFrame, on_members: Callable[[Members], None] | None = None
+) -> DataFrame:
     """Append each valid message once, after adding the members that it is first to name.
 
     Stored rows and ids stay as they are; new sale ids follow on in ``message_id`` order. Of the
     files that the last rebuild wrote, only the ids are read, in which a retraction may have left
-    gaps. Returns the delivery's fact rows as stored.
+    gaps. Returns the delivery's fact rows as stored. ``on_members`` is handed the delivery's
+    members, with their stored ids and their smallest delivered values.
     """
     sales = materialize(feed.valid_sales(delivery, *dict.fromkeys([*FACT_INPUTS, *MEMBER_INPUTS])))
-    lookups = id_lookups(store.spark, _add_members(store, sales).get)
+    members = _add_members(store, sales)
+    if on_members:
+        on_members(members)
+    lookups = id_lookups(store.spark, lambda dimension: dimension.ids(members[dimension]))
 
     last_rebuilt = largest_id(store.read(FACT_WITH_MESSAGES).where("message_id IS NULL"), "sale_id")
 
@@ -62,14 +71,16 @@ def with_delivered_sales(store: Store, sales: DataFrame) -> DataFrame:
     return sales.select(*SALE_COLUMNS).union(narrowed)
 
 
-def _add_members(store: Store, sales: DataFrame) -> dict[Dimension, DataFrame]:
-    """Grow all dimensions, parents first; return the ids of the members that ``sales`` name."""
-    ids: dict[Dimension, DataFrame] = {}
+def _add_members(store: Store, sales: DataFrame) -> Members:
+    """Grow all dimensions, parents first; return the members that ``sales`` name, with ids."""
+    named: Members = {}
 
     def grow(dimension: Dimension) -> DataFrame:
-        members = dimension.linked(materialize(dimension.members(sales)), ids.get(dimension.parent))
+        parent = dimension.parent
+        parent_ids = parent.ids(named[parent]) if parent else None
+        members = dimension.linked(materialize(dimension.members(sales)), parent_ids)
         return add_new_members(store, dimension, members)
 
     for level in (PARENT_DIMENSIONS, CHILD_DIMENSIONS):
-        ids.update(zip(level, map_together(store.spark, grow, level)))
-    return ids
+        named.update(zip(level, map_together(store.spark, grow, level)))
+    return named

@@ -25,11 +25,11 @@ VERSIONED_CUSTOMERS = replace(
 
 
 def add_new_members(store: Store, dimension: Dimension, members: DataFrame) -> DataFrame:
-    """Append those of the delivered ``members`` that are new, and return the ids of them all."""
+    """Append those of the delivered ``members`` that are new, and return all with their ids."""
     known, new = _identified(store, dimension, members)
     if not new.isEmpty():
         store.append(dimension.table, new)
-    return dimension.ids(known.unionByName(new))
+    return known.unionByName(new)
 
 
 def upsert_customers(store: Store, delivery: DataFrame) -> DataFrame:

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.incremental.fact import MEMBER_INPUTS, append_sales
+from tillhouse.incremental.fact import Members, append_sales
 from tillhouse.incremental.intake import take_in
 from tillhouse.incremental.rewrite import Versions, rewrite
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.members import per_member
 from tillhouse.plans.rebuild import build_reports
-from tillhouse.scratch import materialize
 from tillhouse.sources import feed
 from tillhouse.store import Store
 from tillhouse.warehouse.dimensions import DIMENSIONS, Dimension
@@ -24,25 +23,33 @@ def refresh(store: Store, delivery: DataFrame) -> None:
     Invalid messages are quarantined and stored ids stay. As in a rebuild, a member's smallest value
     of each attribute wins, so neither the order of deliveries nor repeating one matters.
     """
+    delivered: Members = {}
 
     def plan() -> Versions:
-        sales = materialize(feed.valid_deliveries(delivery).select(*dict.fromkeys(MEMBER_INPUTS)))
-        return {member.table: _with_smallest_values(store, member, sales) for member in DIMENSIONS}
+        return {
+            dimension.table: _with_smallest_values(store, dimension, members)
+            for dimension, members in delivered.items()
+        }
 
     # A stopped refresh must have its dimensions back before any id is looked up.
     rewrite(store, "refresh", _TABLES, dict)
-    take_in(store, delivery)
-    append_sales(store, delivery)
+    messages = feed.checked(delivery)
+    take_in(store, messages)
+    append_sales(store, messages, on_members=delivered.update)
     rewrite(store, "refresh", _TABLES, plan)
     build_reports(store)
 
 
-def _with_smallest_values(store: Store, dimension: Dimension, sales: DataFrame) -> DataFrame:
-    stored = store.read(dimension.table).withColumnsRenamed(dict(dimension.sale_columns))
-    parent_ids = None
-    if dimension.parent:
-        parent_ids = dimension.parent.stored_ids(store)
-        stored = lookup(stored, parent_ids, [dimension.parent.id_column])
-    both = stored.unionByName(sales, allowMissingColumns=True)
-    members = per_member(both, dimension.key, [dimension.id_column, *dimension.attributes])
-    return dimension.linked(members, parent_ids)
+def _with_smallest_values(store: Store, dimension: Dimension, delivered: DataFrame) -> DataFrame:
+    """The stored members with any smaller ``delivered`` values, by a one-to-one join on the id."""
+    stored, id_column, parent = store.read(dimension.table), dimension.id_column, dimension.parent
+    compared = [name for name in stored.columns if name not in (id_column, *dimension.stored_key)]
+    smallest = {name: F.least(name, f"new_{name}") for name in compared}
+    if parent and parent.id_column in compared:
+        # The link follows the parent's smallest key, and appended ids aren't in key order.
+        [key], link = parent.key, parent.id_column
+        stored = lookup(stored, parent.stored_ids(store), [link])
+        smallest[link] = F.expr(f"IF(new_{key} < {key}, new_{link}, {link})")
+        compared.append(key)
+    offered = delivered.selectExpr(id_column, *[f"{name} AS new_{name}" for name in compared])
+    return stored.join(offered, id_column, "left").withColumns(smallest)
