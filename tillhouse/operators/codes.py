@@ -61,22 +61,37 @@ def pack_codes(rows: DataFrame) -> tuple[DataFrame, list[Place]]:
         seed, lengths = _code_ranges(cells, len(rows.columns))
         by_column = [lengths[at : at + BUCKETS] for at in range(0, len(lengths), BUCKETS)]
         starts = [start for own in by_column for start in accumulate(own[:-1], initial=0)]
-        places = _places([sum(own) for own in by_column])
+        places = places_for([sum(own) for own in by_column])
 
         def code(cell: Column, column_no: Column) -> Column:
             hashed = _hash(cell, seed)
             bucket = _bucket(hashed, column_no)
             return _numbers(starts)[bucket] + F.pmod(hashed, _numbers(lengths)[bucket])
 
-        words: dict[str, list[str]] = {}
-        for column_no, place in enumerate(places):
-            words.setdefault(place.word, []).append(f"shiftleft(codes[{column_no}], {place.shift})")
-        packed = cells.select(F.transform("cells", code).alias("codes")).selectExpr(
-            *[f"{' | '.join(parts)} AS {word}" for word, parts in words.items()]
-        )
+        words = packed_words([f"codes[{column_no}]" for column_no in range(len(places))], places)
+        packed = cells.select(F.transform("cells", code).alias("codes")).selectExpr(*words)
         return materialize(packed), places
 
 
+def places_for(code_counts: Sequence[int], prefix: str = "word") -> list[Place]:
+    """Put each column into the first word that has room for its codes."""
+    used, places = [0] * len(code_counts), []
+    for count in code_counts:
+        bits = max(count - 1, 1).bit_length()
+        word = next(no for no, taken in enumerate(used) if taken + bits <= WORD_BITS)
+        places.append(Place(f"{prefix}_{word}", used[word], (1 << bits) - 1))
+        used[word] += bits
+    return places
+
+
+def packed_words(codes: Sequence[str], places: Sequence[Place]) -> list[str]:
+    """SQL for the named words that hold each of the bigint ``codes`` at its place."""
+    words: dict[str, list[str]] = {}
+    for code, place in zip(codes, places):
+        words.setdefault(place.word, []).append(f"shiftleft({code}, {place.shift})")
+    return [f"{' | '.join(parts)} AS {word}" for word, parts in words.items()]
+
+
 def _code_ranges(cells: DataFrame, columns: int) -> tuple[int, list[int]]:
     """A seed under which no two values hash alike, and the number of codes in each bucket."""
     values = cells.select(F.posexplode("cells").alias("column_no", "value")).distinct()
@@ -90,17 +105,6 @@ def _code_ranges(cells: DataFrame, columns: int) -> tuple[int, list[int]]:
     raise RuntimeError("a column has too many distinct values for 64-bit codes")
 
 
-def _places(code_counts: Sequence[int]) -> list[Place]:
-    """Put each column into the first word that has room for its codes."""
-    used, places = [0] * len(code_counts), []
-    for count in code_counts:
-        bits = max(count - 1, 1).bit_length()
-        word = next(no for no, taken in enumerate(used) if taken + bits <= WORD_BITS)
-        places.append(Place(f"word_{word}", used[word], (1 << bits) - 1))
-        used[word] += bits
-    return places
-
-
 def _hash(value: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), value)
 

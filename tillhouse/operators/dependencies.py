@@ -1,9 +1,10 @@
 """How well candidate keys determine the other columns of a table.
 
 Shuffling by (key, column, value) would move a row for every cell and candidate key. Instead each
-row travels once per candidate key, packed into short codes, to tasks of a bounded size. The rows of
-an ordinary key are compared where they arrive, one key at a time. A hot key is salted, and only the
-value counts of its parts are merged.
+row travels once per candidate key, packed into short codes, to tasks of a bounded size. Columns
+that follow the same key share one code on the way. The rows of an ordinary key are compared where
+they arrive, one key at a time. A hot key is salted, and only the value counts of its parts are
+merged.
 """
 
 from __future__ import annotations
@@ -13,11 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.bundles import Bundles
 from tillhouse.operators.codes import Place, pack_codes
 from tillhouse.operators.skew import HotKeys
 from tillhouse.session import partitions_for
 
 ROWS_PER_TASK = 400_000
+GROUPING_SAMPLE_ROWS = 20_000
+# A column follows a key if it varies within at most this share of the key's repeated values.
+MAX_VARYING_SHARE = 0.3
 
 _KEY = ["key_no", "key_value"]
 # The longest run in sorted ``codes``: it grows where a code equals the one that far before it.
@@ -35,15 +40,20 @@ def dependency_scan(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     packed, places = pack_codes(rows)
     key_codes = ", ".join(places[rows.columns.index(key)].code for key in keys)
-    copies = packed.selectExpr(f"posexplode(array({key_codes})) AS (key_no, key_value)", "*")
-    tasks = partitions_for(rows.sparkSession, packed.count() * len(keys), ROWS_PER_TASK)
-    keyed = HotKeys(copies, _KEY, partitions=tasks).split(copies)
+    with_keys = packed.selectExpr(f"array({key_codes}) AS key_values", "*")
+    row_count = packed.count()
+    sample = with_keys.sample(GROUPING_SAMPLE_ROWS / max(row_count, GROUPING_SAMPLE_ROWS), seed=0)
+    bundles = Bundles(packed, places, _columns_by_key(_once_per_key(sample), places))
+
+    tasks = partitions_for(rows.sparkSession, row_count * len(keys), ROWS_PER_TASK)
+    hot_keys = HotKeys(_once_per_key(with_keys), _KEY, partitions=tasks)
+    keyed = hot_keys.split(_once_per_key(bundles.shorten(with_keys)))
 
     ordinary = keyed.where("_salt = 0").drop("_salt").repartition(tasks, *_KEY)
     hot = keyed.where("_salt > 0").repartition(tasks, *_KEY, "_salt")
     return (
-        _commonest_by_sorting(ordinary, places)
-        .unionByName(_commonest_by_counting(hot, places))
+        _commonest_by_sorting(bundles.restore(ordinary), bundles.places)
+        .unionByName(_commonest_by_counting(bundles.restore(hot), bundles.places))
         .groupBy("key_no", "column_no")
         .agg(
             F.expr("count(*) AS key_count"),
@@ -61,6 +71,26 @@ def dependency_scan(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _once_per_key(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("posexplode(key_values) AS (key_no, key_value)", "* EXCEPT (key_values)")
+
+
+def _columns_by_key(keyed: DataFrame, places: Sequence[Place]) -> list[list[int]]:
+    """The numbers of the columns that follow a key, grouped by the key that they follow best."""
+    groups = (
+        _commonest_by_sorting(keyed.repartition(*_KEY), places)
+        .where("total > 1")
+        .groupBy("key_no", "column_no")
+        .agg(F.expr("avg(int(total > commonest)) AS varying"), F.expr("sum(total) AS repeats"))
+        .where(F.col("varying") <= MAX_VARYING_SHARE)
+        .groupBy("column_no")
+        .agg(F.expr("min_by(key_no, struct(varying, -repeats, key_no)) AS key_no"))
+        .groupBy("key_no")
+        .agg(F.expr("sort_array(collect_list(column_no)) AS columns"))
+    )
+    return sorted(group.columns for group in groups.collect())
+
+
 def _commonest_by_sorting(keyed: DataFrame, places: Sequence[Place]) -> DataFrame:
     """Per key value and column, the ``total`` of rows and how many hold its ``commonest`` value."""
     words = dict.fromkeys(place.word for place in places)
